@@ -493,3 +493,48 @@ def scan_objects(spark: SparkSession, data_dir: str, suffix: str = ".png") -> Da
 
 def object_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return image_ops.object_names(read_table(spark, data_dir, "image_files"))
+
+
+# ---------------------------------------------------------------------------
+# User functions on batches
+
+
+def speed_summary(label: str, batch, unit: str = "km/h"):
+    """An example batch function: one summary row per batch of decoded drive cycles."""
+    import pandas as pd
+
+    speeds = batch["BaseSpeed"].dropna()
+    return pd.DataFrame(
+        {
+            "label": [label],
+            "topic": [batch["topic"].iloc[0]],
+            "partition": [int(batch["partition"].iloc[0])],
+            "batch_id": [int(batch["batch_id"].iloc[0])],
+            "messages": [len(batch)],
+            "decoded": [int(batch["BaseSpeed"].notna().sum())],
+            "first_offset": [int(batch["offset"].min())],
+            "last_offset": [int(batch["offset"].max())],
+            "mean_speed": [float(speeds.mean()) if len(speeds) else None],
+            "unit": [unit],
+        }
+    )
+
+
+SPEED_SUMMARY_SCHEMA = (
+    "label string, topic string, partition int, batch_id bigint, messages bigint, decoded bigint, "
+    "first_offset bigint, last_offset bigint, mean_speed double, unit string"
+)
+
+
+def apply_to_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call a user function, with bound arguments, on every batch of ten decoded
+    drive-cycle messages per partition (undecodable values arrive as nulls)."""
+    from telemflow.functions.avro import from_framed_avro
+    from telemflow.plans.files import apply_to_batches as apply
+
+    schemas = load_registry(spark, data_dir)
+    d = from_framed_avro(F.col("value"), {DRIVE_CYCLE_VALUE_ID: schemas[DRIVE_CYCLE_VALUE_ID]}, [("BaseSpeed", "float")])
+    records = read_log(spark, _log(data_dir, TELEMETRY), ["drive-cycle"]).select(
+        "topic", "partition", "offset", d.getField("BaseSpeed").alias("BaseSpeed")
+    )
+    return apply(records, speed_summary, SPEED_SUMMARY_SCHEMA, n=N_BATCH, args=("drive-cycle",), kwargs={"unit": "km/h"})

@@ -69,9 +69,11 @@ def raw_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "raw_message_archive")
     rows = jobs.raw_value_archive(spark, table_log(data_dir, SHOP), "orders-json")
     finish(jobs.archive_stream(rows, f"{root}/archive", f"{root}/checkpoint", fmt="json", trigger=DRAIN))
-    return spark.read.schema(
-        "topic string, partition int, offset bigint, value string, timestamp timestamp"
-    ).json(f"{root}/archive")
+    return (
+        spark.read.schema("topic string, partition int, offset bigint, value string, timestamp timestamp")
+        .option("timestampFormat", jobs.TEXT_TIMESTAMP_FORMAT)
+        .json(f"{root}/archive")
+    )
 
 
 def telemetry_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ from telemflow.sinks.topics import TopicSink, publish_stream
 from telemflow.sources.topics import MessageLog, distinct_stream_messages, stream_log
 from telemflow.streaming.runner import DEFAULT_TRIGGER, save_each_batch, start
 
-DECODERS = {"json": "json", "csv": "csv", "avro": "avro"}
+# Timestamps in text archives keep their microseconds and zone offset.
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def decoded_orders(stream: DataFrame, fmt: str, order_schema: str | None = None) -> DataFrame:
@@ -88,15 +89,20 @@ def document_lines_stream(spark: SparkSession, folder: str, file_glob: str, max_
 
 
 def landing_folder_lines(spark: SparkSession, folder: str, max_files: int = 100) -> DataFrame:
-    """Text files arriving in ``folder`` as a stream of lines (declared schema ``value``),
-    at most ``max_files`` new files per micro-batch. A trailing ``\\r`` is removed."""
-    df = (
+    """Text files arriving in ``folder`` as a stream of lines (``value``), at most
+    ``max_files`` new files per micro-batch.
+
+    Each file is read whole and split at every ``\\n`` (a preceding ``\\r`` removed), so
+    every line, an empty last one included, is one record whatever the line endings.
+    """
+    files = (
         spark.readStream.schema("value string")
         .option("maxFilesPerTrigger", str(max_files))
-        .option("lineSep", "\n")
+        .option("wholetext", "true")
         .text(folder)
     )
-    return df.select(F.regexp_replace("value", "\r$", "").alias("value"))
+    lines = F.explode(F.split(F.col("value"), "\n", -1)).alias("raw")
+    return files.select(lines).select(F.regexp_replace("raw", "\r$", "").alias("value"))
 
 
 def archive_stream(
@@ -114,6 +120,8 @@ def archive_stream(
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
+    if fmt in ("json", "csv"):
+        writer = writer.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
     return start(writer, trigger if trigger is not None else DEFAULT_TRIGGER).start(out)
 
 
