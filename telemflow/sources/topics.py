@@ -5,8 +5,8 @@ A log lives either on a Kafka cluster or as landed envelope Parquet files in a f
 columns, so every operator works on either.
 
 Landed logs can hold re-landed copies of a message (equal in every column). Batch reads
-drop them with one shuffle on the message id; stream reads drop them in state bounded by
-a lateness allowance on the broker timestamp.
+drop them with one shuffle on the message id; stream reads drop them with a per-partition
+offset high-water mark (see ``telemflow.streaming.stateful.distinct_stream_messages``).
 """
 
 from __future__ import annotations
@@ -118,18 +118,6 @@ def distinct_messages(df: DataFrame, keys: list[str] | None = None) -> DataFrame
     return df.dropDuplicates(keys or MESSAGE_ID)
 
 
-def distinct_stream_messages(
-    df: DataFrame, keys: list[str] | None = None, lateness: str = "24 hours"
-) -> DataFrame:
-    """Streaming form of :func:`distinct_messages`.
-
-    Copies share their broker timestamp, so deduplication state is kept per message only
-    until the watermark (``lateness`` behind the newest timestamp) passes it; state stays
-    bounded however long the stream runs.
-    """
-    return df.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(keys or MESSAGE_ID)
-
-
 def messages(
     spark: SparkSession,
     log: MessageLog,

@@ -23,8 +23,9 @@ from telemflow.operators.telemetry import decode_ambient, decode_drive_cycles
 from telemflow.functions.avro import avro_fits, from_framed_avro
 from telemflow.schemas import AMBIENT_VALUE_ID, DRIVE_CYCLE_VALUE_ID
 from telemflow.sinks.topics import TopicSink, publish_stream
-from telemflow.sources.topics import MessageLog, distinct_stream_messages, stream_log
+from telemflow.sources.topics import MessageLog, stream_log
 from telemflow.streaming.runner import DEFAULT_TRIGGER, save_each_batch, start
+from telemflow.streaming.stateful import distinct_stream_messages
 
 # Timestamps in text archives keep their microseconds and zone offset.
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -52,14 +53,13 @@ def order_totals_stream(
     checkpoint: str,
     order_schema: str | None = None,
     trigger: dict | None = None,
-    lateness: str = "24 hours",
 ) -> StreamingQuery:
     """Running total order amount per country and city, in update mode.
 
     Each trigger emits the groups whose totals changed; they are saved per micro-batch
     under ``out`` (see :func:`telemflow.streaming.runner.latest_per_key`).
     """
-    msgs = distinct_stream_messages(stream_log(spark, log, [topic]), lateness=lateness)
+    msgs = distinct_stream_messages(stream_log(spark, log, [topic]))
     totals = order_ops.order_totals(decoded_orders(msgs, fmt, order_schema))
     writer = (
         totals.writeStream.outputMode("update")
@@ -125,24 +125,24 @@ def archive_stream(
     return start(writer, trigger if trigger is not None else DEFAULT_TRIGGER).start(out)
 
 
-def raw_value_archive(spark: SparkSession, log: MessageLog, topic: str, lateness: str = "24 hours") -> DataFrame:
+def raw_value_archive(spark: SparkSession, log: MessageLog, topic: str) -> DataFrame:
     """Order messages as ``value`` text and broker timestamp, message id kept."""
-    msgs = distinct_stream_messages(stream_log(spark, log, [topic]), lateness=lateness)
+    msgs = distinct_stream_messages(stream_log(spark, log, [topic]))
     return msgs.select("topic", "partition", "offset", F.col("value").cast("string").alias("value"), "timestamp")
 
 
-def telemetry_archive_rows(spark: SparkSession, log: MessageLog, schemas: dict[int, str], lateness: str = "24 hours"):
+def telemetry_archive_rows(spark: SparkSession, log: MessageLog, schemas: dict[int, str]):
     """(archive rows, quarantine rows) of the drive-cycle stream."""
-    msgs = distinct_stream_messages(stream_log(spark, log, ["drive-cycle"]), lateness=lateness)
+    msgs = distinct_stream_messages(stream_log(spark, log, ["drive-cycle"]))
     archive = decode_drive_cycles(msgs, schemas, with_time=True)
     decoded = from_framed_avro(F.col("value"), {DRIVE_CYCLE_VALUE_ID: schemas[DRIVE_CYCLE_VALUE_ID]}, [])
     quarantine = msgs.where(decoded.isNull()).select("topic", "partition", "offset", "key", "value", "timestamp")
     return archive, quarantine
 
 
-def ambient_archive_rows(spark: SparkSession, log: MessageLog, schemas: dict[int, str], lateness: str = "24 hours"):
+def ambient_archive_rows(spark: SparkSession, log: MessageLog, schemas: dict[int, str]):
     """(archive rows, quarantine rows) of the ambient-trace stream."""
-    msgs = distinct_stream_messages(stream_log(spark, log, ["ambient-trace"]), lateness=lateness)
+    msgs = distinct_stream_messages(stream_log(spark, log, ["ambient-trace"]))
     archive = decode_ambient(msgs, schemas)
     fits = avro_fits(F.col("value"), schemas[AMBIENT_VALUE_ID])
     quarantine = msgs.where(~F.coalesce(fits, F.lit(False))).select("topic", "partition", "offset", "value", "timestamp")
@@ -157,10 +157,9 @@ def relay_stream(
     sink: TopicSink,
     checkpoint: str,
     trigger: dict | None = None,
-    lateness: str = "24 hours",
 ) -> StreamingQuery:
     """Forward the payloads of ``source_topic`` unchanged and without a key to ``target_topic``."""
-    msgs = distinct_stream_messages(stream_log(spark, log, [source_topic]), lateness=lateness)
+    msgs = distinct_stream_messages(stream_log(spark, log, [source_topic]))
     out = msgs.select(F.lit(None).cast("binary").alias("key"), "value", "offset")
     return publish_stream(out.select("key", "value"), sink, target_topic, checkpoint, trigger) if sink.bootstrap_servers else (
         start(

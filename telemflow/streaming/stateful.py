@@ -28,6 +28,34 @@ def _concat(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 
 
+def distinct_stream_messages(stream: DataFrame, group: list[str] | None = None, order: str = "offset") -> DataFrame:
+    """Each message of a stream once: re-landed copies and replays are dropped.
+
+    Offsets rise within a log partition, so the state is one high-water mark per
+    (topic, partition): rows at or below it were seen before. Nothing is dropped for
+    arriving late in time, and the state does not grow with the log.
+    """
+    group = group or ["topic", "partition"]
+    state_schema = "last_order long"
+    cols = stream.columns
+
+    def _fresh(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _concat(pdfs)
+        if not len(pdf):
+            return
+        last = state.get[0] if state.exists else None
+        pdf = pdf.drop_duplicates(subset=[order])
+        if last is not None:
+            pdf = pdf[pdf[order] > last]
+        if len(pdf):
+            state.update((int(pdf[order].max()),))
+            yield pdf[cols]
+
+    return stream.groupBy(*group).applyInPandasWithState(
+        _fresh, stream.schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
+
+
 def number_arrivals(stream: DataFrame, group: list[str], order: str = "offset", seq_col: str = "seq") -> DataFrame:
     """Add ``seq_col``: 0, 1, 2, ... in ``order`` within each ``group``, across micro-batches."""
     out_schema = T.StructType(stream.schema.fields + [T.StructField(seq_col, T.LongType())])
