@@ -338,6 +338,12 @@ def encode_batch(rows: pa.StructArray, record: AvroRecord, prefix: bytes = b"")
 # Column functions.
 
 
+def _once(fn, return_type):
+    """An Arrow UDF that the optimizer evaluates once per row: marked non-deterministic so
+    a filter on its result is not pushed below it, which would run the codec twice."""
+    return F.arrow_udf(fn, return_type).asNondeterministic()
+
+
 def _frame_prefix(schema_id: int | None) -> bytes:
     return b"" if schema_id is None else b"\x00" + int(schema_id).to_bytes(4, "big")
 
@@ -352,7 +358,6 @@ def from_avro(data: Column | str, schema_json: str, mode: str = "PERMISSIVE", sk
     failfast = mode.upper() == "FAILFAST"
     col = F.col(data) if isinstance(data, str) else data
 
-    @F.arrow_udf(record.spark_type)
     def _decode(values: pa.Array) -> pa.Array:
         struct, ok = decode_batch(values, record, skip)
         if failfast:
@@ -361,7 +366,7 @@ def from_avro(data: Column | str, schema_json: str, mode: str = "PERMISSIVE", sk
                 raise ValueError(f"{int(bad.sum())} malformed Avro records of schema {record.name}")
         return struct
 
-    return _decode(col)
+    return _once(_decode, record.spark_type)(col)
 
 
 def avro_fits(data: Column | str, schema_json: str, skip: int = 0) -> Column:
@@ -369,12 +374,11 @@ def avro_fits(data: Column | str, schema_json: str, skip: int = 0) -> Column:
     record = parse_record(schema_json)
     col = F.col(data) if isinstance(data, str) else data
 
-    @F.arrow_udf(T.BooleanType())
     def _fits(values: pa.Array) -> pa.Array:
         _, ok = decode_batch(values, record, skip)
         return pa.array(ok, mask=np.asarray(values.is_null().to_numpy(zero_copy_only=False), dtype=bool))
 
-    return _fits(col)
+    return _once(_fits, T.BooleanType())(col)
 
 
 def to_avro(data: Column, schema_json: str, schema_id: int | None = None) -> Column:
@@ -383,11 +387,10 @@ def to_avro(data: Column, schema_json: str, schema_id: int | None = None) -> Col
     record = parse_record(schema_json)
     prefix = _frame_prefix(schema_id)
 
-    @F.arrow_udf(T.BinaryType())
     def _encode(rows: pa.Array) -> pa.Array:
         return encode_batch(rows, record, prefix)
 
-    return _encode(data)
+    return _once(_encode, T.BinaryType())(data)
 
 
 def _frame_ids(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -418,7 +421,6 @@ def from_framed_avro(data: Column | str, schemas: dict[int, str], fields: list[t
     names = ["schema_id"] + [n for n, _ in fields]
     col = F.col(data) if isinstance(data, str) else data
 
-    @F.arrow_udf(out_type)
     def _decode(values: pa.Array) -> pa.Array:
         n = len(values)
         ids, framed = _frame_ids(values)
@@ -452,4 +454,4 @@ def from_framed_avro(data: Column | str, schemas: dict[int, str], fields: list[t
         return pa.StructArray.from_arrays(
             [c.combine_chunks() for c in table.columns], names=names, mask=pa.array(~ok_rows))
 
-    return _decode(col)
+    return _once(_decode, out_type)(col)

@@ -37,7 +37,10 @@ def sequence_messages(
     """
     group = group or ["topic", "partition"]
     keys = group + ["_bucket"]
-    b = msgs.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width)).cast("bigint"))
+    # Exact integer division, declared non-null so both uses of the ranked rows plan
+    # identically and share one shuffle.
+    bucket = F.coalesce(F.expr(f"`{order}` div {int(bucket_width)}"), F.lit(-1).cast("bigint"))
+    b = msgs.withColumn("_bucket", bucket)
     w = Window.partitionBy(*keys).orderBy(order)
     ranked = (
         b.withColumn("_prev", F.lag(order).over(w))
@@ -62,7 +65,7 @@ def sequence_messages(
 
 def count_batches(seqd: DataFrame, n: int = 10) -> DataFrame:
     """``batch_id = seq div n`` and ``is_complete`` (its batch holds ``n`` messages)."""
-    batch = F.floor(F.col("seq") / F.lit(n)).cast("bigint")
+    batch = F.expr(f"seq div {int(n)}")
     return seqd.withColumn("batch_id", batch).withColumn(
         "is_complete", (F.col("batch_id") + 1) * F.lit(n) <= F.col("group_size")
     )
@@ -70,7 +73,7 @@ def count_batches(seqd: DataFrame, n: int = 10) -> DataFrame:
 
 def cache_generations(batched: DataFrame, m: int = 5) -> DataFrame:
     """``generation = batch_id div m + 1`` and the staging ``path`` of each batch file."""
-    gen = (F.floor(F.col("batch_id") / F.lit(m)) + 1).cast("bigint")
+    gen = F.expr(f"batch_id div {int(m)} + 1")
     return batched.withColumn("generation", gen).withColumn(
         "path",
         F.format_string(

@@ -45,6 +45,7 @@ TELEMETRY = "telemetry_feed"
 DEVICES = "device_payloads"
 N_BATCH = 10
 M_GENERATION = 5
+ORDER_COLS = ["value", "timestamp"]
 
 STAGED_SCHEMA = T.StructType(
     [
@@ -66,27 +67,27 @@ def _log(data_dir: str, table: str) -> MessageLog:
 
 
 def decode_json_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_ops.decode_json_orders(messages(spark, _log(data_dir, SHOP), ["orders-json"]))
+    return order_ops.decode_json_orders(messages(spark, _log(data_dir, SHOP), ["orders-json"], ORDER_COLS))
 
 
 def decode_csv_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_ops.decode_csv_orders(messages(spark, _log(data_dir, SHOP), ["orders-csv"]))
+    return order_ops.decode_csv_orders(messages(spark, _log(data_dir, SHOP), ["orders-csv"], ORDER_COLS))
 
 
 def decode_avro_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     schemas = load_registry(spark, data_dir)
-    return order_ops.decode_avro_orders(messages(spark, _log(data_dir, SHOP), ["orders-avro"]), schemas[ORDER_VALUE_ID])
+    return order_ops.decode_avro_orders(messages(spark, _log(data_dir, SHOP), ["orders-avro"], ORDER_COLS), schemas[ORDER_VALUE_ID])
 
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_ops.decode_transactions(messages(spark, _log(data_dir, SHOP), ["transactions"]))
+    return order_ops.decode_transactions(messages(spark, _log(data_dir, SHOP), ["transactions"], ORDER_COLS))
 
 
 def order_totals_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per country and city over JSON, CSV and Avro orders, each decoded by its
     own topic's format and combined before one aggregation."""
     schemas = load_registry(spark, data_dir)
-    msgs = messages(spark, _log(data_dir, SHOP), ["orders-json", "orders-csv", "orders-avro"])
+    msgs = messages(spark, _log(data_dir, SHOP), ["orders-json", "orders-csv", "orders-avro"], ORDER_COLS)
     cols = order_ops.ORDER_KEYS + ["order_amount"]
     parts = [
         order_ops.decode_json_orders(msgs.where(F.col("topic") == "orders-json")).select(*cols),
@@ -103,7 +104,7 @@ def order_totals_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_totals_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the JSON order-totals stream."""
-    return order_ops.order_totals(order_ops.decode_json_orders(messages(spark, _log(data_dir, SHOP), ["orders-json"])))
+    return order_ops.order_totals(order_ops.decode_json_orders(messages(spark, _log(data_dir, SHOP), ["orders-json"], ORDER_COLS)))
 
 
 def encode_orders_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def encode_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_orders_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     schemas = load_registry(spark, data_dir)
-    typed = order_ops.typed_json_orders(messages(spark, _log(data_dir, SHOP), ["orders-json"]))
+    typed = order_ops.typed_json_orders(messages(spark, _log(data_dir, SHOP), ["orders-json"], ORDER_COLS))
     return order_ops.encode_orders_avro(typed, schemas[ORDER_VALUE_ID])
 
 
@@ -134,20 +135,20 @@ def split_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return msg_ops.describe_messages(messages(spark, _log(data_dir, SHOP)))
+    return msg_ops.describe_messages(messages(spark, _log(data_dir, SHOP), None, ["key", "value"]))
 
 
 def format_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     tz = spark.conf.get("spark.sql.session.timeZone", "UTC")
-    return msg_ops.format_event_time(messages(spark, _log(data_dir, SHOP)), tz)
+    return msg_ops.format_event_time(messages(spark, _log(data_dir, SHOP), None, ["timestamp"]), tz)
 
 
 def payload_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return msg_ops.payload_as_text(messages(spark, _log(data_dir, DEVICES)))
+    return msg_ops.payload_as_text(messages(spark, _log(data_dir, DEVICES), None, ["value", "timestamp"]))
 
 
 def match_control_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    msgs = messages(spark, _log(data_dir, SHOP), ["ingest-control"])
+    msgs = messages(spark, _log(data_dir, SHOP), ["ingest-control"], ["key", "value"])
     return msg_ops.match_messages(msgs, msg_ops.multiple_of(5))
 
 
@@ -173,17 +174,21 @@ def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_framed_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     schemas = load_registry(spark, data_dir)
-    return tel_ops.decode_positions(messages(spark, _log(data_dir, TELEMETRY), ["drive-cycle", "vehicle-trace"]), schemas)
+    return tel_ops.decode_positions(
+        messages(spark, _log(data_dir, TELEMETRY), ["drive-cycle", "vehicle-trace"], ["key", "value", "timestamp"]), schemas
+    )
 
 
 def framing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     schemas = load_registry(spark, data_dir)
-    return tel_ops.framing_audit(messages(spark, _log(data_dir, TELEMETRY)), schemas)
+    return tel_ops.framing_audit(messages(spark, _log(data_dir, TELEMETRY), None, ["key", "value"]), schemas)
 
 
 def distance_travelled(spark: SparkSession, data_dir: str) -> DataFrame:
     schemas = load_registry(spark, data_dir)
-    dc = tel_ops.decode_drive_cycles(messages(spark, _log(data_dir, TELEMETRY), ["drive-cycle"]), schemas)
+    dc = tel_ops.decode_drive_cycles(
+        messages(spark, _log(data_dir, TELEMETRY), ["drive-cycle"], ["key", "value", "timestamp"]), schemas
+    )
     return tel_ops.distance_travelled(dc)
 
 
@@ -318,7 +323,7 @@ def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_drive_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    msgs = messages(spark, _log(data_dir, DEVICES), ["edge/drive-cycle"])
+    msgs = messages(spark, _log(data_dir, DEVICES), ["edge/drive-cycle"], ["value"])
     return val_ops.validate_records(msgs, DRIVE_CYCLE_FIELDS).select("offset", "is_valid", "errors")
 
 
@@ -345,7 +350,7 @@ def vehicle_trace_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxi_ride_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     schemas = load_registry(spark, data_dir)
-    msgs = messages(spark, _log(data_dir, DEVICES), ["edge/taxi-rides"])
+    msgs = messages(spark, _log(data_dir, DEVICES), ["edge/taxi-rides"], ["value"])
     valid = val_ops.validate_records(msgs, TAXI_RIDE_FIELDS).where("is_valid")
     out = val_ops.bridge(
         valid,
@@ -376,7 +381,7 @@ def device_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _device_json(spark: SparkSession, data_dir: str, ddl: str) -> DataFrame:
-    msgs = messages(spark, _log(data_dir, DEVICES), ["edge/drive-cycle"])
+    msgs = messages(spark, _log(data_dir, DEVICES), ["edge/drive-cycle"], ["value"])
     return msgs.select("offset", F.from_json(F.col("value").cast("string"), ddl).alias("j"))
 
 

@@ -110,22 +110,28 @@ def stream_log(
     return _select_topics(df, topics, pattern)
 
 
-def distinct_messages(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Each message once: re-landed copies (equal in every column) are dropped.
+def distinct_messages(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each message once: re-landed copies are dropped.
 
-    One hash shuffle on the message id, with map-side removal of local copies.
+    A log promises that rows naming the same message are copies, equal in every column,
+    so the rows are made distinct over the message id and the wanted ``columns`` (all
+    when None). That is one hash aggregate with copies removed on the map side before
+    the shuffle, and columns nobody uses are never read.
     """
-    return df.dropDuplicates(keys or MESSAGE_ID)
+    if columns is not None:
+        wanted = MESSAGE_ID + [c for c in columns if c not in MESSAGE_ID]
+        df = df.select(*wanted)
+    return df.distinct()
 
 
 def messages(
     spark: SparkSession,
     log: MessageLog,
     topics: Iterable[str] | None = None,
-    keys: list[str] | None = None,
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """Batch read of ``topics`` with each message once."""
-    return distinct_messages(read_log(spark, log, topics), keys)
+    """Batch read of ``topics`` with each message once, keeping ``columns`` (all when None)."""
+    return distinct_messages(read_log(spark, log, topics), columns)
 
 
 def value_text(col: str | Column = "value") -> Column:
