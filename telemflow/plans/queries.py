@@ -242,7 +242,7 @@ def json_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
         F.format_string("%s/%d/result-%d.json", "topic", "partition", "file_no").alias("relpath"),
         F.encode(F.to_json(F.transform("items", lambda x: x["value_hex"])), "UTF-8").alias("content"),
     )
-    file_sinks.write_named_files(named, root).collect()
+    file_sinks.run_for_effect(file_sinks.write_named_files(named, root))
     from telemflow.sources.files import read_json_arrays
 
     back = read_json_arrays(spark, root)
@@ -256,18 +256,25 @@ def json_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(parts != "")
 
 
-def _stage_batches(spark: SparkSession, data_dir: str, root: str) -> str:
-    """Stage decoded drive-cycle messages of complete batches, one file per batch."""
+def _complete_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded drive-cycle messages of complete batches of ten, with their batch ids.
+
+    Batch ids count every message; undecodable ones keep their place but give no row.
+    """
     schemas = load_registry(spark, data_dir)
     b = _drive_cycle_batches(spark, data_dir, ["topic", "partition", "offset", "key", "value", "timestamp"]).where(
         "is_complete"
     )
-    decoded = tel_ops.decode_drive_cycles(b.select("topic", "partition", "offset", "key", "value", "timestamp", "batch_id"), schemas)
-    # decode_drive_cycles keeps only decodable messages; batch ids come from the full count.
+    decoded = tel_ops.decode_drive_cycles(b.select("topic", "partition", "offset", "key", "value", "timestamp"), schemas)
     with_batch = decoded.join(b.select("topic", "partition", "offset", "batch_id"), ["topic", "partition", "offset"])
-    staged = with_batch.select(*[f.name for f in STAGED_SCHEMA.fields])
+    return with_batch.select(*STAGED_SCHEMA.fieldNames())
+
+
+def _stage_batches(spark: SparkSession, data_dir: str, root: str) -> str:
+    """Stage decoded drive-cycle messages of complete batches, one file per batch."""
     path = f"{root}/staged"
-    file_sinks.write_staged_batches(staged, path, ["topic", "partition", "batch_id"])
+    staged = _complete_batch_rows(spark, data_dir)
+    file_sinks.run_for_effect(file_sinks.write_group_files(staged, path, ["topic", "partition", "batch_id"]))
     return path
 
 
@@ -305,17 +312,16 @@ def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the first complete generation of partition 0 as
-    ``main/data_ingestion/generation-<topic>-<partition>-<generation>``; publish it twice
-    to show a retry leaves the same dataset."""
+    """Publish the first complete generation of drive-cycle partition 0 as
+    ``main/data_ingestion/generation-<topic>-<partition>-<generation>``, then publish it
+    again as a retry would; the dataset read back holds the generation's rows once."""
     root = run_folder(spark, "publish_dataset")
-    path = _stage_batches(spark, data_dir, root)
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(path)
-    gen = staged.where((F.col("topic") == "drive-cycle") & (F.col("partition") == 0) & (F.col("batch_id") < M_GENERATION))
+    rows = _complete_batch_rows(spark, data_dir)
+    gen = rows.where((F.col("topic") == "drive-cycle") & (F.col("partition") == 0) & (F.col("batch_id") < M_GENERATION))
     name = "generation-drive-cycle-0-1"
     file_sinks.publish_dataset(gen, f"{root}/lake", "main", name)
     target = file_sinks.publish_dataset(gen, f"{root}/lake", "main", name)
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).select(*STAGED_SCHEMA.fieldNames())
 
 
 # ---------------------------------------------------------------------------

@@ -5,8 +5,10 @@ from __future__ import annotations
 import uuid
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,21 +35,79 @@ def write_lines(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").text(path)
 
 
-def write_staged_batches(df: DataFrame, path: str, keys: list[str]) -> None:
-    """One Parquet file per distinct ``keys`` value, in folders named by the keys.
+def write_group_files(df: DataFrame, root: str, keys: list[str]) -> DataFrame:
+    """One Parquet file per distinct ``keys`` value, at ``<root>/k1=v1/k2=v2/.../part-0.parquet``.
 
-    Rows are first hash-partitioned on the keys, so each key value is written by exactly
-    one task and its folder gets exactly one file. A rerun rewrites only the folders of
-    the batches it carries (dynamic partition overwrite), so replays are idempotent.
+    For layouts of many small, exactly cut files (one per count batch) Spark's writers
+    spend most of their time opening writers and committing files. Here rows are
+    hash-partitioned and sorted on the keys, and each task writes its groups' files
+    directly, one pass over its rows. Each file is written under a hidden name and then
+    renamed, so readers never see a partial file; writing a group again replaces its file,
+    so task retries and replays are harmless. The folder layout is the one Spark's
+    partition discovery reads back. Returns one row per file: the keys and its row count.
     """
-    (
-        df.repartition(*keys)
-        .sortWithinPartitions(*keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(path)
-    )
+    base = root.rstrip("/")
+    key_fields = [f for f in df.schema.fields if f.name in keys]
+    out_schema = T.StructType(key_fields + [T.StructField("rows", T.LongType())])
+    data_cols = [c for c in df.columns if c not in keys]
+
+    def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.parquet as pq
+        from pyarrow import fs as pafs
+
+        filesystem, base_path = pafs.FileSystem.from_uri(base if "://" in base else "file://" + base)
+        done: list[tuple] = []
+        pending: list[pa.Table] = []
+        current = None
+
+        def flush():
+            if current is None or not pending:
+                return
+            table = pa.concat_tables(pending).select(data_cols)
+            folder = base_path + "/" + "/".join(f"{k}={v}" for k, v in zip(keys, current))
+            filesystem.create_dir(folder, recursive=True)
+            tmp = f"{folder}/.part-0.parquet.{uuid.uuid4().hex}"
+            pq.write_table(table, tmp, filesystem=filesystem)
+            filesystem.move(tmp, f"{folder}/part-0.parquet")
+            done.append(tuple(current) + (table.num_rows,))
+
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            table = pa.Table.from_batches([batch])
+            # Rows are sorted by the keys: a group starts wherever any key changes.
+            change = np.zeros(n, dtype=bool)
+            change[0] = True
+            for k in keys:
+                col = table.column(k).combine_chunks()
+                if n > 1:
+                    diff = pc.not_equal(col.slice(1), col.slice(0, n - 1))
+                    diff = pc.or_kleene(diff, pc.xor(pc.is_null(col.slice(1)), pc.is_null(col.slice(0, n - 1))))
+                    change[1:] |= np.asarray(pc.fill_null(diff, False).to_numpy(zero_copy_only=False), dtype=bool)
+            starts = np.flatnonzero(change).tolist() + [n]
+            for lo, hi in zip(starts[:-1], starts[1:]):
+                key = tuple(table.column(k)[lo].as_py() for k in keys)
+                if key != current:
+                    flush()
+                    pending, current = [], key
+                pending.append(table.slice(lo, hi - lo))
+        flush()
+        if done:
+            arrays = [pa.array([d[j] for d in done], type=arrow_out.field(j).type) for j in range(len(keys) + 1)]
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_out)
+
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    arrow_out = to_arrow_schema(out_schema)
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys)
+    return ordered.mapInArrow(_write, out_schema)
+
+
+def run_for_effect(df: DataFrame) -> None:
+    """Run a plan whose work is its side effects (files written by tasks), keeping
+    nothing: Spark's ``noop`` sink executes every task and returns no rows."""
+    df.write.format("noop").mode("overwrite").save()
 
 
 def write_named_files(named: DataFrame, root: str) -> DataFrame:
@@ -156,14 +216,3 @@ def publish_groups(
 
     data_schema_arrow = to_arrow_schema(data_schema)
     return rows.groupBy(name_col).applyInPandas(_publish, out_schema)
-
-
-def read_back(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def literal_path(col: str) -> F.Column:
-    return F.col(col)
