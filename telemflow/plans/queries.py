@@ -62,6 +62,11 @@ def _log(data_dir: str, table: str) -> MessageLog:
     return table_log(data_dir, table)
 
 
+def messages_of(spark: SparkSession, data_dir: str, table: str, topics: list[str] | None = None) -> DataFrame:
+    """The messages of ``topics`` in a landed log table, each once."""
+    return messages(spark, _log(data_dir, table), topics)
+
+
 # ---------------------------------------------------------------------------
 # Shop orders
 
@@ -333,14 +338,16 @@ def validate_drive_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return val_ops.validate_records(msgs, DRIVE_CYCLE_FIELDS).select("offset", "is_valid", "errors")
 
 
-def _sequenced_devices(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+def _checked_devices(spark: SparkSession, data_dir: str, topic: str, fields: list[tuple[str, str]]) -> DataFrame:
+    """Device payloads of ``topic`` validated against ``fields`` and numbered by arrival
+    (every message counts, valid or not)."""
     msgs = read_log(spark, _log(data_dir, DEVICES), [topic]).select("topic", "partition", "offset", "value")
-    return seq_ops.sequence_messages(msgs)
+    return seq_ops.sequence_messages(val_ops.validate_records(msgs, fields))
 
 
 def vehicle_trace_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     schemas = load_registry(spark, data_dir)
-    seqd = val_ops.validate_records(_sequenced_devices(spark, data_dir, "edge/vehicle-trace"), VEHICLE_TRACE_FIELDS)
+    seqd = _checked_devices(spark, data_dir, "edge/vehicle-trace", VEHICLE_TRACE_FIELDS)
     valid = seqd.where("is_valid")
     out = val_ops.bridge(
         valid,
@@ -373,7 +380,7 @@ def taxi_ride_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the drive-cycle bridge: valid payloads keyed by arrival number."""
     schemas = load_registry(spark, data_dir)
-    seqd = val_ops.validate_records(_sequenced_devices(spark, data_dir, "edge/drive-cycle"), DRIVE_CYCLE_FIELDS)
+    seqd = _checked_devices(spark, data_dir, "edge/drive-cycle", DRIVE_CYCLE_FIELDS)
     out = val_ops.bridge(
         seqd.where("is_valid"),
         DRIVE_CYCLE_FIELDS,
