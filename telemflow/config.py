@@ -11,11 +11,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "telemflow") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE on, no web UI."""
+    """A session with the settings the jobs assume: UTC, AQE on, no web UI.
+
+    Listing a folder of many small staged files runs as a Spark job with one task per
+    directory unless bounded; here it is bounded by the shuffle width.
+    """
     spark = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -161,10 +161,10 @@ def telemetry_rollover_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "telemetry_rollover")
     schemas = load_registry(spark, data_dir)
     cfg = ingest.Rollover(staging=f"{root}/cache", lake=f"{root}/lake", published_log=f"{root}/published")
-    q = ingest.rollover_stream(
-        spark, table_log(data_dir, TELEMETRY), "drive-cycle", schemas, cfg, f"{root}/checkpoint", trigger=DRAIN
-    )
-    finish(q)
+    for q in ingest.rollover_streams(
+        spark, table_log(data_dir, TELEMETRY), "drive-cycle", schemas, cfg, f"{root}/checkpoints", trigger=DRAIN
+    ):
+        finish(q)
     return ingest.published_generations(spark, cfg).select(
         "topic", "partition", "generation", "row_count", "first_offset", "last_offset"
     )
@@ -183,10 +183,10 @@ def telemetry_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     cfg = ingest.Rollover(
         staging=f"{root}/cache", lake=f"{root}/lake", published_log=f"{root}/published", group=("topic",)
     )
-    q2 = ingest.ingestion_stream(
+    for q in ingest.ingestion_streams(
         spark, f"{root}/topics/drive-cycle", schemas, cfg, f"{root}/checkpoints/ingest", trigger=DRAIN
-    )
-    finish(q2)
+    ):
+        finish(q)
     published = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/lake/main/data_ingestion")
     return published.select("generation", "batch_id", "Time", *DRIVE_CYCLE_NAMES)
 

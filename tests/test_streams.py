@@ -111,20 +111,25 @@ def test_rollover_publishes_each_full_generation_once(spark, tmp_path):
     ck = str(tmp_path / "ck")
     for i, (a, b) in enumerate([(0, 37), (37, 74), (74, 127)]):
         land(landing, f"{i}.parquet", rows[a:b], 1_000_000 + i)
-        finish(ingest.rollover_stream(spark, log, "drive-cycle", schemas, cfg, ck, trigger=DRAIN))
+        for q in ingest.rollover_streams(spark, log, "drive-cycle", schemas, cfg, ck, trigger=DRAIN):
+            finish(q)
     pubs = ingest.published_generations(spark, cfg).orderBy("generation").collect()
     assert [(r.generation, r.row_count) for r in pubs] == [(1, 50), (2, 50)]
     lake = f"{cfg.lake}/main/data_ingestion"
     assert sorted(os.listdir(lake)) == ["_staging", "generation-drive-cycle-0-1", "generation-drive-cycle-0-2"]
     assert spark.read.parquet(f"{lake}/generation-drive-cycle-0-2").count() == 50
-    # Replaying the last micro-batch's staging and publishing changes nothing published.
+    # Replaying a micro-batch that completes generation 2 publishes nothing new.
     before = {p: os.path.getmtime(os.path.join(lake, p)) for p in os.listdir(lake) if p.startswith("generation")}
-    batch = spark.read.parquet(cfg.staging).where("generation = 2").drop("generation")
-    batch = batch.withColumn("partition", F.col("partition").cast("int")).withColumn("batch_id", F.col("batch_id").cast("bigint"))
-    batch = spark.createDataFrame(batch.toPandas(), batch.schema)  # the replayed micro-batch, held apart from staging
-    ingest.stage_and_publish(cfg, lambda r: r.select("topic", "partition", "generation", "batch_id", "offset"))(batch, 99)
+    staged = spark.read.parquet(cfg.staging).where("generation = 2")
+    assert staged.count() == 50 and staged.select("batch_id").distinct().count() == 5
+    replay = spark.createDataFrame(staged.select("topic", F.col("partition").cast("int"), "offset").toPandas())
+    from telemflow.sinks.files import publish_groups, run_for_effect
+
+    run_for_effect(publish_groups(replay.withColumn("_dataset", F.lit("generation-drive-cycle-0-2")),
+                                  cfg.lake, cfg.branch, "_dataset"))
     after = {p: os.path.getmtime(os.path.join(lake, p)) for p in os.listdir(lake) if p.startswith("generation")}
     assert before == after
+    assert spark.read.parquet(f"{lake}/generation-drive-cycle-0-2").count() == 50
 
 
 def test_word_count_update_stream_equals_batch(spark, sf01, tmp_path):
