@@ -556,3 +556,28 @@ def apply_to_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic", "partition", "offset", d.getField("BaseSpeed").alias("BaseSpeed")
     )
     return apply(records, speed_summary, SPEED_SUMMARY_SCHEMA, n=N_BATCH, args=("drive-cycle",), kwargs={"unit": "km/h"})
+
+
+# ---------------------------------------------------------------------------
+# Operational summaries
+
+DEVICE_RECORDS = {
+    "edge/drive-cycle": DRIVE_CYCLE_FIELDS,
+    "edge/vehicle-trace": VEHICLE_TRACE_FIELDS,
+    "edge/taxi-rides": TAXI_RIDE_FIELDS,
+}
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected device payloads per record topic and reason, each message counted once."""
+    msgs = messages(spark, _log(data_dir, DEVICES), list(DEVICE_RECORDS), ["value"])
+    checked = None
+    for topic, fields in DEVICE_RECORDS.items():
+        part = val_ops.validate_records(msgs.where(F.col("topic") == topic), fields).select("topic", "errors", "is_valid")
+        checked = part if checked is None else checked.unionByName(part)
+    return val_ops.rejection_counts(checked)
+
+
+def framing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry messages per topic, partition, key status and value status."""
+    return tel_ops.framing_summary(framing_audit(spark, data_dir))
