@@ -103,3 +103,22 @@ def format_event_time(msgs: DataFrame, session_tz: str = "UTC") -> DataFrame:
         utc_text(ts, "yyyy-MM-dd HH:mm:ss", session_tz).alias("order_style"),
         utc_text(ts, "yyyy-MM-dd HH-mm-ss", session_tz).alias("transaction_style"),
     )
+
+
+def preview(df: DataFrame, rows: int = 10, truncate: bool = False):
+    """Show a table or stream for a person to read.
+
+    A table prints its schema and first ``rows`` rows. A stream starts a console query that
+    prints each micro-batch; the running query is returned for the caller to stop.
+    """
+    df.printSchema()
+    if df.isStreaming:
+        return (
+            df.writeStream.format("console")
+            .option("truncate", str(truncate).lower())
+            .option("numRows", str(rows))
+            .outputMode("append")
+            .start()
+        )
+    df.show(rows, truncate=truncate)
+    return None

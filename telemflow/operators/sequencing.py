@@ -82,11 +82,6 @@ def cache_generations(batched: DataFrame, m: int = 5) -> DataFrame:
     )
 
 
-def generation_complete(n: int, m: int) -> F.Column:
-    """True for messages whose whole generation (``m`` batches of ``n``) has arrived."""
-    return F.col("generation") * F.lit(n * m) <= F.col("group_size")
-
-
 def take_in_order(msgs: DataFrame, order: list[str], limit: int | None, id_cols: list[str]) -> DataFrame:
     """The first ``limit`` distinct messages in ``order`` (all when ``limit`` is None).
 

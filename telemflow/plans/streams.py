@@ -11,7 +11,6 @@ a ``MessageLog`` with ``bootstrap_servers``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from telemflow.config import run_folder
 from telemflow.operators import messages as msg_ops

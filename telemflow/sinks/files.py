@@ -10,7 +10,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -20,11 +19,6 @@ def _jvm_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _jvm_fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def write_csv_copy(df: DataFrame, path: str) -> None:
     """Headerless CSV at ``path``; fails when ``path`` exists (never overwrites)."""
     df.write.mode("errorifexists").option("header", "false").csv(path)

@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from telemflow.operators import messages as msg_ops
 from telemflow.operators import orders as order_ops
 from telemflow.operators import text as text_ops
-from telemflow.operators.telemetry import decode_ambient, decode_drive_cycles
-from telemflow.functions.avro import avro_fits, from_framed_avro
-from telemflow.schemas import AMBIENT_VALUE_ID, DRIVE_CYCLE_VALUE_ID
+from telemflow.operators.telemetry import decode_ambient, decode_drive_cycles, undecodable_ambient
+from telemflow.functions.avro import from_framed_avro
+from telemflow.schemas import DRIVE_CYCLE_VALUE_ID
 from telemflow.sinks.topics import TopicSink, publish_stream
 from telemflow.sources.topics import MessageLog, stream_log
 from telemflow.streaming.runner import DEFAULT_TRIGGER, save_each_batch, start
@@ -144,8 +144,7 @@ def ambient_archive_rows(spark: SparkSession, log: MessageLog, schemas: dict[int
     """(archive rows, quarantine rows) of the ambient-trace stream."""
     msgs = distinct_stream_messages(stream_log(spark, log, ["ambient-trace"]))
     archive = decode_ambient(msgs, schemas)
-    fits = avro_fits(F.col("value"), schemas[AMBIENT_VALUE_ID])
-    quarantine = msgs.where(~F.coalesce(fits, F.lit(False))).select("topic", "partition", "offset", "value", "timestamp")
+    quarantine = undecodable_ambient(msgs, schemas).select("topic", "partition", "offset", "value", "timestamp")
     return archive, quarantine
 
 

@@ -4,7 +4,6 @@ import datetime as dt
 import struct
 import zlib
 
-import pytest
 from pyspark.sql import functions as F
 
 from telemflow.operators import images as image_ops
@@ -178,3 +177,23 @@ def test_images_come_back_bgr_and_bad_files_flagged(spark, tmp_path):
     vecs = image_ops.image_vectors(images).collect()
     assert [(r.nChannels, r.vecs) for r in vecs] == [(3, [0.0, 0.0, 255.0, 3.0, 2.0, 1.0])]
     assert by_name["two.png"].mode == 16
+
+
+def test_frame_helpers_read_and_write_registry_frames(spark):
+    from telemflow.functions.framing import frame_body, frame_schema_id, has_frame, with_frame
+
+    framed = bytes.fromhex("000000000702020000c03f04cdcc1441")
+    df = spark.createDataFrame([(framed,), (b"\x01\x00\x00\x00\x07x",), (b"\x00\x00",), (None,)], "v binary")
+    rows = df.select(has_frame("v").alias("f"), frame_schema_id("v").alias("id"), frame_body("v").alias("b")).collect()
+    assert [(r.f, r.id) for r in rows] == [(True, 7), (False, None), (False, None), (None, None)]
+    assert bytes(rows[0].b).hex() == "02020000c03f04cdcc1441"
+    again = df.limit(1).select(with_frame(7, frame_body("v")).alias("w")).first().w
+    assert bytes(again) == framed
+
+
+def test_preview_prints_schema_and_rows(spark, capsys):
+    from telemflow.operators.messages import preview
+
+    assert preview(spark.createDataFrame([(1, "a")], "id int, name string")) is None
+    out = capsys.readouterr().out
+    assert "root" in out and "name" in out

@@ -7,7 +7,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from telemflow.operators import orders as order_ops
 from telemflow.plans import queries as Q
 from telemflow.plans import streams as S
 from telemflow.schemas import DRIVE_CYCLE_FIELDS, ENVELOPE, avro_record_json
