@@ -25,7 +25,7 @@ from telemflow.schemas import DRIVE_CYCLE_VALUE_ID
 from telemflow.sinks.topics import TopicSink, publish_stream
 from telemflow.sources.topics import MessageLog, stream_log
 from telemflow.streaming.runner import DEFAULT_TRIGGER, save_each_batch, start
-from telemflow.streaming.stateful import distinct_stream_messages
+from telemflow.streaming.stateful import stream_messages
 
 # Timestamps in text archives keep their microseconds and zone offset.
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -59,7 +59,7 @@ def order_totals_stream(
     Each trigger emits the groups whose totals changed; they are saved per micro-batch
     under ``out`` (see :func:`telemflow.streaming.runner.latest_per_key`).
     """
-    msgs = distinct_stream_messages(stream_log(spark, log, [topic]))
+    msgs = stream_messages(spark, log, [topic], ["value", "timestamp"])
     totals = order_ops.order_totals(decoded_orders(msgs, fmt, order_schema))
     writer = (
         totals.writeStream.outputMode("update")
@@ -127,13 +127,13 @@ def archive_stream(
 
 def raw_value_archive(spark: SparkSession, log: MessageLog, topic: str) -> DataFrame:
     """Order messages as ``value`` text and broker timestamp, message id kept."""
-    msgs = distinct_stream_messages(stream_log(spark, log, [topic]))
+    msgs = stream_messages(spark, log, [topic], ["value", "timestamp"])
     return msgs.select("topic", "partition", "offset", F.col("value").cast("string").alias("value"), "timestamp")
 
 
 def telemetry_archive_rows(spark: SparkSession, log: MessageLog, schemas: dict[int, str]):
     """(archive rows, quarantine rows) of the drive-cycle stream."""
-    msgs = distinct_stream_messages(stream_log(spark, log, ["drive-cycle"]))
+    msgs = stream_messages(spark, log, ["drive-cycle"], ["key", "value", "timestamp"])
     archive = decode_drive_cycles(msgs, schemas, with_time=True)
     decoded = from_framed_avro(F.col("value"), {DRIVE_CYCLE_VALUE_ID: schemas[DRIVE_CYCLE_VALUE_ID]}, [])
     quarantine = msgs.where(decoded.isNull()).select("topic", "partition", "offset", "key", "value", "timestamp")
@@ -142,7 +142,7 @@ def telemetry_archive_rows(spark: SparkSession, log: MessageLog, schemas: dict[i
 
 def ambient_archive_rows(spark: SparkSession, log: MessageLog, schemas: dict[int, str]):
     """(archive rows, quarantine rows) of the ambient-trace stream."""
-    msgs = distinct_stream_messages(stream_log(spark, log, ["ambient-trace"]))
+    msgs = stream_messages(spark, log, ["ambient-trace"], ["value", "timestamp"])
     archive = decode_ambient(msgs, schemas)
     quarantine = undecodable_ambient(msgs, schemas).select("topic", "partition", "offset", "value", "timestamp")
     return archive, quarantine
@@ -158,7 +158,7 @@ def relay_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Forward the payloads of ``source_topic`` unchanged and without a key to ``target_topic``."""
-    msgs = distinct_stream_messages(stream_log(spark, log, [source_topic]))
+    msgs = stream_messages(spark, log, [source_topic], ["value"])
     out = msgs.select(F.lit(None).cast("binary").alias("key"), "value", "offset")
     return publish_stream(out.select("key", "value"), sink, target_topic, checkpoint, trigger) if sink.bootstrap_servers else (
         start(

@@ -38,6 +38,9 @@ def distinct_stream_messages(stream: DataFrame, group: list[str] | None = None,
     group = group or ["topic", "partition"]
     state_schema = "last_order long"
     cols = stream.columns
+    # The rows leave through a projection (dropping a marker column): operators after a
+    # grouped-state operator expect rows in Spark's compact row format.
+    out_schema = T.StructType(stream.schema.fields + [T.StructField("_fresh", T.BooleanType())])
 
     def _fresh(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _concat(pdfs)
@@ -49,11 +52,32 @@ def distinct_stream_messages(stream: DataFrame, group: list[str] | None = None,
             pdf = pdf[pdf[order] > last]
         if len(pdf):
             state.update((int(pdf[order].max()),))
-            yield pdf[cols]
+            out = pdf[cols].copy()
+            out["_fresh"] = True
+            yield out
 
-    return stream.groupBy(*group).applyInPandasWithState(
-        _fresh, stream.schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    fresh = stream.groupBy(*group).applyInPandasWithState(
+        _fresh, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
+    return fresh.drop("_fresh")
+
+
+def stream_messages(spark, log, topics: list[str], columns: list[str] | None = None) -> DataFrame:
+    """The messages of ``topics`` as a stream, each once, keeping ``columns`` (all when None).
+
+    A broker delivers every offset once per checkpointed query, so a Kafka stream is used as
+    it is, entirely inside the JVM. A landed folder can hold re-landed copies; those are
+    dropped by :func:`distinct_stream_messages` after the columns are narrowed.
+    """
+    from telemflow.sources.topics import stream_log
+
+    stream = stream_log(spark, log, topics)
+    if columns is not None:
+        ids = ["topic", "partition", "offset"]
+        stream = stream.select(*ids, *[c for c in columns if c not in ids])
+    if log.bootstrap_servers:
+        return stream
+    return distinct_stream_messages(stream)
 
 
 def number_arrivals(stream: DataFrame, group: list[str], order: str = "offset", seq_col: str = "seq") -> DataFrame:

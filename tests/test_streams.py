@@ -156,3 +156,32 @@ def test_sequence_numbers_match_a_plain_ranking(spark, odd):
     plain = raw.select("topic", "partition", "offset", (F.row_number().over(w) - 1).alias("seq"))
     assert seqd.select("topic", "partition", "offset", "seq").exceptAll(plain).count() == 0
     assert seqd.count() == plain.count()
+
+
+def test_telemetry_archive_across_restart_equals_batch_decode(spark, sf01, tmp_path):
+    from telemflow.operators.telemetry import decode_drive_cycles
+    from telemflow.sources.registry import load_registry
+
+    schemas = load_registry(spark, sf01)
+    feed = read_table(spark, sf01, "telemetry_feed").where(F.col("topic") == "drive-cycle")
+    rows = pandas_rows(feed.orderBy("partition", "offset"))
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "job")
+    log = landed_log(landing, max_files_per_trigger=1)
+
+    def run():
+        archive, quarantine = jobs.telemetry_archive_rows(spark, log, schemas)
+        finish(jobs.archive_stream(archive, f"{root}/archive", f"{root}/ck/archive", trigger=DRAIN))
+        finish(jobs.archive_stream(quarantine, f"{root}/quarantine", f"{root}/ck/quarantine", trigger=DRAIN))
+
+    half = len(rows) // 2
+    land(landing, "a.parquet", rows[:half], 1_000_001)
+    run()
+    land(landing, "b.parquet", rows[half:], 1_000_002)
+    land(landing, "c.parquet", rows[:100], 1_000_003)  # a re-landed copy of seen messages
+    run()
+    got = spark.read.parquet(f"{root}/archive")
+    want = decode_drive_cycles(messages(spark, landed_log(landing)), schemas, with_time=True)
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    archived = got.count() + spark.read.parquet(f"{root}/quarantine").count()
+    assert archived == feed.select("partition", "offset").distinct().count()
