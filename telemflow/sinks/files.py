@@ -109,7 +109,8 @@ def write_named_files(named: DataFrame, root: str) -> DataFrame:
 
     Spark's writers choose their own file names; this sink is for layouts that fix them
     (``result-<n>.json``). Rows are spread over tasks as they are; writing the same name
-    again replaces the file, so a retried task is harmless. Returns ``relpath, bytes``.
+    again replaces the file, so a retried task is harmless. Rows without a path or content
+    write nothing. Returns ``relpath, bytes``.
     """
     schema = T.StructType([T.StructField("relpath", T.StringType()), T.StructField("bytes", T.LongType())])
     base = root.rstrip("/")
@@ -123,6 +124,9 @@ def write_named_files(named: DataFrame, root: str) -> DataFrame:
             data = batch.column("content").to_pylist()
             sizes = []
             for r, content in zip(rel, data):
+                if r is None or content is None:  # nothing to write
+                    sizes.append(0)
+                    continue
                 target = f"{base_path}/{r}"
                 filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 with filesystem.open_output_stream(target) as out:
