@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 from telemflow.schemas import ENVELOPE, MESSAGE_ID
 
+# Offsets a Kafka stream takes per micro-batch unless told otherwise. Stateful steps see a
+# log partition's share of one micro-batch at a time, so this bounds their groups.
+DEFAULT_MAX_OFFSETS_PER_TRIGGER = 5_000_000
+
 
 @dataclass(frozen=True)
 class MessageLog:
@@ -26,7 +30,8 @@ class MessageLog:
 
     Either ``bootstrap_servers`` (Kafka) or ``path`` (a folder of envelope Parquet) is set.
     ``file_glob`` narrows the files of a folder; ``max_files_per_trigger`` and
-    ``max_offsets_per_trigger`` bound a micro-batch.
+    ``max_offsets_per_trigger`` bound a micro-batch (a Kafka stream takes at most
+    ``DEFAULT_MAX_OFFSETS_PER_TRIGGER`` offsets when none is given).
     """
 
     path: str | None = None
@@ -52,15 +57,16 @@ def table_log(data_dir: str, table: str, **kw) -> MessageLog:
     return MessageLog(path=data_dir, file_glob=f"{table}.parquet", **kw)
 
 
-def _kafka_reader(reader, log: MessageLog, topics: Iterable[str] | None, pattern: str | None):
+def _kafka_reader(reader, log: MessageLog, topics: Iterable[str] | None, pattern: str | None, streaming: bool = False):
     reader = reader.format("kafka").option("kafka.bootstrap.servers", log.bootstrap_servers)
     if pattern:
         reader = reader.option("subscribePattern", pattern)
     else:
         reader = reader.option("subscribe", ",".join(topics or []))
     reader = reader.option("startingOffsets", log.starting_offsets)
-    if log.max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(log.max_offsets_per_trigger))
+    if streaming:
+        limit = log.max_offsets_per_trigger or DEFAULT_MAX_OFFSETS_PER_TRIGGER
+        reader = reader.option("maxOffsetsPerTrigger", str(limit))
     for k, v in log.kafka_options:
         reader = reader.option(k, v)
     return reader
@@ -100,7 +106,7 @@ def stream_log(
 ) -> DataFrame:
     """The messages of ``topics`` as a stream, copies included."""
     if log.bootstrap_servers:
-        return _kafka_reader(spark.readStream, log, topics, pattern).load()
+        return _kafka_reader(spark.readStream, log, topics, pattern, streaming=True).load()
     reader = spark.readStream.schema(ENVELOPE)
     if log.file_glob:
         reader = reader.option("pathGlobFilter", log.file_glob)

@@ -25,7 +25,7 @@ class Recorder:
 def test_kafka_reader_options():
     log = MessageLog(bootstrap_servers="broker:9092", starting_offsets="latest", max_offsets_per_trigger=5000,
                      kafka_options=(("kafka.security.protocol", "SSL"),))
-    r = _kafka_reader(Recorder(), log, ["orders-json", "orders-csv"], None)
+    r = _kafka_reader(Recorder(), log, ["orders-json", "orders-csv"], None, streaming=True)
     assert r.fmt == "kafka"
     assert r.options == {
         "kafka.bootstrap.servers": "broker:9092",
@@ -34,7 +34,10 @@ def test_kafka_reader_options():
         "maxOffsetsPerTrigger": "5000",
         "kafka.security.protocol": "SSL",
     }
-    assert _kafka_reader(Recorder(), log, None, "edge/.*").options["subscribePattern"] == "edge/.*"
+    batch = _kafka_reader(Recorder(), log, None, "edge/.*")
+    assert batch.options["subscribePattern"] == "edge/.*" and "maxOffsetsPerTrigger" not in batch.options
+    default = _kafka_reader(Recorder(), MessageLog(bootstrap_servers="b:1"), ["t"], None, streaming=True)
+    assert default.options["maxOffsetsPerTrigger"] == "5000000"
 
 
 def test_squares(spark):
