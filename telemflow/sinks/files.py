@@ -19,6 +19,21 @@ def _jvm_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def arrow_filesystem(uri: str):
+    """A pyarrow filesystem and path for a Hadoop-style URI, for writes made by tasks.
+
+    Hadoop's ``s3a://`` and ``s3n://`` name the same objects as ``s3://``; a bare path is local.
+    """
+    from pyarrow import fs as pafs
+
+    for scheme in ("s3a://", "s3n://"):
+        if uri.startswith(scheme):
+            uri = "s3://" + uri[len(scheme):]
+    if "://" not in uri:
+        uri = "file://" + uri
+    return pafs.FileSystem.from_uri(uri)
+
+
 def write_csv_copy(df: DataFrame, path: str) -> None:
     """Headerless CSV at ``path``; fails when ``path`` exists (never overwrites)."""
     df.write.mode("errorifexists").option("header", "false").csv(path)
@@ -47,9 +62,8 @@ def write_group_files(df: DataFrame, root: str, keys: list[str]) -> DataFrame:
 
     def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow.parquet as pq
-        from pyarrow import fs as pafs
 
-        filesystem, base_path = pafs.FileSystem.from_uri(base if "://" in base else "file://" + base)
+        filesystem, base_path = arrow_filesystem(base)
         done: list[tuple] = []
         pending: list[pa.Table] = []
         current = None
@@ -116,9 +130,7 @@ def write_named_files(named: DataFrame, root: str) -> DataFrame:
     base = root.rstrip("/")
 
     def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs as pafs
-
-        filesystem, base_path = pafs.FileSystem.from_uri(base if "://" in base else "file://" + base)
+        filesystem, base_path = arrow_filesystem(base)
         for batch in batches:
             rel = batch.column("relpath").to_pylist()
             data = batch.column("content").to_pylist()
@@ -197,7 +209,7 @@ def publish_groups(
         from pyarrow import fs as pafs
 
         name = str(pdf[name_col].iloc[0])
-        filesystem, base_path = pafs.FileSystem.from_uri(base if "://" in base else "file://" + base)
+        filesystem, base_path = arrow_filesystem(base)
         target = f"{base_path}/{name}"
         done = filesystem.get_file_info(target).type != pafs.FileType.NotFound
         if not (done and skip_existing):

@@ -54,3 +54,12 @@ def test_messages_from_generator(spark):
     args = spark.createDataFrame([(0, 3), (10, 2)], "start int, n int")
     got = sorted((bytes(r.key).decode(), bytes(r.value).decode()) for r in messages_from_generator(args, counter, "v").collect())
     assert got == [("0", "v1"), ("1", "v2"), ("10", "v11"), ("11", "v12"), ("2", "v3")]
+
+
+def test_task_writers_map_hadoop_uris():
+    from telemflow.sinks.files import arrow_filesystem
+
+    fs, path = arrow_filesystem("/tmp/x/y")
+    assert fs.type_name == "local" and path == "/tmp/x/y"
+    fs, path = arrow_filesystem("file:///tmp/z")
+    assert path == "/tmp/z"
