@@ -211,3 +211,48 @@ def ingest_run(spark: SparkSession, log: MessageLog, schemas: dict[int, str], ro
 def order_totals_from_log(spark: SparkSession, log: MessageLog, root: str, trigger: dict | None = DRAIN) -> DataFrame:
     """The JSON order-totals stream over any log, resumable from ``root``'s checkpoint."""
     return run_order_totals(spark, log, "orders-json", "json", root, trigger=trigger)
+
+
+def telemetry_count_batches(spark: SparkSession, data_dir: str, n: int = 10, m: int = 5) -> DataFrame:
+    """Cut each drive-cycle partition into batches of ``n``, as the ingestion service does.
+
+    Complete batches are staged by the checkpointed stream (one file each, the short tail
+    held in state); the result is the staged batches read back plus the tail, flagged
+    incomplete. The tail is what lies after a partition's last staged offset: fewer than
+    ``n`` messages per partition, found with a broadcast of one row per partition.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from telemflow.sources.topics import read_log, stream_log
+
+    root = run_folder(spark, "telemetry_count_batches")
+    cfg = ingest.Rollover(staging=f"{root}/cache", lake=f"{root}/lake", published_log=f"{root}/published", n=n, m=m)
+    log = table_log(data_dir, TELEMETRY)
+    msgs = stream_log(spark, log, ["drive-cycle"]).select("topic", "partition", "offset", "key", "value", "timestamp")
+    finish(ingest.stage_batches_stream(msgs, cfg, f"{root}/checkpoint", trigger=DRAIN))
+    ids = ["topic", "partition", "offset"]
+    staged = (
+        spark.read.schema("offset bigint, seq bigint")
+        .parquet(cfg.staging)
+        .select(
+            "topic",
+            F.col("partition").cast("int").alias("partition"),
+            "offset",
+            "seq",
+            F.col("batch_id").cast("bigint").alias("batch_id"),
+        )
+    )
+    marks = staged.groupBy("topic", "partition").agg(F.max("offset").alias("_last"), F.count(F.lit(1)).alias("_done"))
+    log_ids = read_log(spark, log, ["drive-cycle"]).select(*ids)
+    after = log_ids.join(F.broadcast(marks), ["topic", "partition"], "left").where(
+        F.col("_last").isNull() | (F.col("offset") > F.col("_last"))
+    )
+    tail = after.distinct()
+    rank = F.row_number().over(Window.partitionBy("topic", "partition").orderBy("offset")) - 1
+    tail = tail.withColumn("seq", (F.coalesce(F.col("_done"), F.lit(0)) + rank).cast("bigint")).withColumn(
+        "batch_id", F.expr(f"seq div {n}")
+    )
+    done = staged.withColumn("is_complete", F.lit(True))
+    rest = tail.select(*ids, "seq", "batch_id", F.lit(False).alias("is_complete"))
+    return done.select(*ids, "seq", "batch_id", "is_complete").unionByName(rest)

@@ -185,3 +185,11 @@ def test_telemetry_archive_across_restart_equals_batch_decode(spark, sf01, tmp_p
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     archived = got.count() + spark.read.parquet(f"{root}/quarantine").count()
     assert archived == feed.select("partition", "offset").distinct().count()
+
+
+def test_streamed_count_batches_match_the_reference_sql(spark, sf01):
+    from compare import diff, duck
+    from telemflow.plans.oracle import reference_sql
+
+    got = S.telemetry_count_batches(spark, sf01)
+    assert diff(got, duck(sf01), reference_sql()["telemetry_count_batches"]) is None
