@@ -193,3 +193,31 @@ def test_streamed_count_batches_match_the_reference_sql(spark, sf01):
 
     got = S.telemetry_count_batches(spark, sf01)
     assert diff(got, duck(sf01), reference_sql()["telemetry_count_batches"]) is None
+
+
+def test_device_bridge_stream_equals_batch_across_restart(spark, sf01, tmp_path):
+    from telemflow.sources.registry import load_registry
+
+    schemas = load_registry(spark, sf01)
+    devices = read_table(spark, sf01, "device_payloads").where(F.col("topic") == "edge/drive-cycle")
+    rows = pandas_rows(devices.orderBy("offset"))
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "job")
+    log = landed_log(landing, max_files_per_trigger=1)
+    third = len(rows) // 3
+
+    def run():
+        finish(ingest.bridge_stream(spark, log, "edge/drive-cycle", schemas, f"{root}/out", f"{root}/quarantine",
+                                    f"{root}/ck", trigger=DRAIN))
+
+    land(landing, "a.parquet", rows[:third], 1_000_001)
+    land(landing, "b.parquet", rows[third:2 * third], 1_000_002)
+    run()
+    land(landing, "c.parquet", rows[2 * third:], 1_000_003)
+    land(landing, "d.parquet", rows[:50], 1_000_004)  # a re-landed copy of early messages
+    run()
+    got = spark.read.parquet(f"{root}/out").select("offset", "seq", "key", "value")
+    want = Q.device_bridge(spark, sf01)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+    rejected = spark.read.parquet(f"{root}/quarantine").count()
+    assert got.count() + rejected == devices.select("offset").distinct().count()
