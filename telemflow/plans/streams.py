@@ -130,15 +130,17 @@ def device_relay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_bridge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bridge device drive-cycle JSON to framed Avro keyed by arrival number."""
+    """Bridge device drive-cycle JSON to framed Avro keyed by arrival number; return the
+    messages published to the telemetry topic."""
     root = run_folder(spark, "device_bridge")
     schemas = load_registry(spark, data_dir)
     q = ingest.bridge_stream(
         spark, table_log(data_dir, DEVICES), "edge/drive-cycle", schemas,
-        f"{root}/topics/drive-cycle", f"{root}/quarantine", f"{root}/checkpoint", trigger=DRAIN,
+        TopicSink(path=f"{root}/topics"), f"{root}/checkpoint", trigger=DRAIN,
     )
     finish(q)
-    return spark.read.parquet(f"{root}/topics/drive-cycle").select("offset", "seq", "key", "value")
+    published = spark.read.parquet(f"{root}/topics")
+    return published.where(published.topic == "drive-cycle").select("offset", "seq", "key", "value")
 
 
 def await_marker_stream(spark: SparkSession, data_dir: str, timeout_s: float = 120.0) -> DataFrame:
@@ -176,14 +178,14 @@ def telemetry_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     schemas = load_registry(spark, data_dir)
     q1 = ingest.bridge_stream(
         spark, table_log(data_dir, DEVICES), "edge/drive-cycle", schemas,
-        f"{root}/topics/drive-cycle", f"{root}/quarantine", f"{root}/checkpoints/bridge", trigger=DRAIN,
+        TopicSink(path=f"{root}/topics"), f"{root}/checkpoints/bridge", trigger=DRAIN,
     )
     finish(q1)
     cfg = ingest.Rollover(
         staging=f"{root}/cache", lake=f"{root}/lake", published_log=f"{root}/published", group=("topic",)
     )
     for q in ingest.ingestion_streams(
-        spark, f"{root}/topics/drive-cycle", schemas, cfg, f"{root}/checkpoints/ingest", trigger=DRAIN
+        spark, f"{root}/topics", schemas, cfg, f"{root}/checkpoints/ingest", trigger=DRAIN
     ):
         finish(q)
     published = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/lake/main/data_ingestion")

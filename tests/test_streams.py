@@ -206,7 +206,9 @@ def test_device_bridge_stream_equals_batch_across_restart(spark, sf01, tmp_path)
     third = len(rows) // 3
 
     def run():
-        finish(ingest.bridge_stream(spark, log, "edge/drive-cycle", schemas, f"{root}/out", f"{root}/quarantine",
+        from telemflow.sinks.topics import TopicSink
+
+        finish(ingest.bridge_stream(spark, log, "edge/drive-cycle", schemas, TopicSink(path=f"{root}/out"),
                                     f"{root}/ck", trigger=DRAIN))
 
     land(landing, "a.parquet", rows[:third], 1_000_001)
@@ -215,9 +217,12 @@ def test_device_bridge_stream_equals_batch_across_restart(spark, sf01, tmp_path)
     land(landing, "c.parquet", rows[2 * third:], 1_000_003)
     land(landing, "d.parquet", rows[:50], 1_000_004)  # a re-landed copy of early messages
     run()
-    got = spark.read.parquet(f"{root}/out").select("offset", "seq", "key", "value")
+    out = spark.read.parquet(f"{root}/out")
+    got = out.where("topic = 'drive-cycle'").select("offset", "seq", "key", "value")
     want = Q.device_bridge(spark, sf01)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
-    rejected = spark.read.parquet(f"{root}/quarantine").count()
+    rejected = out.where("topic = 'quarantine'")
+    assert rejected.where("size(errors) = 0").count() == 0
+    rejected = rejected.count()
     assert got.count() + rejected == devices.select("offset").distinct().count()
