@@ -35,7 +35,7 @@ from telemflow.schemas import (
     VEHICLE_TRACE_VALUE_ID,
 )
 from telemflow.sinks import files as file_sinks
-from telemflow.sinks.topics import TopicSink, publish
+from telemflow.sinks.topics import TopicSink, publish, publish_routed
 from telemflow.sources.registry import load_registry
 from telemflow.sources.tables import read_table
 from telemflow.sources.topics import MessageLog, messages, read_log, table_log
@@ -345,12 +345,23 @@ def _checked_devices(spark: SparkSession, data_dir: str, topic: str, fields: lis
     return seq_ops.sequence_messages(val_ops.validate_records(msgs, fields))
 
 
+QUARANTINE_TOPIC = "quarantine"
+
+
+def _publish_bridge(spark: SparkSession, routed: DataFrame, job: str, topic: str, cols: list[str]) -> DataFrame:
+    root = run_folder(spark, job)
+    publish_routed(routed, TopicSink(path=f"{root}/topics", acks="all"))
+    published = spark.read.parquet(f"{root}/topics")
+    return published.where(F.col("topic") == topic).select(*cols, "key", "value")
+
+
 def vehicle_trace_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid vehicle-trace payloads, keyed by arrival number, published to the
+    vehicle-trace topic as framed Avro; invalid ones go to quarantine."""
     schemas = load_registry(spark, data_dir)
     seqd = _checked_devices(spark, data_dir, "edge/vehicle-trace", VEHICLE_TRACE_FIELDS)
-    valid = seqd.where("is_valid")
-    out = val_ops.bridge(
-        valid,
+    bridged = val_ops.bridge(
+        seqd.withColumnRenamed("value", "payload"),
         VEHICLE_TRACE_FIELDS,
         schemas[VEHICLE_TRACE_VALUE_ID],
         VEHICLE_TRACE_VALUE_ID,
@@ -358,15 +369,18 @@ def vehicle_trace_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
         schemas[VEHICLE_TRACE_KEY_ID],
         VEHICLE_TRACE_KEY_ID,
     )
-    return out.select("offset", "seq", "key", "value")
+    routed = val_ops.route_bridged(bridged, "vehicle-trace", QUARANTINE_TOPIC, ["offset", "seq"])
+    return _publish_bridge(spark, routed, "vehicle_trace_bridge", "vehicle-trace", ["offset", "seq"])
 
 
 def taxi_ride_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid taxi-ride payloads published to the taxi-rides topic as framed Avro keyed by
+    vendor; invalid ones go to quarantine."""
     schemas = load_registry(spark, data_dir)
     msgs = messages(spark, _log(data_dir, DEVICES), ["edge/taxi-rides"], ["value"])
-    valid = val_ops.validate_records(msgs, TAXI_RIDE_FIELDS).where("is_valid")
-    out = val_ops.bridge(
-        valid,
+    checked = val_ops.validate_records(msgs, TAXI_RIDE_FIELDS)
+    bridged = val_ops.bridge(
+        checked.withColumnRenamed("value", "payload"),
         TAXI_RIDE_FIELDS,
         schemas[TAXI_RIDE_VALUE_ID],
         TAXI_RIDE_VALUE_ID,
@@ -374,7 +388,8 @@ def taxi_ride_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
         schemas[TAXI_RIDE_KEY_ID],
         TAXI_RIDE_KEY_ID,
     )
-    return out.select("offset", "key", "value")
+    routed = val_ops.route_bridged(bridged, "taxi-rides", QUARANTINE_TOPIC, ["offset"])
+    return _publish_bridge(spark, routed, "taxi_ride_bridge", "taxi-rides", ["offset"])
 
 
 def device_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,3 +197,25 @@ def test_preview_prints_schema_and_rows(spark, capsys):
     assert preview(spark.createDataFrame([(1, "a")], "id int, name string")) is None
     out = capsys.readouterr().out
     assert "root" in out and "name" in out
+
+
+def test_bridge_routes_valid_and_quarantined_payloads(spark):
+    import json
+
+    from telemflow.schemas import TAXI_RIDE_FIELDS, avro_record_json
+
+    good = json.dumps(dict(vendorId=1, passenger_count=1, trip_distance=1.5, payment_type=2, total_amount=9.3, extra=1))
+    bad = json.dumps(dict(vendorId=1, passenger_count=1.0, trip_distance=1.5, payment_type=2))
+    checked = val_ops.validate_records(envelope(spark, [good, bad, "oops"]), TAXI_RIDE_FIELDS)
+    bridged = val_ops.bridge(
+        checked.withColumnRenamed("value", "payload"), TAXI_RIDE_FIELDS,
+        avro_record_json("TaxiRide", TAXI_RIDE_FIELDS), 6,
+        F.struct(F.col("rec.vendorId").cast("int").alias("vendorId")), avro_record_json("RideKey", [("vendorId", "int")]), 5,
+    )
+    rows = val_ops.route_bridged(bridged, "taxi-rides", "quarantine", ["offset"]).orderBy("offset").collect()
+    assert [r.topic for r in rows] == ["taxi-rides", "quarantine", "quarantine"]
+    assert bytes(rows[0].value).hex() == "000000000602020000c03f04cdcc1441"
+    assert bytes(rows[0].key).hex() == "000000000502"
+    assert rows[1].key is None and bytes(rows[1].value).decode() == bad
+    assert rows[1].errors == ["passenger_count:type", "total_amount:missing"]
+    assert rows[2].errors == ["not_json"]
