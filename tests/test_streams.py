@@ -226,3 +226,37 @@ def test_device_bridge_stream_equals_batch_across_restart(spark, sf01, tmp_path)
     assert rejected.where("size(errors) = 0").count() == 0
     rejected = rejected.count()
     assert got.count() + rejected == devices.select("offset").distinct().count()
+
+
+def _lines_folder(tmp_path, batches):
+    folder = tmp_path / "docs"
+    folder.mkdir()
+    for i, text in enumerate(batches):
+        path = folder / f"{i}.parquet"
+        pq.write_table(pa.table({"doc_id": [i], "text": [text]}), str(path))
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    return str(folder)
+
+
+def test_update_mode_emits_only_changed_words(spark, tmp_path):
+    folder = _lines_folder(tmp_path, ["a b a", "b c"])
+    lines = jobs.document_lines_stream(spark, folder, "*.parquet", max_files=1)
+    out = str(tmp_path / "out")
+    finish(jobs.word_count_stream(lines, out, str(tmp_path / "ck"), mode="update", trigger=DRAIN))
+    emitted = spark.read.parquet(out)
+    per_batch = {}
+    for r in emitted.collect():
+        per_batch.setdefault(r.batch_id, set()).add((r.word, r["count"]))
+    assert [per_batch[b] for b in sorted(per_batch)] == [{("a", 2), ("b", 1)}, {("b", 2), ("c", 1)}]
+
+
+def test_complete_mode_emits_the_whole_table(spark, tmp_path):
+    from telemflow.streaming.runner import last_complete_table
+
+    folder = _lines_folder(tmp_path, ["a b a", "b c"])
+    lines = jobs.document_lines_stream(spark, folder, "*.parquet", max_files=1)
+    out = str(tmp_path / "out")
+    finish(jobs.word_count_stream(lines, out, str(tmp_path / "ck"), mode="complete", trigger=DRAIN))
+    final = {(r.word, r["count"]) for r in last_complete_table(spark, out, ["word", "count"]).collect()}
+    assert final == {("a", 2), ("b", 2), ("c", 1)}
+    assert spark.read.parquet(out).select("batch_id").distinct().count() == 2
