@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from telemflow.schemas import ENVELOPE, MESSAGE_ID
 
-# Offsets a Kafka stream takes per micro-batch unless told otherwise. Stateful steps see a
-# log partition's share of one micro-batch at a time, so this bounds their groups.
-DEFAULT_MAX_OFFSETS_PER_TRIGGER = 5_000_000
+# Offsets a Kafka stream, and files a landed-folder stream, take per micro-batch unless
+# told otherwise. Stateful steps see a log partition's share of one micro-batch at a
+# time, so these bound their groups, also when a stream starts on a large backlog.
+DEFAULT_MAX_OFFSETS_PER_TRIGGER = 1_000_000
+DEFAULT_MAX_FILES_PER_TRIGGER = 1_000
 
 
 @dataclass(frozen=True)
@@ -30,8 +32,8 @@ class MessageLog:
 
     Either ``bootstrap_servers`` (Kafka) or ``path`` (a folder of envelope Parquet) is set.
     ``file_glob`` narrows the files of a folder; ``max_files_per_trigger`` and
-    ``max_offsets_per_trigger`` bound a micro-batch (a Kafka stream takes at most
-    ``DEFAULT_MAX_OFFSETS_PER_TRIGGER`` offsets when none is given).
+    ``max_offsets_per_trigger`` bound a micro-batch (by default
+    ``DEFAULT_MAX_FILES_PER_TRIGGER`` files or ``DEFAULT_MAX_OFFSETS_PER_TRIGGER`` offsets).
     """
 
     path: str | None = None
@@ -110,8 +112,7 @@ def stream_log(
     reader = spark.readStream.schema(ENVELOPE)
     if log.file_glob:
         reader = reader.option("pathGlobFilter", log.file_glob)
-    if log.max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(log.max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(log.max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER))
     df = reader.parquet(log.path)
     return _select_topics(df, topics, pattern)
 

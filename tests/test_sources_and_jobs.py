@@ -37,7 +37,7 @@ def test_kafka_reader_options():
     batch = _kafka_reader(Recorder(), log, None, "edge/.*")
     assert batch.options["subscribePattern"] == "edge/.*" and "maxOffsetsPerTrigger" not in batch.options
     default = _kafka_reader(Recorder(), MessageLog(bootstrap_servers="b:1"), ["t"], None, streaming=True)
-    assert default.options["maxOffsetsPerTrigger"] == "5000000"
+    assert default.options["maxOffsetsPerTrigger"] == "1000000"
 
 
 def test_squares(spark):
