@@ -190,15 +190,13 @@ def publish_dataset(df: DataFrame, root: str, branch: str, name: str, prefix: st
     return target
 
 
-def publish_groups(
-    rows: DataFrame, root: str, branch: str, name_col: str, prefix: str = "data_ingestion", skip_existing: bool = True
-) -> DataFrame:
-    """Publish one dataset per value of ``name_col`` at ``<root>/<branch>/<prefix>/<name>``.
+def publish_groups(rows: DataFrame, root: str, branch: str, name_col: str, prefix: str = "data_ingestion") -> DataFrame:
+    """Publish one dataset per value of ``name_col`` at ``<root>/<branch>/<prefix>/<name>``, once.
 
     Each group is one bounded unit (a cache generation), written as one Parquet file by
     one task with a write-then-rename, so a reader sees a dataset whole or not at all.
-    With ``skip_existing`` a dataset already published is left untouched, so replays
-    publish nothing twice. Returns one row per group: the name and its row count.
+    A dataset already published is left untouched, so replays publish nothing twice.
+    Returns one row per group: the name and its row count.
     """
     base = f"{root.rstrip('/')}/{branch}/{prefix}"
     data_schema = rows.drop(name_col).schema
@@ -211,8 +209,7 @@ def publish_groups(
         name = str(pdf[name_col].iloc[0])
         filesystem, base_path = arrow_filesystem(base)
         target = f"{base_path}/{name}"
-        done = filesystem.get_file_info(target).type != pafs.FileType.NotFound
-        if not (done and skip_existing):
+        if filesystem.get_file_info(target).type == pafs.FileType.NotFound:
             table = pa.Table.from_pandas(pdf.drop(columns=[name_col]), schema=data_schema_arrow, preserve_index=False)
             tmp = f"{base_path}/_staging/{name}-{uuid.uuid4().hex}"
             filesystem.create_dir(tmp, recursive=True)
