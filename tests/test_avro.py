@@ -59,6 +59,7 @@ def test_framed_prefix():
 
 
 def test_decode_rejects_leftover_short_and_bad_branch():
+    # deliberately corrupted records, made up for the test
     good = bytes.fromhex(GOLDEN[4][2])
     values = pa.array([good, good + b"\x00", good[:-1], b"", None, bytes.fromhex("04")], pa.binary())
     struct, ok = decode_batch(values, ORDER)

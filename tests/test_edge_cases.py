@@ -42,6 +42,7 @@ def test_word_count_sums_to_token_count(spark):
 
 
 def test_json_orders_not_an_object_keeps_row_with_nulls(spark):
+    # made-up order payloads for the test, one deliberately not JSON
     msgs = envelope(spark, ["oops", '{"order_id": 1, "order_amount": 1.50, "order_city_name": "R\\u00f6m"}',
                             '{"order_amount": 12345678.90}'])
     rows = order_ops.decode_json_orders(msgs).orderBy("offset").collect()
@@ -51,6 +52,7 @@ def test_json_orders_not_an_object_keeps_row_with_nulls(spark):
 
 
 def test_csv_orders_ill_typed_missing_and_extra_fields(spark):
+    # made-up CSV lines for the test, deliberately malformed
     msgs = envelope(spark, ["x,b", "1,TV,Visa,2.5,d,IT,Rome,w,extra", '7,"q,Visa,,d'])
     rows = order_ops.decode_csv_orders(msgs).orderBy("offset").collect()
     assert (rows[0].order_id, rows[0].order_product_name, rows[0].order_amount) == (None, "b", None)
@@ -103,6 +105,7 @@ def test_non_integers_never_match(spark):
 
 
 def test_payload_as_text_flags_invalid_utf8_and_keeps_bom(spark):
+    # made-up payloads for the test: deliberately invalid UTF-8, and a byte-order mark
     msgs = envelope(spark, [b"\xff\xfe", "\ufeff{}".encode()])
     rows = msg_ops.payload_as_text(msgs).orderBy("offset").collect()
     assert (rows[0].value_text, rows[0].is_utf8) == (None, False)
@@ -110,6 +113,7 @@ def test_payload_as_text_flags_invalid_utf8_and_keeps_bom(spark):
 
 
 def test_validation_reasons(spark):
+    # made-up device payloads for the test, most of them deliberately broken
     full = {n: (1 if t == "int" else 1.5) for n, t in DRIVE_CYCLE_FIELDS}
     import json
 
@@ -200,6 +204,7 @@ def test_preview_prints_schema_and_rows(spark, capsys):
 
 
 def test_bridge_routes_valid_and_quarantined_payloads(spark):
+    # made-up ride payloads for the test, two of them deliberately invalid
     import json
 
     from telemflow.schemas import TAXI_RIDE_FIELDS, avro_record_json
