@@ -299,7 +299,7 @@ def scan_parquet_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     # Folder names carry the batch keys; the files carry the rest.
     keys = F.regexp_extract(F.input_file_name(), r"topic=([^/]+)/partition=(\d+)/batch_id=(\d+)/", 0)
     return df.select(
-        F.regexp_extract(F.input_file_name(), r"topic=([^/]+)/", 1).alias("topic"),
+        F.url_decode(F.regexp_extract(F.input_file_name(), r"topic=([^/]+)/", 1)).alias("topic"),
         F.regexp_extract(F.input_file_name(), r"partition=(\d+)/", 1).cast("int").alias("partition"),
         F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)/", 1).cast("bigint").alias("batch_id"),
         *[c for c in STAGED_SCHEMA.fieldNames()[3:]],

@@ -44,6 +44,17 @@ def write_lines(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").text(path)
 
 
+# Spark's folder name for a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _path_value(v) -> str:
+    """A key value as a folder name that Spark's partition discovery reads back."""
+    from urllib.parse import quote
+
+    return NULL_PARTITION if v is None else quote(str(v), safe="")
+
+
 def write_group_files(df: DataFrame, root: str, keys: list[str]) -> DataFrame:
     """One Parquet file per distinct ``keys`` value, at ``<root>/k1=v1/k2=v2/.../part-0.parquet``.
 
@@ -72,7 +83,7 @@ def write_group_files(df: DataFrame, root: str, keys: list[str]) -> DataFrame:
             if current is None or not pending:
                 return
             table = pa.concat_tables(pending).select(data_cols)
-            folder = base_path + "/" + "/".join(f"{k}={v}" for k, v in zip(keys, current))
+            folder = base_path + "/" + "/".join(f"{k}={_path_value(v)}" for k, v in zip(keys, current))
             filesystem.create_dir(folder, recursive=True)
             tmp = f"{folder}/.part-0.parquet.{uuid.uuid4().hex}"
             pq.write_table(table, tmp, filesystem=filesystem)

@@ -63,3 +63,22 @@ def test_task_writers_map_hadoop_uris():
     assert fs.type_name == "local" and path == "/tmp/x/y"
     fs, path = arrow_filesystem("file:///tmp/z")
     assert path == "/tmp/z"
+
+
+def test_group_files_round_trip_awkward_keys(spark, tmp_path):
+    from telemflow.sinks.files import run_for_effect, write_group_files
+
+    # made-up keys for the test: a slash, an equals sign, a space and a null
+    df = spark.createDataFrame(
+        [("edge/drive-cycle", 1, 10), ("a=b c", 2, 20), (None, 3, 30), ("edge/drive-cycle", 4, 10)],
+        "topic string, x int, batch bigint",
+    )
+    run_for_effect(write_group_files(df, str(tmp_path / "g"), ["topic", "batch"]))
+    back = spark.read.parquet(str(tmp_path / "g"))
+
+    def order(t):
+        return (t[0] is None, t[0] or "", t[1])  # nulls sort last
+
+    got = sorted(((r.topic, r.x, r.batch) for r in back.collect()), key=order)
+    want = [("edge/drive-cycle", 1, 10), ("a=b c", 2, 20), (None, 3, 30), ("edge/drive-cycle", 4, 10)]
+    assert got == sorted(want, key=order)
