@@ -251,14 +251,15 @@ def json_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     from telemflow.sources.files import read_json_arrays
 
     back = read_json_arrays(spark, root)
-    parts = F.regexp_extract("path", r"/([^/]+)/(\d+)/result-(\d+)\.json$", 0)
-    return back.select(
-        F.regexp_extract("path", r"/([^/]+)/(\d+)/result-(\d+)\.json$", 1).alias("topic"),
-        F.regexp_extract("path", r"/([^/]+)/(\d+)/result-(\d+)\.json$", 2).cast("int").alias("partition"),
-        F.regexp_extract("path", r"/([^/]+)/(\d+)/result-(\d+)\.json$", 3).cast("bigint").alias("file_no"),
+    # <topic>/<partition>/result-<file_no>.json at the end of each file's path
+    layout = r"/([^/]+)/(\d+)/result-(\d+)\.json$"
+    return back.where(F.col("path").rlike(layout)).select(
+        F.regexp_extract("path", layout, 1).alias("topic"),
+        F.regexp_extract("path", layout, 2).cast("int").alias("partition"),
+        F.regexp_extract("path", layout, 3).cast("bigint").alias("file_no"),
         F.col("pos").cast("int").alias("pos"),
         F.col("item").alias("value_hex"),
-    ).where(parts != "")
+    )
 
 
 def _complete_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
