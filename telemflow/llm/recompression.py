@@ -25,6 +25,7 @@ from telemflow.llm.repeats import Runs, merged, repeated_spans, runs_of, with_ro
 
 ROUNDS = 3
 FAR = np.int64(1) << 40
+PLACE = np.uint64((1 << 28) - 1)
 
 
 class Symbols:
@@ -88,17 +89,20 @@ class WordWindows:
         windows = window_names(words.names, self.width)
         at = np.arange(len(windows))
         valid = words.rows[: len(windows)] == words.rows[self.width - 1 :]
-        names = windows.copy()  # a window that determines no symbol is named by itself
+        names, chosen = windows.copy(), at - len(at)  # a window that determines no symbol is named by itself
         level = Symbols(words.names, at_all := np.arange(len(words)), at_all + 1, words.rows)
         if len(windows):
-            for salt in range(ROUNDS):
-                level = level.without_runs().paired(salt)
+            for number in range(ROUNDS):
+                level = level.without_runs().paired(number)
                 ranked = mix(level.names)
+                placed = (ranked & ~PLACE) | np.arange(len(ranked), dtype=np.uint64)  # of equal ones, the first
                 low, high = np.maximum.accumulate(level.low), np.minimum.accumulate(level.high[::-1])[::-1]
                 first, end = np.searchsorted(low, at, "left"), np.searchsorted(high, at + self.width, "right")
                 some = first < end
-                names[some] = _least_between(ranked, first[some], end[some])
-        starts, counts = runs_of(names, valid, words.first[:-1])
+                place = (_least_between(placed, first[some], end[some]) & PLACE).astype(np.int64)
+                names[some], chosen[some] = ranked[place], place + number * int(FAR)
+        # A run ends where another symbol is chosen, so no window occurs twice in it.
+        starts, counts = runs_of(chosen, valid, words.first[:-1])
         rows = words.rows[starts]
         return Runs(names[starts], rows, starts - words.first[rows], counts), (windows, starts)
 

@@ -10,6 +10,7 @@ def made_up_texts(seed: int, rows: int = 120) -> list[tuple]:
     words = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
     passages = [words(n) for n in (12, 40, 60, 90)]
     texts: list[str | None] = [None, "", " ", "\n\t", "a", "na " * 200, "na " * 90 + words(5), "x" * 400, "x" * 170, "日本語のテキスト" * 30]
+    texts += [(words(n) + " ") * times for n, times in ((7, 9), (20, 3), (30, 2), (11, 5), (3, 20))]
     while len(texts) < rows:
         kind = rng.random()
         if kind < 0.2 and len(texts) > 20:
