@@ -24,14 +24,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from telemflow.llm.blocks import Block, signed, text_blocks
 from telemflow.llm.tables import written
 
 ROWS_AT_ONCE = 30_000
-SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
+LOW_BITS = (1 << 31) - 1  # enough of a name to find it among those of one document
 
 
 class Runs:
@@ -83,16 +82,16 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text"), F.xxhash64("doc_id", "text").alias("row_key"))
 
 
-def _occurrence(names: np.ndarray) -> np.ndarray:
-    """0 for the first time a name occurs, 1 for the second, and so on."""
-    order = np.argsort(names, kind="stable")
-    ranked = names[order]
-    new = np.ones(len(names), dtype=bool)
-    new[1:] = ranked[1:] != ranked[:-1]
-    at = np.arange(len(names))
-    out = np.empty(len(names), dtype=np.int64)
-    out[order] = at - np.maximum.accumulate(np.where(new, at, 0))
-    return out
+def _to_count(runs: Runs, once_a_row: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Which runs' names to count, and whether the name is known to be shared already (from
+    its third time in the block on). ``once_a_row`` leaves out repeats within a text."""
+    order = np.argsort(runs.names, kind="stable")
+    if once_a_row and len(order):
+        names, rows = runs.names[order], runs.rows[order]
+        order = order[np.append(True, (names[1:] != names[:-1]) | (rows[1:] != rows[:-1]))]
+    names, at = runs.names[order], np.arange(len(order))
+    new = np.append(True, names[1:] != names[:-1])[: len(names)]
+    return order, at - np.maximum.accumulate(np.where(new, at, 0)) > 1
 
 
 def repeated_spans(docs: DataFrame, scheme: Scheme, job: str) -> DataFrame:
@@ -104,8 +103,9 @@ def repeated_spans(docs: DataFrame, scheme: Scheme, job: str) -> DataFrame:
             keys = batch.column("row_key").to_numpy()
             for block in text_blocks(batch.column("text")):
                 runs, _ = scheme.runs(block)
+                at, known = _to_count(runs, scheme.earlier_only)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(runs.names)), pa.array(keys[block.first + runs.rows]), pa.array(_occurrence(runs.names) > 1)],
+                    [pa.array(signed(runs.names[at])), pa.array(keys[block.first + runs.rows[at]]), pa.array(known)],
                     names=["name", "row_key", "known"],
                 )
 
@@ -116,7 +116,7 @@ def repeated_spans(docs: DataFrame, scheme: Scheme, job: str) -> DataFrame:
         .withColumn("times", F.count(F.lit(1)).over(of_name))
         .filter(F.col("known") | (F.col("times") > 1))
         .groupBy("row_key")
-        .agg(F.collect_set("name").alias("names"))
+        .agg(F.collect_set(F.col("name").bitwiseAND(LOW_BITS).cast("int")).alias("names"))
     )
     shared = written(shared, f"{job}-names")
 
@@ -151,8 +151,8 @@ def _sent(scheme: Scheme, runs: Runs, state: object, block: Block, keys: np.ndar
     """The runs under shared names. A run without a name is known to repeat as a whole."""
     part = lists.slice(block.first, len(block))
     row = np.repeat(np.arange(len(block)), np.diff(part.offsets.to_numpy()))
-    wanted = part.flatten().to_numpy().view(np.uint64) ^ (row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    at = np.flatnonzero(np.isin(runs.names ^ (runs.rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), wanted))
+    wanted = part.flatten().to_numpy() | row << 32
+    at = np.flatnonzero(np.isin(signed(runs.names) & LOW_BITS | runs.rows << 32, wanted))
     seen: dict[bytes, list] = {}
     names, contents = [], []
     for i, row, name in zip(at.tolist(), runs.rows[at].tolist(), signed(runs.names)[at].tolist(), strict=True):
