@@ -49,18 +49,18 @@ def json_scalar_text(col: str | Column = "value") -> Column:
 
 
 def is_json_integer(col: str | Column = "value") -> Column:
-    return F.trim(value_text(col)).rlike(JSON_INTEGER)
+    return F.trim(value_text(col), F.lit(" \t\r\n")).rlike(JSON_INTEGER)
 
 
 def multiple_of(n: int, col: str | Column = "value") -> Column:
     """Predicate: the JSON value is an integer divisible by ``n`` (0 included)."""
-    as_int = F.trim(value_text(col)).try_cast("decimal(38,0)")
+    as_int = F.trim(value_text(col), F.lit(" \t\r\n")).try_cast("decimal(38,0)")
     return is_json_integer(col) & (F.pmod(as_int, F.lit(n)) == 0)
 
 
 def is_json_string_equal(text: str, col: str | Column = "value") -> Column:
     """Predicate: the value is the JSON string ``text``."""
-    return F.trim(value_text(col)).startswith('"') & (json_scalar_text(col) == F.lit(text))
+    return F.trim(value_text(col), F.lit(" \t\r\n")).startswith('"') & (json_scalar_text(col) == F.lit(text))
 
 
 def match_messages(msgs: DataFrame, predicate: Column, prefix: str = " Got the following message: ") -> DataFrame:

@@ -8,13 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telemflow.functions.avro import from_avro, to_avro
 from telemflow.schemas import ORDER_DDL, ORDER_NAMES, ORDER_TEXT_DDL
+from telemflow.operators.validation import is_quoted
 from telemflow.sources.topics import value_text
 
 ORDER_KEYS = ["order_country_name", "order_city_name"]
 
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 # CSV lines carry no quoting: a quote character never opens a quoted field.
 CSV_LINE_OPTIONS = {"sep": ",", "quote": "\u0000", "escape": "\u0000", "mode": "PERMISSIVE"}
 
@@ -48,9 +52,13 @@ def decode_csv_orders(msgs: DataFrame) -> DataFrame:
     """Unquoted CSV order lines to typed columns beside the broker timestamp.
 
     Empty or ill-typed fields are null, missing trailing fields are null and fields past
-    the eighth are dropped.
+    the eighth are dropped. An amount is a decimal number; forms that only programming
+    languages know, such as ``2.5d``, don't fit.
     """
-    parsed = F.from_csv(value_text(), ORDER_DDL, CSV_LINE_OPTIONS)
+    parsed = F.from_csv(value_text(), ORDER_TEXT_DDL, CSV_LINE_OPTIONS)
+    typed = F.from_csv(value_text(), ORDER_DDL, CSV_LINE_OPTIONS)
+    is_number = F.coalesce(F.trim(parsed["order_amount"]).rlike(DECIMAL_NUMBER), F.lit(False))
+    parsed = typed.withField("order_amount", F.when(is_number, typed["order_amount"]))
     return msgs.select(*_envelope_cols(), parsed.alias("o"), "timestamp").select(
         "topic", "partition", "offset", *[F.col(f"o.{n}").alias(n) for n in ORDER_NAMES], "timestamp"
     )
@@ -69,7 +77,7 @@ def decode_avro_orders(msgs: DataFrame, order_schema: str, mode: str = "FAILFAST
 
 def usable_amount(col: str = "order_amount", scale: int = 2) -> Column:
     """The amount as an exact decimal; text that is not a number gives null."""
-    return F.col(col).try_cast(f"decimal(18,{scale})")
+    return F.col(col).try_cast(f"decimal(38,{scale})")
 
 
 def order_totals(orders: DataFrame, amount_scale: int = 2) -> DataFrame:
@@ -102,10 +110,13 @@ def encode_orders_csv(orders: DataFrame) -> DataFrame:
 
 
 def typed_json_orders(msgs: DataFrame) -> DataFrame:
-    """JSON order values read with their schema types; a field of another type is null."""
+    """JSON order values read with their schema types; a field of another type is null: a
+    number is no text, and text such as "NaN" is no number."""
+    types = {f.name: f.dataType.typeName() for f in T.StructType.fromDDL(ORDER_DDL)}
+    fields = [F.when(is_quoted(F.col("text"), n) == F.lit(types[n] == "string"), F.col(f"o.{n}")).alias(n) for n in ORDER_NAMES]
     parsed = F.from_json(value_text(), ORDER_DDL)
-    return msgs.select(*_envelope_cols(), parsed.alias("o"), "timestamp").select(
-        "topic", "partition", "offset", *[F.col(f"o.{n}").alias(n) for n in ORDER_NAMES], "timestamp"
+    return msgs.select(*_envelope_cols(), value_text().alias("text"), parsed.alias("o"), "timestamp").select(
+        "topic", "partition", "offset", *fields, "timestamp"
     )
 
 

@@ -14,7 +14,7 @@ def text_lines(docs: DataFrame, text_col: str = "text", keep: list[str] | None =
     keep = keep or []
     parts = F.posexplode(F.split(F.col(text_col), "\n", -1)).alias("line_no", "raw")
     return docs.select(*keep, parts).select(
-        *keep, F.col("line_no").cast("int").alias("line_no"), F.regexp_replace("raw", "\r$", "").alias("line")
+        *keep, F.col("line_no").cast("int").alias("line_no"), F.regexp_replace("raw", r"\r\z", "").alias("line")
     )
 
 

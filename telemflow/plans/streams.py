@@ -19,7 +19,7 @@ from telemflow.schemas import AMBIENT_NAMES, DRIVE_CYCLE_NAMES, ORDER_VALUE_ID
 from telemflow.sinks import files as file_sinks
 from telemflow.sinks.topics import TopicSink
 from telemflow.sources.registry import load_registry
-from telemflow.sources.topics import MessageLog, table_log
+from telemflow.sources.topics import MessageLog, either_path, table_log
 from telemflow.streaming import ingest, jobs
 from telemflow.streaming.runner import DRAIN, finish, last_complete_table, latest_per_key
 
@@ -101,7 +101,7 @@ def ambient_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _word_counts(spark: SparkSession, data_dir: str, mode: str, trigger: dict) -> DataFrame:
     root = run_folder(spark, f"word_count_{mode}")
-    lines = jobs.document_lines_stream(spark, data_dir, "documents.parquet")
+    lines = jobs.document_lines_stream(spark, either_path(data_dir, "documents"))
     q = jobs.word_count_stream(lines, f"{root}/emitted", f"{root}/checkpoint", mode=mode, trigger=trigger)
     finish(q)
     if mode == "complete":
@@ -226,12 +226,13 @@ def telemetry_count_batches(spark: SparkSession, data_dir: str, n: int = 10, m:
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
-    from telemflow.sources.topics import read_log, stream_log
+    from telemflow.sources.topics import read_log
+    from telemflow.streaming.stateful import stream_messages
 
     root = run_folder(spark, "telemetry_count_batches")
     cfg = ingest.Rollover(staging=f"{root}/cache", lake=f"{root}/lake", published_log=f"{root}/published", n=n, m=m)
     log = table_log(data_dir, TELEMETRY)
-    msgs = stream_log(spark, log, ["drive-cycle"]).select("topic", "partition", "offset", "key", "value", "timestamp")
+    msgs = stream_messages(spark, log, ["drive-cycle"], ["key", "value", "timestamp"])
     finish(ingest.stage_batches_stream(msgs, cfg, f"{root}/checkpoint", trigger=DRAIN))
     ids = ["topic", "partition", "offset"]
     staged = (

@@ -6,7 +6,6 @@ import uuid
 from typing import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -213,24 +212,24 @@ def publish_groups(rows: DataFrame, root: str, branch: str, name_col: str, prefi
     data_schema = rows.drop(name_col).schema
     out_schema = T.StructType([T.StructField(name_col, T.StringType()), T.StructField("row_count", T.LongType())])
 
-    def _publish(pdf: pd.DataFrame) -> pd.DataFrame:
+    def _publish(whole: pa.Table) -> pa.Table:
         import pyarrow.parquet as pq
         from pyarrow import fs as pafs
 
-        name = str(pdf[name_col].iloc[0])
+        name = str(whole.column(name_col)[0].as_py())
         filesystem, base_path = arrow_filesystem(base)
         target = f"{base_path}/{name}"
         if filesystem.get_file_info(target).type == pafs.FileType.NotFound:
-            table = pa.Table.from_pandas(pdf.drop(columns=[name_col]), schema=data_schema_arrow, preserve_index=False)
+            table = whole.drop_columns([name_col]).cast(data_schema_arrow)
             tmp = f"{base_path}/_staging/{name}-{uuid.uuid4().hex}"
             filesystem.create_dir(tmp, recursive=True)
             pq.write_table(table, f"{tmp}/part-00000.parquet", filesystem=filesystem)
             filesystem.create_dir(base_path, recursive=True)
             if filesystem.get_file_info(target).type == pafs.FileType.NotFound:
                 filesystem.move(tmp, target)
-        return pd.DataFrame({name_col: [name], "row_count": [len(pdf)]})
+        return pa.table({name_col: [name], "row_count": [len(whole)]})
 
     from pyspark.sql.pandas.types import to_arrow_schema
 
     data_schema_arrow = to_arrow_schema(data_schema)
-    return rows.groupBy(name_col).applyInPandas(_publish, out_schema)
+    return rows.groupBy(name_col).applyInArrow(_publish, out_schema)

@@ -5,8 +5,8 @@ A log lives either on a Kafka cluster or as landed envelope Parquet files in a f
 columns, so every operator works on either.
 
 Landed logs can hold re-landed copies of a message (equal in every column). Batch reads
-drop them with one shuffle on the message id; stream reads drop them with a per-partition
-offset high-water mark (see ``telemflow.streaming.stateful.distinct_stream_messages``).
+drop them with one shuffle on the message id; stream reads remember the ids that they
+have seen (see ``telemflow.streaming.stateful.distinct_stream_messages``).
 """
 
 from __future__ import annotations
@@ -49,14 +49,21 @@ class MessageLog:
         return replace(self, **changes)
 
 
+def either_path(data_dir: str, table: str) -> str:
+    """A path to a table that streams accept whether it is a file or a folder of files.
+
+    File streams take single files by pattern only; this one matches just the table."""
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"
+
+
 def landed_log(folder: str, file_glob: str | None = None, **kw) -> MessageLog:
     """A log landed as envelope Parquet files under ``folder``."""
     return MessageLog(path=folder, file_glob=file_glob, **kw)
 
 
 def table_log(data_dir: str, table: str, **kw) -> MessageLog:
-    """A log stored as the single Parquet table ``<data_dir>/<table>.parquet``."""
-    return MessageLog(path=data_dir, file_glob=f"{table}.parquet", **kw)
+    """A log stored as the Parquet table ``<data_dir>/<table>.parquet``, a file or a folder."""
+    return MessageLog(path=either_path(data_dir, table), **kw)
 
 
 def _kafka_reader(reader, log: MessageLog, topics: Iterable[str] | None, pattern: str | None, streaming: bool = False):

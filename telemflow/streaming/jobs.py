@@ -80,7 +80,7 @@ def word_count_stream(
     return start(writer, trigger).start()
 
 
-def document_lines_stream(spark: SparkSession, folder: str, file_glob: str, max_files: int | None = None) -> DataFrame:
+def document_lines_stream(spark: SparkSession, folder: str, file_glob: str = "*", max_files: int | None = None) -> DataFrame:
     """Lines of the ``text`` column of Parquet document files arriving in ``folder``."""
     reader = spark.readStream.schema("doc_id bigint, text string").option("pathGlobFilter", file_glob)
     if max_files:
@@ -102,7 +102,7 @@ def landing_folder_lines(spark: SparkSession, folder: str, max_files: int = 100)
         .text(folder)
     )
     lines = F.explode(F.split(F.col("value"), "\n", -1)).alias("raw")
-    return files.select(lines).select(F.regexp_replace("raw", "\r$", "").alias("value"))
+    return files.select(lines).select(F.regexp_replace("raw", r"\r\z", "").alias("value"))
 
 
 def archive_stream(

@@ -2,12 +2,12 @@
 
 Spark rejects ``row_number`` on streams, so the counters live in the state store of
 ``applyInPandasWithState``, keyed by log partition. Each micro-batch of a partition is
-sorted by offset; offsets at or below the last one seen (re-landed copies, replays) are
-dropped, so every message is numbered once. The work of one call is bounded by the
-micro-batch size (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``), not by the log.
+sorted by offset. The work of one call is bounded by the micro-batch size
+(``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``), not by the log.
 
-Messages of a partition must arrive in offset order across micro-batches, as a broker
-delivers them.
+Numbers follow the offsets, so messages of a partition must arrive in offset order across
+micro-batches, as a broker delivers them. A message that comes after a later one was
+numbered fails the query; it is never dropped. Copies must be removed before.
 """
 
 from __future__ import annotations
@@ -22,44 +22,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from telemflow.schemas import MESSAGE_ID
+
 
 def _concat(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     parts = [p for p in pdfs if len(p)]
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 
 
-def distinct_stream_messages(stream: DataFrame, group: list[str] | None = None, order: str = "offset") -> DataFrame:
+def distinct_stream_messages(stream: DataFrame) -> DataFrame:
     """Each message of a stream once: re-landed copies and replays are dropped.
 
-    Offsets rise within a log partition, so the state is one high-water mark per
-    (topic, partition): rows at or below it were seen before. Nothing is dropped for
-    arriving late in time, and the state does not grow with the log.
+    The state holds the id of every message seen, spread over all tasks by offset, so a
+    message is told from a copy however late it arrives and a busy partition has no task of
+    its own. It grows with the log; keep it on disk (RocksDB, as ``build_session`` does).
     """
-    group = group or ["topic", "partition"]
-    state_schema = "last_order long"
-    cols = stream.columns
-    # The rows leave through a projection (dropping a marker column): operators after a
-    # grouped-state operator expect rows in Spark's compact row format.
-    out_schema = T.StructType(stream.schema.fields + [T.StructField("_fresh", T.BooleanType())])
+    return stream.dropDuplicates(MESSAGE_ID)
 
-    def _fresh(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _concat(pdfs)
-        if not len(pdf):
-            return
-        last = state.get[0] if state.exists else None
-        pdf = pdf.drop_duplicates(subset=[order])
-        if last is not None:
-            pdf = pdf[pdf[order] > last]
-        if len(pdf):
-            state.update((int(pdf[order].max()),))
-            out = pdf[cols].copy()
-            out["_fresh"] = True
-            yield out
 
-    fresh = stream.groupBy(*group).applyInPandasWithState(
-        _fresh, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-    return fresh.drop("_fresh")
+def _in_order(pdf: pd.DataFrame, order: str, last: int | None) -> pd.DataFrame:
+    pdf = pdf.sort_values(order, kind="stable")
+    if last is not None and len(pdf) and pdf[order].iloc[0] <= last:
+        raise ValueError(f"{order} {pdf[order].iloc[0]} arrived after {last} had been numbered")
+    return pdf
 
 
 def stream_messages(spark, log, topics: list[str], columns: list[str] | None = None) -> DataFrame:
@@ -90,9 +75,7 @@ def number_arrivals(stream: DataFrame, group: list[str], order: str = "offset",
         pdf = _concat(pdfs)
         nxt, last = state.get if state.exists else (0, None)
         if len(pdf):
-            pdf = pdf.sort_values(order, kind="stable").drop_duplicates(subset=[order])
-            if last is not None:
-                pdf = pdf[pdf[order] > last]
+            pdf = _in_order(pdf, order, last)
         if len(pdf):
             pdf = pdf[cols].copy()
             pdf[seq_col] = np.arange(nxt, nxt + len(pdf), dtype=np.int64)
@@ -139,9 +122,7 @@ def complete_batches(stream: DataFrame, group: list[str], n: int, order: str = "
         else:
             nxt, last, held = 0, None, None
         if len(pdf):
-            pdf = pdf.sort_values(order, kind="stable").drop_duplicates(subset=[order])
-            if last is not None:
-                pdf = pdf[pdf[order] > last]
+            pdf = _in_order(pdf, order, last)
         if not len(pdf):
             return
         pdf = pdf[cols].copy()

@@ -3,8 +3,10 @@
 import datetime as dt
 import os
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from telemflow.plans import queries as Q
@@ -14,7 +16,7 @@ from telemflow.sources.tables import read_table
 from telemflow.sources.topics import landed_log, messages
 from telemflow.streaming import ingest, jobs
 from telemflow.streaming.runner import DRAIN, finish, latest_per_key
-from telemflow.streaming.stateful import complete_batches
+from telemflow.streaming.stateful import _in_order, complete_batches, distinct_stream_messages
 
 ARROW_ENVELOPE = pa.schema(
     [("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
@@ -79,7 +81,7 @@ def test_count_batches_hold_the_tail_across_restarts(spark, tmp_path):
 
     def run():
         stream = spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(landing)
-        batches = complete_batches(stream.select("topic", "partition", "offset", "value"), ["topic", "partition"], 10)
+        batches = complete_batches(distinct_stream_messages(stream.select("topic", "partition", "offset", "value")), ["topic", "partition"], 10)
         q = batches.writeStream.format("parquet").option("checkpointLocation", ck).trigger(availableNow=True).start(out)
         q.awaitTermination()
 
@@ -260,3 +262,33 @@ def test_complete_mode_emits_the_whole_table(spark, tmp_path):
     final = {(r.word, r["count"]) for r in last_complete_table(spark, out, ["word", "count"]).collect()}
     assert final == {("a", 2), ("b", 2), ("c", 1)}
     assert spark.read.parquet(out).select("batch_id").distinct().count() == 2
+
+
+def shop_messages(spark, amounts: dict[int, float]):
+    """Made-up JSON orders of one city, by offset."""
+    rows = [(None, f'{{"order_amount": {amount}, "order_country_name": "X", "order_city_name": "Y"}}'.encode(), "orders-json", 0, offset) for offset, amount in amounts.items()]
+    named = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint")
+    return named.selectExpr("*", "timestamp'2026-03-02 00:00:00' timestamp", "0 timestampType")
+
+
+def test_late_messages_count(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    for offsets in (range(10, 20), range(10), range(5, 15)):  # the last file holds copies only
+        shop_messages(spark, dict.fromkeys(offsets, 1.0)).coalesce(1).write.mode("append").parquet(landing)
+        totals = S.order_totals_from_log(spark, landed_log(landing), str(tmp_path / "run"))
+    assert [x.total_order_amount for x in totals.collect()] == [20.0]
+
+
+def test_tables_stored_as_folders(spark, odd, tmp_path):
+    folder = str(tmp_path / "data")
+    for name in ("shop_feed", "documents"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (S.order_totals_json_stream, S.stream_word_count_update, Q.decode_json_orders):
+        rows = [sorted(map(str, job(spark, place).collect())) for place in (odd, folder)]
+        assert rows[0] and rows[0] == rows[1]
+
+
+def test_numbering_fails_on_a_late_message():
+    frame = pd.DataFrame({"offset": [3, 5]})
+    with pytest.raises(ValueError, match="arrived after"):
+        _in_order(frame, "offset", 3)
