@@ -189,12 +189,12 @@ def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = 1
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keep = np.ones(len(batch), dtype=bool)
-                for block in text_blocks(batch.column("text")):
+                for block in text_blocks(batch.column("document").field("text")):
                     words = Words(block, SEPARATORS, lower=True)
                     keep[block.first + words.rows[shared.value.occurrences(words)[0]]] = False
                 yield batch.select(["document"]).filter(pa.array(keep))
 
         rest = rest if number == 0 else written(rest, "decontaminated")
-        rows = rest.select(F.col("text"), packed(rest).alias("document"))
+        rows = rest.select(packed(rest).alias("document"))
         rest = rows.mapInArrow(clean, f"document {schema.simpleString()}").select("document.*")
     return rest

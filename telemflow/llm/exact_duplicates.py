@@ -22,7 +22,9 @@ from telemflow.llm.tables import landed, packed, written
 from telemflow.streaming.runner import DRAIN, finish, latest_per_key, save_each_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE = "spark.sql.streaming.stateStore"
+#: State on disk, with small write buffers: each of an executor's many stores has its own.
+SETTINGS = {f"{STATE}.providerClass": ROCKSDB, f"{STATE}.rocksdb.writeBufferSizeMB": "4", f"{STATE}.rocksdb.blockCacheSizeMB": "4"}
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -51,13 +53,15 @@ def keepers(spark: SparkSession, folder: str, schema: T.StructType, state: str,
         .groupBy("digest")
         .agg(F.count(F.lit(1)).alias("group_size"), F.min(order).alias("keeper"))
     )
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in SETTINGS}
+    for name, value in SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         writer = totals.writeStream.outputMode("update").option("checkpointLocation", f"{state}/checkpoint")
         finish(writer.foreachBatch(save_each_batch(f"{state}/found")).trigger(**DRAIN).start())
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     return latest_per_key(spark, f"{state}/found", ["digest"], ["group_size", "keeper"])
 
 

@@ -141,7 +141,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            texts = batch.column("text")
+            texts = batch.column("document").field("text")
             letters = [x is not None and bool(own.languages) and LETTER.search(x) is not None for x in texts.to_pylist()]
             names, scores = [], []
             for block in text_blocks(texts, 1 << 17):
@@ -157,5 +157,5 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["document", "lang_pred", "score"])
 
     rest = docs.drop("lang_pred", "score")
-    rows = docs.select(F.col("text"), packed(rest).alias("document"))
+    rows = docs.select(packed(rest).alias("document"))
     return rows.mapInArrow(predict, f"document {rest.schema.simpleString()}, lang_pred string, score double").select("document.*", "lang_pred", "score")

@@ -17,7 +17,6 @@ from collections.abc import Iterator
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from telemflow.llm.blocks import texts_of
 from telemflow.llm.tables import packed
@@ -113,9 +112,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
-            spans = [[dict(zip(("kind", "start", "end"), x, strict=True)) for x in find_spans(text)] for text in texts_of(batch.column("text"))]
+            spans = [[dict(zip(("kind", "start", "end"), x, strict=True)) for x in find_spans(text)] for text in texts_of(batch.column("document").field("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(spans, kind)], names=["document", "personal_data"])
 
     rest = docs.drop("personal_data")
-    rows = docs.select(F.col("text"), packed(rest).alias("document"))
+    rows = docs.select(packed(rest).alias("document"))
     return rows.mapInArrow(search, f"document {rest.schema.simpleString()}, personal_data {SPANS}").select("document.*", "personal_data")

@@ -14,19 +14,20 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from telemflow.llm.blocks import mix, texts_of
 from telemflow.llm.tables import packed
 
 CHUNK_CHARS = 512
-HELD_CHARS = 16_000_000
+#: How much one Python worker may hold, with about 150 bytes of Python objects for each entry.
+HELD_BYTES = 40 << 20
 #: Unicode's white space.
 SPACE = "".join(map(chr, (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -60,13 +61,14 @@ class Codec:
         for token, number in self.tokenizer.get_vocab().items():
             self.bytes[number] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # what was held before; pieces still in use move on
         self.chunks: dict[str, tuple[str, bytes, str]] = {}
         self.held = 0
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
-        if self.held > HELD_CHARS:
-            self.pieces, self.chunks, self.held = {}, {}, 0
+        if self.held > HELD_BYTES:
+            self.older, self.pieces, self.chunks, self.held = self.pieces, {}, {}, 0
         plans, repairs = [], []
         new: dict[str, list[str]] = {}
         for text in texts:
@@ -81,7 +83,7 @@ class Codec:
         for chunk, pieces in new.items():
             inner = b"".join(map(self.pieces.__getitem__, pieces[1:-1]))
             self.chunks[chunk] = (pieces[0], inner, pieces[-1]) if len(pieces) > 1 else (chunk, b"", None)
-            self.held += len(chunk)
+            self.held += 3 * len(chunk) + 300
         for cuts in plans:
             out, edge = [], ""
             for chunk in cuts:
@@ -100,10 +102,13 @@ class Codec:
         return encoded
 
     def _learn(self, pieces: set[str]) -> None:
-        new = [x for x in pieces if x not in self.pieces]
+        wanted = [x for x in pieces if x not in self.pieces]
+        new = [x for x in wanted if x not in self.older]
+        known = {x: self.older[x] for x in wanted if x in self.older}
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.pieces[piece] = np.array(found.ids, "<u4").tobytes()
-            self.held += len(piece)
+            known[piece] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        self.pieces |= known
+        self.held += sum(2 * len(x) + 150 for x in known)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that are no UTF-8 become U+FFFD."""
@@ -142,11 +147,11 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                ids = codec.encode(texts_of(part.column("text")))
+                ids = codec.encode(texts_of(part.column("document").field("text")))
                 ends = np.cumsum([0, *map(len, ids)])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column("document"), lists, pa.array(map(codec.decode, ids), pa.string())], names=["document", "token_ids", "decoded"])
 
     rest = docs.drop("token_ids", "decoded")
-    rows = docs.select(F.col("text"), packed(rest).alias("document"))
+    rows = docs.select(packed(rest).alias("document"))
     return rows.mapInArrow(encode, f"document {rest.schema.simpleString()}, token_ids array<int>, decoded string").select("document.*", "token_ids", "decoded")
