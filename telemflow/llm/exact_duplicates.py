@@ -23,8 +23,14 @@ from telemflow.streaming.runner import DRAIN, finish, latest_per_key, save_each_
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE = "spark.sql.streaming.stateStore"
-#: State on disk, with small write buffers: each of an executor's many stores has its own.
-SETTINGS = {f"{STATE}.providerClass": ROCKSDB, f"{STATE}.rocksdb.writeBufferSizeMB": "4", f"{STATE}.rocksdb.blockCacheSizeMB": "4"}
+#: State on disk. An executor has many small stores, so each one gets small buffers and
+#: reserves no disk space ahead.
+SETTINGS = {
+    f"{STATE}.providerClass": ROCKSDB,
+    f"{STATE}.rocksdb.writeBufferSizeMB": "4",
+    f"{STATE}.rocksdb.blockCacheSizeMB": "4",
+    f"{STATE}.rocksdb.allowFAllocate": "false",
+}
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
