@@ -47,9 +47,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of each document, with digests of the token ids and of the text they give back."""
-    found = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_path())
-    little_endian = F.array_join(F.transform("token_ids", lambda x: F.concat(*(F.lpad(F.hex(F.shiftright(x, s).bitwiseAND(255)), 2, "0") for s in (0, 8, 16, 24)))), "")
-    return found.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), F.sha2(F.unhex(little_endian), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    found = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_path(), packed_ids=True)
+    n_tokens = (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens")
+    return found.select("doc_id", n_tokens, F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,11 +133,12 @@ def _codec(path: str) -> Codec:
     return _codecs[path]
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_path: str, packed_ids: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``decoded`` (the text that the ids give back) to documents.
 
     The ids equal those of the tokenizers library without special tokens added; a special
-    token's own string in a text is that token. A null text counts as empty. All columns
+    token's own string in a text is that token. They are an array, or with ``packed_ids`` a
+    binary of little-endian unsigned 32-bit integers. A null text counts as empty. All columns
     stay, but for ones with these two names, which are replaced. ``tokenizer_path`` must be
     readable on every executor.
     """
@@ -148,10 +149,14 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
                 ids = codec.encode(texts_of(part.column("document").field("text")))
-                ends = np.cumsum([0, *map(len, ids)])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([part.column("document"), lists, pa.array(map(codec.decode, ids), pa.string())], names=["document", "token_ids", "decoded"])
-
+                if packed_ids:
+                    column = pa.array([x.tobytes() for x in ids], pa.binary())
+                else:
+                    ends = np.cumsum([0, *map(len, ids)])
+                    column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([part.column("document"), column, pa.array(map(codec.decode, ids), pa.string())], names=["document", "token_ids", "decoded"])
+
+    kind = "binary" if packed_ids else "array<int>"
     rest = docs.drop("token_ids", "decoded")
     rows = docs.select(packed(rest).alias("document"))
-    return rows.mapInArrow(encode, f"document {rest.schema.simpleString()}, token_ids array<int>, decoded string").select("document.*", "token_ids", "decoded")
+    return rows.mapInArrow(encode, f"document {rest.schema.simpleString()}, token_ids {kind}, decoded string").select("document.*", "token_ids", "decoded")
