@@ -167,9 +167,11 @@ def message_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataF
     return describe_messages(spark, data_dir).orderBy("topic", "partition", "offset").limit(rows)
 
 
-def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two vehicle topics from earliest to latest, each message once, in the envelope."""
-    log = _log(data_dir, TELEMETRY).with_(starting_offsets="earliest", ending_offsets="latest")
+def topic_replay(
+    spark: SparkSession, data_dir: str, starting_offsets: str = "earliest", ending_offsets: str = "latest"
+) -> DataFrame:
+    """The two vehicle topics between two positions, each message once, in the envelope."""
+    log = _log(data_dir, TELEMETRY).with_(starting_offsets=starting_offsets, ending_offsets=ending_offsets)
     return messages(spark, log, ["drive-cycle", "vehicle-trace"])
 
 
@@ -219,13 +221,14 @@ def cache_generations(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("topic", "partition", "offset", "batch_id", "generation", "path")
 
 
-def bounded_consume(spark: SparkSession, data_dir: str, max_messages: int | None = 1000) -> DataFrame:
-    """Up to ``max_messages`` telemetry messages from each partition's start (here its
-    smallest offset), in (offset, topic, partition) order, each once."""
-    raw = read_log(spark, _log(data_dir, TELEMETRY)).select("topic", "partition", "offset", "key", "value", "timestamp")
-    starts = raw.groupBy("topic", "partition").agg(F.min("offset").alias("_start"))
-    after = raw.join(F.broadcast(starts), ["topic", "partition"]).where(F.col("offset") >= F.col("_start")).drop("_start")
-    return seq_ops.take_in_order(after, ["offset", "topic", "partition"], max_messages, ["topic", "partition", "offset"])
+def bounded_consume(
+    spark: SparkSession, data_dir: str, max_messages: int | None = 1000, starting_offsets: str = "earliest"
+) -> DataFrame:
+    """Up to ``max_messages`` telemetry messages from each partition's start position, in
+    (offset, topic, partition) order, each once."""
+    log = _log(data_dir, TELEMETRY).with_(starting_offsets=starting_offsets)
+    msgs = read_log(spark, log).select("topic", "partition", "offset", "key", "value", "timestamp")
+    return seq_ops.take_in_order(msgs, ["offset", "topic", "partition"], max_messages, ["topic", "partition", "offset"])
 
 
 def json_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,23 +266,20 @@ def json_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _complete_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded drive-cycle messages of complete batches of ten, with their batch ids.
+    """Decoded drive-cycle messages of complete batches of ten, with their batch ids and
+    ``group_size``, the number of messages in their log partition.
 
     Batch ids count every message; undecodable ones keep their place but give no row.
     """
-    schemas = load_registry(spark, data_dir)
-    b = _drive_cycle_batches(spark, data_dir, ["topic", "partition", "offset", "key", "value", "timestamp"]).where(
-        "is_complete"
-    )
-    decoded = tel_ops.decode_drive_cycles(b.select("topic", "partition", "offset", "key", "value", "timestamp"), schemas)
-    with_batch = decoded.join(b.select("topic", "partition", "offset", "batch_id"), ["topic", "partition", "offset"])
-    return with_batch.select(*STAGED_SCHEMA.fieldNames())
+    b = _drive_cycle_batches(spark, data_dir, ["topic", "partition", "offset", "value", "timestamp"]).where("is_complete")
+    rows = tel_ops.decode_drive_cycles(b, load_registry(spark, data_dir), keep=("batch_id", "group_size"))
+    return rows.select(*STAGED_SCHEMA.fieldNames(), "group_size")
 
 
 def _stage_batches(spark: SparkSession, data_dir: str, root: str) -> str:
     """Stage decoded drive-cycle messages of complete batches, one file per batch."""
     path = f"{root}/staged"
-    staged = _complete_batch_rows(spark, data_dir)
+    staged = _complete_batch_rows(spark, data_dir).drop("group_size")
     file_sinks.run_for_effect(file_sinks.write_group_files(staged, path, ["topic", "partition", "batch_id"]))
     return path
 
@@ -296,7 +296,7 @@ def scan_parquet_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = run_folder(spark, "scan_parquet_dataset")
     path = _stage_batches(spark, data_dir, root)
-    df = scan(spark, path)
+    df = scan(spark, path, T.StructType(STAGED_SCHEMA.fields[3:]))
     # Folder names carry the batch keys; the files carry the rest.
     keys = F.regexp_extract(F.input_file_name(), r"topic=([^/]+)/partition=(\d+)/batch_id=(\d+)/", 0)
     return df.select(
@@ -320,14 +320,17 @@ def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the first complete generation of drive-cycle partition 0 as
     ``main/data_ingestion/generation-<topic>-<partition>-<generation>``, then publish it
-    again as a retry would; the dataset read back holds the generation's rows once."""
+    again as a retry would; the dataset read back holds the generation's rows once. It is
+    empty while the partition holds less than a whole generation."""
     root = run_folder(spark, "publish_dataset")
     rows = _complete_batch_rows(spark, data_dir)
-    gen = rows.where((F.col("topic") == "drive-cycle") & (F.col("partition") == 0) & (F.col("batch_id") < M_GENERATION))
+    first = (F.col("topic") == "drive-cycle") & (F.col("partition") == 0) & (F.col("batch_id") < M_GENERATION)
+    complete = F.col("group_size") >= N_BATCH * M_GENERATION
+    gen = rows.where(first & complete).drop("group_size")
     name = "generation-drive-cycle-0-1"
     file_sinks.publish_dataset(gen, f"{root}/lake", "main", name)
-    target = file_sinks.publish_dataset(gen, f"{root}/lake", "main", name)
-    return spark.read.parquet(target).select(*STAGED_SCHEMA.fieldNames())
+    file_sinks.publish_dataset(gen, f"{root}/lake", "main", name)
+    return spark.read.parquet(file_sinks.published_path(spark, f"{root}/lake", "main", name)).select(*STAGED_SCHEMA.fieldNames())
 
 
 # ---------------------------------------------------------------------------

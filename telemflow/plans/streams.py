@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from telemflow.config import run_folder
 from telemflow.operators import messages as msg_ops
 from telemflow.operators.orders import ORDER_KEYS
-from telemflow.schemas import AMBIENT_NAMES, DRIVE_CYCLE_NAMES, ORDER_VALUE_ID
+from telemflow.schemas import AMBIENT_NAMES, DRIVE_CYCLE_FIELDS, DRIVE_CYCLE_NAMES, ORDER_VALUE_ID
 from telemflow.sinks import files as file_sinks
 from telemflow.sinks.topics import TopicSink
 from telemflow.sources.registry import load_registry
@@ -188,8 +188,10 @@ def telemetry_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, f"{root}/topics", schemas, cfg, f"{root}/checkpoints/ingest", trigger=DRAIN
     ):
         finish(q)
-    published = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/lake/main/data_ingestion")
-    return published.select("generation", "batch_id", "Time", *DRIVE_CYCLE_NAMES)
+    columns = ", ".join(f"{name} {kind}" for name, kind in [("Time", "float"), *DRIVE_CYCLE_FIELDS])
+    lake = file_sinks.made_folder(spark, f"{root}/lake/main/data_ingestion")
+    published = spark.read.schema(f"generation bigint, batch_id bigint, {columns}").option("recursiveFileLookup", "true")
+    return published.parquet(lake)
 
 
 def scheduled_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +223,7 @@ def telemetry_count_batches(spark: SparkSession, data_dir: str, n: int = 10, m:
     Complete batches are staged by the checkpointed stream (one file each, the short tail
     held in state); the result is the staged batches read back plus the tail, flagged
     incomplete. The tail is what lies after a partition's last staged offset: fewer than
-    ``n`` messages per partition, found with a broadcast of one row per partition.
+    ``n`` messages per partition, found by a join with one row per partition.
     """
     from pyspark.sql import Window
     from pyspark.sql import functions as F
@@ -236,8 +238,8 @@ def telemetry_count_batches(spark: SparkSession, data_dir: str, n: int = 10, m:
     finish(ingest.stage_batches_stream(msgs, cfg, f"{root}/checkpoint", trigger=DRAIN))
     ids = ["topic", "partition", "offset"]
     staged = (
-        spark.read.schema("offset bigint, seq bigint")
-        .parquet(cfg.staging)
+        spark.read.schema("topic string, partition int, batch_id bigint, offset bigint, seq bigint")
+        .parquet(file_sinks.made_folder(spark, cfg.staging))
         .select(
             "topic",
             F.col("partition").cast("int").alias("partition"),
@@ -248,7 +250,7 @@ def telemetry_count_batches(spark: SparkSession, data_dir: str, n: int = 10, m:
     )
     marks = staged.groupBy("topic", "partition").agg(F.max("offset").alias("_last"), F.count(F.lit(1)).alias("_done"))
     log_ids = read_log(spark, log, ["drive-cycle"]).select(*ids)
-    after = log_ids.join(F.broadcast(marks), ["topic", "partition"], "left").where(
+    after = log_ids.join(marks, ["topic", "partition"], "left").where(
         F.col("_last").isNull() | (F.col("offset") > F.col("_last"))
     )
     tail = after.distinct()

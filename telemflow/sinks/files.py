@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from typing import Iterator
 
@@ -18,6 +19,17 @@ def _jvm_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def made_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder ``path`` if it is missing and return its full URI.
+
+    Hadoop resolves the path once, so tasks write to the store that Spark reads, and a job
+    that has nothing to write still leaves an empty folder to read.
+    """
+    fs, p = _jvm_fs(spark, path)
+    fs.mkdirs(p)
+    return re.sub("^file:/(?!/)", "file:///", fs.makeQualified(p).toString())
+
+
 def arrow_filesystem(uri: str):
     """A pyarrow filesystem and path for a Hadoop-style URI, for writes made by tasks.
 
@@ -28,8 +40,6 @@ def arrow_filesystem(uri: str):
     for scheme in ("s3a://", "s3n://"):
         if uri.startswith(scheme):
             uri = "s3://" + uri[len(scheme):]
-    if "://" not in uri:
-        uri = "file://" + uri
     return pafs.FileSystem.from_uri(uri)
 
 
@@ -65,7 +75,7 @@ def write_group_files(df: DataFrame, root: str, keys: list[str]) -> DataFrame:
     so task retries and replays are harmless. The folder layout is the one Spark's
     partition discovery reads back. Returns one row per file: the keys and its row count.
     """
-    base = root.rstrip("/")
+    base = made_folder(df.sparkSession, root)
     key_fields = [f for f in df.schema.fields if f.name in keys]
     out_schema = T.StructType(key_fields + [T.StructField("rows", T.LongType())])
     data_cols = [c for c in df.columns if c not in keys]
@@ -137,7 +147,7 @@ def write_named_files(named: DataFrame, root: str) -> DataFrame:
     write nothing. Returns ``relpath, bytes``.
     """
     schema = T.StructType([T.StructField("relpath", T.StringType()), T.StructField("bytes", T.LongType())])
-    base = root.rstrip("/")
+    base = made_folder(named.sparkSession, root)
 
     def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base_path = arrow_filesystem(base)
@@ -159,45 +169,46 @@ def write_named_files(named: DataFrame, root: str) -> DataFrame:
     return named.select("relpath", "content").mapInArrow(_write, schema)
 
 
-def estimated_files(df: DataFrame, target_bytes: int = 512 << 20) -> int:
-    """How many files of about ``target_bytes`` the DataFrame fills, from plan statistics."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return max(1, int((int(str(size)) + target_bytes - 1) // target_bytes))
+def compact(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` as few files; fails when ``path`` exists.
 
+    Spark cuts the files by the bytes it has shuffled, about
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each.
+    """
+    df.hint("rebalance").write.mode("errorifexists").parquet(path)
 
-def compact(df: DataFrame, path: str, target_bytes: int = 512 << 20) -> int:
-    """Write ``df`` to ``path`` as few files of about ``target_bytes`` each.
 
-    Partitions are merged without a shuffle. Returns the file count aimed at.
-    """
-    n = estimated_files(df, target_bytes)
-    df.coalesce(n).write.mode("errorifexists").parquet(path)
-    return n
+def _published_versions(spark: SparkSession, dataset: str) -> list[str]:
+    fs, marks = _jvm_fs(spark, f"{dataset}/_published")
+    return sorted(m.getPath().getName() for m in fs.listStatus(marks)) if fs.exists(marks) else []
+
+
+def published_path(spark: SparkSession, root: str, branch: str, name: str, prefix: str = "data_ingestion") -> str:
+    """The folder of the version of a dataset that :func:`publish_dataset` published last."""
+    dataset = f"{root.rstrip('/')}/{branch}/{prefix}/{name}"
+    versions = _published_versions(spark, dataset)
+    if not versions:
+        raise FileNotFoundError(f"nothing is published at {dataset}")
+    return f"{dataset}/{versions[-1]}"
 
 
 def publish_dataset(df: DataFrame, root: str, branch: str, name: str, prefix: str = "data_ingestion") -> str:
-    """Publish ``df`` as ``<root>/<branch>/<prefix>/<name>``, replacing any earlier version.
+    """Publish ``df`` as the new version of ``<root>/<branch>/<prefix>/<name>``.
 
-    The rows are written to a fresh staging folder first; only then is the dataset folder
-    swapped in by renames, so readers never see a half-written dataset. An earlier version
-    is moved aside to ``<name>.replaced-<id>``, never deleted. Returns the dataset path.
+    The rows are written to a folder of their own. One empty file in ``_published`` then
+    names that folder; creating it is atomic on every store, so :func:`published_path`
+    always leads to a whole version. Earlier versions stay, so running readers finish; the
+    store's own expiry rules can remove them. Returns the new version's folder.
     """
     spark = df.sparkSession
-    target = f"{root.rstrip('/')}/{branch}/{prefix}/{name}"
-    tag = uuid.uuid4().hex
-    staging = f"{root.rstrip('/')}/{branch}/{prefix}/_staging/{name}-{tag}"
-    n = estimated_files(df)
-    df.coalesce(n).write.mode("errorifexists").parquet(staging)
-    fs, tpath = _jvm_fs(spark, target)
-    _, spath = _jvm_fs(spark, staging)
-    fs.mkdirs(tpath.getParent())
-    if fs.exists(tpath):
-        _, aside = _jvm_fs(spark, f"{target}.replaced-{tag}")
-        if not fs.rename(tpath, aside):
-            raise IOError(f"could not move {target} aside")
-    if not fs.rename(spath, tpath):
-        raise IOError(f"could not publish {target}")
-    return target
+    dataset = f"{root.rstrip('/')}/{branch}/{prefix}/{name}"
+    versions = _published_versions(spark, dataset)
+    number = int(versions[-1].split("-")[0]) + 1 if versions else 1
+    version = f"{number:012d}-{uuid.uuid4().hex}"
+    compact(df, f"{dataset}/{version}")
+    fs, mark = _jvm_fs(spark, f"{dataset}/_published/{version}")
+    fs.create(mark, False).close()
+    return f"{dataset}/{version}"
 
 
 def publish_groups(rows: DataFrame, root: str, branch: str, name_col: str, prefix: str = "data_ingestion") -> DataFrame:
@@ -208,7 +219,7 @@ def publish_groups(rows: DataFrame, root: str, branch: str, name_col: str, prefi
     A dataset already published is left untouched, so replays publish nothing twice.
     Returns one row per group: the name and its row count.
     """
-    base = f"{root.rstrip('/')}/{branch}/{prefix}"
+    base = made_folder(rows.sparkSession, f"{root.rstrip('/')}/{branch}/{prefix}")
     data_schema = rows.drop(name_col).schema
     out_schema = T.StructType([T.StructField(name_col, T.StringType()), T.StructField("row_count", T.LongType())])
 

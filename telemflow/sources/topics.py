@@ -11,6 +11,7 @@ have seen (see ``telemflow.streaming.stateful.distinct_stream_messages``).
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
 from typing import Iterable
 
@@ -31,6 +32,9 @@ class MessageLog:
     """Where a message log is read from.
 
     Either ``bootstrap_servers`` (Kafka) or ``path`` (a folder of envelope Parquet) is set.
+    ``starting_offsets`` and ``ending_offsets`` are written as for Kafka: ``earliest``,
+    ``latest``, or JSON such as ``{"orders": {"0": 23, "1": -2}}`` (-2 earliest, -1 latest; the
+    end is exclusive). In a landed log, partitions that the JSON leaves out are read whole.
     ``file_glob`` narrows the files of a folder; ``max_files_per_trigger`` and
     ``max_offsets_per_trigger`` bound a micro-batch (by default
     ``DEFAULT_MAX_FILES_PER_TRIGGER`` files or ``DEFAULT_MAX_OFFSETS_PER_TRIGGER`` offsets).
@@ -90,6 +94,32 @@ def _select_topics(df: DataFrame, topics: Iterable[str] | None, pattern: str | N
     return df
 
 
+def _positions(offsets: str) -> list[tuple[str, int, int]]:
+    return [(t, int(p), int(o)) for t, ps in json.loads(offsets).items() for p, o in ps.items()]
+
+
+def _in_partition(topic: str, partition: int) -> Column:
+    return F.col("topic").eqNullSafe(topic) & F.col("partition").eqNullSafe(partition)
+
+
+def _between_positions(df: DataFrame, log: MessageLog, batch: bool) -> DataFrame:
+    """The rows of a landed log from its start positions and, in a batch, before its end ones."""
+    if log.starting_offsets == "latest" or batch and log.ending_offsets == "earliest":
+        raise ValueError("a landed log starts at 'earliest' or given offsets and ends at 'latest' or given offsets")
+    if log.starting_offsets != "earliest":
+        for topic, partition, offset in _positions(log.starting_offsets):
+            if offset == -1:
+                raise ValueError("a landed log can't start at its latest offset")
+            df = df.where(~_in_partition(topic, partition) | (F.col("offset") >= offset))
+    if batch and log.ending_offsets != "latest":
+        for topic, partition, offset in _positions(log.ending_offsets):
+            if offset == -2:
+                raise ValueError("a landed log can't end at its earliest offset")
+            if offset != -1:
+                df = df.where(~_in_partition(topic, partition) | (F.col("offset") < offset))
+    return df
+
+
 def read_log(
     spark: SparkSession,
     log: MessageLog,
@@ -104,7 +134,7 @@ def read_log(
     if log.file_glob:
         reader = reader.option("pathGlobFilter", log.file_glob)
     df = reader.parquet(log.path)
-    return _select_topics(df, topics, pattern)
+    return _between_positions(_select_topics(df, topics, pattern), log, batch=True)
 
 
 def stream_log(
@@ -121,7 +151,7 @@ def stream_log(
         reader = reader.option("pathGlobFilter", log.file_glob)
     reader = reader.option("maxFilesPerTrigger", str(log.max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER))
     df = reader.parquet(log.path)
-    return _select_topics(df, topics, pattern)
+    return _between_positions(_select_topics(df, topics, pattern), log, batch=False)
 
 
 def distinct_messages(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

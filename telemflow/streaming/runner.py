@@ -54,4 +54,4 @@ def last_complete_table(spark: SparkSession, out: str, cols: list[str]) -> DataF
     """The table emitted by the last micro-batch of a complete-mode query."""
     changes = spark.read.parquet(out)
     last = changes.agg(F.max("batch_id").alias("_last"))
-    return changes.join(F.broadcast(last), F.col("batch_id") == F.col("_last")).select(*cols)
+    return changes.join(last, F.col("batch_id") == F.col("_last")).select(*cols)
