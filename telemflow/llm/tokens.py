@@ -13,6 +13,7 @@ a chunk has no such point, the repair goes on through the next one.
 from __future__ import annotations
 
 import json
+import os
 import re
 import struct
 from collections.abc import Iterator
@@ -28,6 +29,8 @@ from telemflow.llm.tables import packed
 CHUNK_CHARS = 512
 #: How much one Python worker may hold, with about 150 bytes of Python objects for each entry.
 HELD_BYTES = 40 << 20
+#: The tokenizers library returns about a kilobyte for each piece.
+PIECES_AT_ONCE = 10_000
 #: Unicode's white space.
 SPACE = "".join(map(chr, (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -105,8 +108,11 @@ class Codec:
         wanted = [x for x in pieces if x not in self.pieces]
         new = [x for x in wanted if x not in self.older]
         known = {x: self.older[x] for x in wanted if x in self.older}
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[piece] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        for start in range(0, len(new), PIECES_AT_ONCE):
+            part = new[start : start + PIECES_AT_ONCE]
+            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                ids = found.ids
+                known[piece] = struct.pack(f"<{len(ids)}I", *ids)
         self.pieces |= known
         self.held += sum(2 * len(x) + 150 for x in known)
 
@@ -127,7 +133,12 @@ _codecs: dict[str, Codec] = {}
 
 
 def _codec(path: str) -> Codec:
-    """One codec for each Python worker, so that tasks share what it holds."""
+    """One codec for each Python worker, so that tasks share what it holds.
+
+    A task has one core, so the tokenizers library gets one thread. Each further thread would
+    also hold memory of its own.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if path not in _codecs:
         _codecs[path] = Codec(path)
     return _codecs[path]
