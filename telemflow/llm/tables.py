@@ -7,23 +7,26 @@ from pyspark.sql import functions as F
 
 from telemflow.config import run_folder
 
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: While a step is written, the shuffle files of the steps before it are freed at once instead
+#: of lasting until the session ends, and texts go to Python in batches of a few megabytes.
+SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def landed(frame: DataFrame, job: str) -> str:
-    """Write a frame to a fresh folder that all executors share; the folder's path.
-
-    The shuffle files of the steps before are freed at once instead of lasting until the
-    session ends.
-    """
+    """Write a frame to a fresh folder that all executors share; the folder's path."""
     spark = frame.sparkSession
     folder = run_folder(spark, job)
-    before = spark.conf.get(CLEANUP, "false")
-    spark.conf.set(CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in SETTINGS}
+    for name, value in SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         frame.write.parquet(folder)
     finally:
-        spark.conf.set(CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return folder
 
 
