@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -139,19 +139,20 @@ def split_regions(rows: DataFrame, percent: int, size: int, limit: int) -> tuple
     """Cut regions of more than ``limit`` rows (``region``, ``node``, ``text``) into cells that
     fit; whether any was cut. Rows near a border are in several cells."""
     reach = 2 * (100 - percent) / 100 + 1e-9
-    cut, before = False, None
+    done, before = [], None
     while True:
         large = rows.groupBy("region").count().filter(F.col("count") > limit)
         most = large.agg(F.max("count")).first()[0]
         if most is None:
-            return rows, cut
-        cut = True
+            return reduce(DataFrame.unionByName, [*done, rows]), bool(done)
+        done.append(rows.join(large, "region", "left_anti"))
+        rows = rows.join(large.select("region"), "region", "left_semi")
         if before is not None and most > 0.7 * before:
             break
         before = most
         nth = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("node", F.lit(most)), "node"))
-        chosen = rows.join(large, "region").withColumn("nth", nth).filter(F.col("nth") <= PIVOTS)
-        chosen = chosen.groupBy("region").agg(F.collect_list("text").alias("pivots"))
+        chosen = rows.select("region", "node").distinct().withColumn("nth", nth).filter(F.col("nth") <= PIVOTS)
+        chosen = rows.join(chosen, ["region", "node"]).groupBy("region").agg(F.collect_set("text").alias("pivots"))
 
         def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -159,24 +160,20 @@ def split_regions(rows: DataFrame, percent: int, size: int, limit: int) -> tuple
                 at, regions = [], []
                 for i, (region, shingles) in enumerate(zip(batch.column("region").to_pylist(), sets_of(batch.column("text"), size), strict=True)):
                     if region not in known:
-                        pivots = batch.column("pivots")[i].values
-                        known[region] = None if pivots is None else sets_of(pivots, size)
-                    if known[region] is None:
-                        cell = [region]
-                    else:
-                        far = np.array([near(shingles, p) for p in known[region]])
-                        cell = signed(mix(np.flatnonzero(far <= far.min() + reach).astype(np.uint64) + np.int64(region).view(np.uint64))).tolist()
+                        known[region] = sets_of(batch.column("pivots")[i].values, size)
+                    far = np.array([near(shingles, p) for p in known[region]])
+                    cell = signed(mix(np.flatnonzero(far <= far.min() + reach).astype(np.uint64) + np.int64(region).view(np.uint64))).tolist()
                     at += [i] * len(cell)
                     regions += cell
                 kept = batch.select(["node", "text"]).take(pa.array(at, pa.int64()))
                 yield pa.RecordBatch.from_arrays([pa.array(regions, pa.int64()), *kept.columns], names=["region", "node", "text"])
 
-        rows = written(rows.join(chosen, "region", "left").mapInArrow(cells, "region bigint, node bigint, text string"), "region-cells")
+        rows = written(rows.join(chosen, "region").mapInArrow(cells, "region bigint, node bigint, text string"), "region-cells")
     blocks = large.select("region", F.ceil(F.col("count") * 2 / limit).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.xxhash64("region", F.least(b, own), F.greatest(b, own)))
-    alone = F.array("region")
-    return rows.join(blocks, "region", "left").select(F.explode(F.when(F.col("blocks").isNull(), alone).otherwise(others)).alias("region"), "node", "text"), cut
+    cut = rows.join(blocks, "region").select(F.explode(others).alias("region"), "node", "text")
+    return reduce(DataFrame.unionByName, [*done, cut]), True
 
 
 def link_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, region_rows: int = REGION_ROWS) -> DataFrame:
