@@ -3,15 +3,17 @@
 Three forms are taken as they are: ``assign`` (a value given to a name such as "password"),
 ``access`` (an access key id) and ``hex`` (a long hexadecimal string). Further long strings
 (``random``) go through a battery of tests in the alphabet that their characters suggest.
-Each test asks how likely a string made of words would look as random as this one:
+Each test measures how far a string is from what paths, file names and identifiers look like:
 
 * chi-squared: are the alphabet's characters used evenly?
 * runs: do small letters, capitals and digits alternate often?
 * serial correlation: is a character independent of the one before?
+* letter pairs: do letters follow each other that rarely do so in words?
 
-The largest of the three probabilities counts, since a secret must pass all tests. Over the
-strings of a document the rate of false discoveries is controlled (Benjamini-Hochberg);
-longer strings, where the tests can tell more, get more of the allowance.
+Their weighted sum gives one probability, so that a test that can't tell much about a short
+string doesn't hide what the others find. Over the strings of a document the rate of false
+discoveries is controlled (Benjamini-Hochberg); longer strings, where the tests can tell more,
+get more of the allowance.
 """
 
 from __future__ import annotations
@@ -34,10 +36,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
 ALPHABETS = {"hex": "0123456789abcdef", "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"}
-#: What strings made of words look like: the chance that two of their characters are equal,
-#: that neighbours are of different classes, and the correlation from which characters depend
-#: on each other.
-EQUAL, CHANGES, CORRELATION = 0.06, 0.2, 0.6
+#: Letters that often follow each other in words: each first letter with those after it.
+FOLLOWERS = "abcdgilmnprstuv baceilou cacehiklmorst dadeiosu eacdeglmnprstvxy fefilo geilnor haeost iabcdefglmnopstvz kace lacdeilostuv mabdeilmop nacdefgilnostuv ocdglmnoprstuvw paeikloprstuy qu raceiklmnorstuy sacehiklmnoprstuy tacehiloprstuy udeilmnprstx vaeim wai xt ycpst"
+PAIRS = {group[0] + after for group in FOLLOWERS.split() for after in group[1:]}
+#: How ordinary strings do in each test: the mean, the standard deviation times the root of the
+#: length, and the weight, negative where random strings have less. Measured on 46,000 paths,
+#: file names and identifiers of installed software.
+ORDINARY = {"equal": (0.052, 0.15, -0.25), "changes": (0.35, 0.52, 0.5), "serial": (0.165, 0.75, -0.05), "rare": (0.07, 0.38, 1.0)}
+#: How much wider than a normal distribution the upper end of their weighted sums is.
+WIDER = 1.4
 
 
 def below(z: float) -> float:
@@ -51,21 +58,22 @@ def alphabet_of(value: str) -> str:
 
 
 def looks_random(value: str) -> float:
-    """How likely a string made of words would pass all tests as well as this one."""
+    """How likely an ordinary string would look as random as this one in all tests together."""
     value = value.rstrip("=").replace("-", "+").replace("_", "/")
     alphabet, n = alphabet_of(value), len(value)
-    size = len(alphabet)
-    chi2 = sum(c * c for c in Counter(value).values()) * size / n - n
-    beyond = n * max(0.5, size * EQUAL - 1)
-    even = below((chi2 - (size - 1 + beyond)) / math.sqrt(2 * (size - 1 + 2 * beyond)))
+    # Chi-squared grows with the share of equal characters among all pairs, whatever the alphabet.
+    equal = sum(c * (c - 1) for c in Counter(value).values()) / (n * (n - 1))
     kinds = [(c.isdigit(), c.isupper(), c.islower()) for c in value]
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
-    runs = below(((n - 1) * CHANGES - changes) / math.sqrt((n - 1) * CHANGES * (1 - CHANGES)))
+    changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / (n - 1)
     places = [alphabet.index(c) for c in value]
     mean = sum(places) / n
     spread = sum((x - mean) ** 2 for x in places)
     serial = abs(sum((a - mean) * (b - mean) for a, b in zip(places, places[1:], strict=False)) / spread) if spread else 1.0
-    return max(even, runs, below((serial - CORRELATION) * math.sqrt(n)))
+    lower = value.lower()
+    rare = sum(a.isalpha() and b.isalpha() and a + b not in PAIRS for a, b in zip(lower, lower[1:], strict=False)) / (n - 1)
+    measured = {"equal": equal, "changes": changes, "serial": serial, "rare": rare}
+    total = sum(weight * (measured[test] - usual) / deviation for test, (usual, deviation, weight) in ORDINARY.items())
+    return below(-total * math.sqrt(n) / (WIDER * math.hypot(*(weight for _, _, weight in ORDINARY.values()))))
 
 
 def discoveries(chances: list[float], lengths: list[int], rate: float) -> list[bool]:

@@ -75,6 +75,21 @@ def test_random_strings_are_told_from_words():
     assert caught(names) < 0.02
 
 
+def test_keys_are_found_among_many_ordinary_strings():
+    rng = random.Random(4)
+    words = ["user", "account", "page", "index", "handler", "version", "request", "table", "daily", "report"]
+    paths = ["/".join(rng.choice(words) for _ in range(6)) + f"/{rng.randint(1, 99)}" for _ in range(400)]
+    for length, least in ((40, 0.85), (32, 0.7)):
+        caught = 0
+        for _ in range(60):
+            key = "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(length))
+            text = " ".join([*paths[:200], key, *paths[200:]])
+            found = [text[a:b] for _, a, b in secrets.find_spans(text)]
+            assert set(found) <= {key}
+            caught += found == [key]
+        assert caught / 60 >= least
+
+
 def test_documents(documents, texts, no_documents):
     for find, name, module in ((personal_data.find_personal_data, "personal_data", personal_data), (secrets.find_secrets, "secrets", secrets)):
         found = find(documents)
