@@ -34,7 +34,7 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+LONG = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
 ALPHABETS = {"hex": "0123456789abcdef", "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"}
 #: Letters that often follow each other in words: each first letter with those after it.
 FOLLOWERS = "abcdgilmnprstuv baceilou cacehiklmorst dadeiosu eacdeglmnprstvxy fefilo geilnor haeost iabcdefglmnopstvz kace lacdeilostuv mabdeilmop nacdefgilnostuv ocdglmnoprstuvw paeikloprstuy qu raceiklmnorstuy sacehiklmnoprstuy tacehiloprstuy udeilmnprstx vaeim wai xt ycpst"

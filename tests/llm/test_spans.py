@@ -90,6 +90,13 @@ def test_keys_are_found_among_many_ordinary_strings():
         assert caught / 60 >= least
 
 
+def test_random_values_of_settings_and_parameters():
+    key = "q7RzT0bXw2LkV9sJdY4mGh1NcPf8UeA3oKi5ZxBv"
+    for before, value, after in (("AWS_SECRET_ACCESS_KEY=", key, "\n"), ("client_key=", key, ""), ("see https://files.example/a?sig=", key, "&page=2"), ("KEY=", key + "==", "")):
+        text = before + value + after
+        assert [text[a:b] for kind, a, b in secrets.find_spans(text) if kind == "random"] == [value]
+
+
 def test_documents(documents, texts, no_documents):
     for find, name, module in ((personal_data.find_personal_data, "personal_data", personal_data), (secrets.find_secrets, "secrets", secrets)):
         found = find(documents)
