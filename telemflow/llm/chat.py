@@ -33,20 +33,30 @@ def rotate_perspectives(turns: DataFrame, turns_per_row: int = 256) -> DataFrame
     by number, null first; turns with one number go by role, then text, and repeated rows
     stay. Rows without ``conv_id`` are dialogues of one turn each, as nothing connects them.
 
-    A dialogue with more than ``turns_per_row`` turns comes in several parts, in order, so
-    that no row or task has to hold all of a huge one; ``part`` holds the block of turn
-    numbers and the place within it. A participant has a row for each part they speak in.
+    A dialogue with more than ``turns_per_row`` turns comes in several parts, so that no row
+    or task has to hold all of a huge one. ``part`` counts them from 0. Every participant has
+    a row for each part, also where they are silent, so their parts together are the dialogue.
     """
     plain = lambda c: F.replace(F.coalesce(F.col(c), F.lit(UNNAMED if c == "role" else "")), F.lit("<|"), F.lit("< |"))
-    block = F.floor(F.coalesce(F.col("turn"), F.lit(0)) / turns_per_row)
-    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
-    rows = turns.select("conv_id", alone.alias("alone"), block.alias("block"), "turn", plain("role").alias("role"), plain("text").alias("text"))
-    order = Window.partitionBy("conv_id", "alone", "block").orderBy("turn", "role", "text")
-    size = F.when(F.col("conv_id").isNull(), 1).otherwise(turns_per_row)
-    rows = rows.withColumn("nth", F.row_number().over(order)).withColumn("place", F.floor((F.col("nth") - 1) / size))
-    dialogues = rows.groupBy("conv_id", "alone", "block", "place").agg(F.sort_array(F.collect_list(F.struct("nth", "role", "text"))).alias("turns"))
-    speakers = F.array_distinct(F.filter("turns.role", lambda role: role != "system"))
-    seen = dialogues.withColumn("speaker", F.explode(speakers)).withColumn("seen", F.transform("turns", lambda x: _turn(x, F.col("speaker"))))
+    alone = F.col("conv_id").isNull()
+    dialogue = F.when(alone, F.concat(F.lit("turn "), F.xxhash64("turn", "role", "text"))).otherwise(F.concat(F.lit("id "), F.col("conv_id").cast("string")))
+    # Turns are numbered within blocks of turn numbers, and the blocks' sizes give where each begins.
+    block = F.coalesce(F.floor(F.col("turn") / turns_per_row), F.lit(-(1 << 63)))
+    rows = turns.select(dialogue.alias("dialogue"), "conv_id", block.alias("block"), "turn", plain("role").alias("role"), plain("text").alias("text"))
+    blocks = rows.groupBy("dialogue", "block").agg(F.count(F.lit(1)).alias("size"), F.collect_set("role").alias("roles"))
+    whole = Window.partitionBy("dialogue")
+    earlier = F.sum("size").over(whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    speakers = F.array_distinct(F.filter(F.flatten(F.collect_set("roles").over(whole)), lambda role: role != "system"))
+    blocks = blocks.select("dialogue", "block", F.coalesce(earlier, F.lit(0)).alias("earlier"), speakers.alias("speakers"))
+    order = Window.partitionBy("dialogue", "block").orderBy("turn", "role", "text")
+    rows = rows.withColumn("nth", F.row_number().over(order)).join(blocks, ["dialogue", "block"]).withColumn("nth", F.col("earlier") + F.col("nth") - 1)
+    size = F.when(alone, 1).otherwise(turns_per_row)
+    first = F.when(F.col("nth") % size == 0, F.col("speakers"))  # one copy for each part is enough
+    rows = rows.select("dialogue", "conv_id", F.floor(F.col("nth") / size).alias("part"), "nth", "role", "text", first.alias("speakers"))
+    dialogues = rows.groupBy("dialogue", "conv_id", "part").agg(
+        F.sort_array(F.collect_list(F.struct("nth", "role", "text"))).alias("turns"), F.first("speakers", ignorenulls=True).alias("speakers")
+    )
+    seen = dialogues.withColumn("speaker", F.explode("speakers")).withColumn("seen", F.transform("turns", lambda x: _turn(x, F.col("speaker"))))
     ends = F.aggregate(
         "seen",
         F.array(F.lit(0)),
@@ -56,7 +66,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_row: int = 256) -> DataFrame
     mask = F.transform(F.filter(stretches, lambda x: x["own"]), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
     return seen.withColumn("ends", ends).select(
         "conv_id",
-        F.struct("block", "place").alias("part"),
+        "part",
         "speaker",
         F.size("turns").alias("n_turns"),
         F.array_join(F.transform("seen", lambda x: F.concat(x["header"], x["content"])), "").alias("text"),

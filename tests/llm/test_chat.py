@@ -31,5 +31,22 @@ def test_odd_rows_and_parts(spark):
     assert {x.speaker for x in rows if x.conv_id == 8} == {"unknown", "a"}
 
 
+def test_silent_participants_see_every_part(spark):
+    turns = [(1, 0, "system", "Be kind.", 0), (1, 1, "ann", "Hi", 0), *((1, i, "bob", f"t{i}", 0) for i in range(2, 11))]
+    rows = rotate_perspectives(spark.createDataFrame(turns, SCHEMA), turns_per_row=4).collect()
+    assert sorted((x.speaker, x.part, x.n_turns) for x in rows) == [(who, part, n) for who in ("ann", "bob") for part, n in enumerate((4, 4, 3))]
+    seen = {who: "".join(x.text for x in sorted(rows, key=lambda x: x.part) if x.speaker == who) for who in ("ann", "bob")}
+    assert seen["ann"] == "<|start|>system\nBe kind.<|end|>\n<|start|>assistant\nHi<|end|>\n" + "".join(f"<|start|>user name=bob\nt{i}<|end|>\n" for i in range(2, 11))
+    assert seen["bob"].count("<|start|>assistant") == 9
+
+
+def test_short_dialogues_stay_whole_whatever_their_turn_numbers(spark):
+    turns = [(1, turn, who, "x", 0) for turn, who in ((None, "ann"), (-5000, "bob"), (255, "ann"), (256, "bob"), (10**12, "eve"))]
+    rows = rotate_perspectives(spark.createDataFrame(turns, SCHEMA)).collect()
+    assert sorted((x.speaker, x.n_turns) for x in rows) == [("ann", 5), ("bob", 5), ("eve", 5)]
+    eve = next(x for x in rows if x.speaker == "eve")
+    assert [part.split("\n")[0] for part in eve.text.split("<|start|>")[1:]] == ["user name=ann", "user name=bob", "user name=ann", "user name=bob", "assistant"]
+
+
 def test_no_turns(spark):
     assert rotate_perspectives(spark.createDataFrame([], SCHEMA)).collect() == []
