@@ -183,7 +183,10 @@ def link_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, regi
     what links connect. Words are what spaces, tabs and line ends separate, with A-Z in lower
     case. A text with fewer words is one shingle, and one without words (or null) links with
     nothing. Reads ``doc_id`` and ``text``. Returns one row for each input row: ``doc_id``,
-    ``row_key``, ``n_shingles`` and ``component_id``, the smallest id of the group.
+    ``row_key``, ``n_shingles``, ``component_id``, the smallest id of the group, and
+    ``component``, a key of the group that doesn't depend on ids. Groups without ids have no
+    ``component_id``, and groups that share an id can have the same one. For a text without
+    words ``component`` is its ``row_key``.
     """
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,19 +238,20 @@ def link_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, regi
     ids = rows.groupBy("node").agg(F.min("doc_id").alias("low")).join(found, "node", "left")
     ids = ids.select("node", "low", F.coalesce("component", "node").alias("component"))
     lowest = ids.groupBy("component").agg(F.min("low").alias("component_id"))
-    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return rows.join(ids.join(lowest, "component").select("node", "component_id"), "node").select("doc_id", "row_key", "n_shingles", component.alias("component_id"))
+    groups_of = rows.join(ids.join(lowest, "component").select("node", "component", "component_id"), "node")
+    own = lambda key, group: F.when(F.col("n_shingles") == 0, F.col(key)).otherwise(F.col(group)).alias(group)
+    return groups_of.select("doc_id", "row_key", "n_shingles", own("doc_id", "component_id"), own("row_key", "component"))
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """One document of each group, with all its columns: the one with the smallest id.
 
-    Documents without words stay. Of rows that share that id, one stays.
+    Documents without words stay. Of rows of a group that share that id, one stays.
     """
     found = link_near_duplicates(docs, percent, size)
-    group = F.when(F.col("n_shingles") == 0, F.col("row_key")).otherwise(F.col("component_id"))
-    first = found.groupBy(F.col("n_shingles") == 0, group).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
-    kept = first.select("first.row_key").distinct()
+    wordless = (F.col("n_shingles") == 0).alias("wordless")
+    first = found.groupBy(wordless, "component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    kept = first.select("first.row_key", "wordless")
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), packed(docs).alias("document"))
     nth = F.row_number().over(Window.partitionBy("row_key").orderBy(F.lit(0)))  # equal rows share a key
-    return rows.join(kept, "row_key").withColumn("nth", nth).filter("nth = 1").select("document.*")
+    return rows.join(kept, "row_key").withColumn("nth", nth).filter("wordless or nth = 1").select("document.*")

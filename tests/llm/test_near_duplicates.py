@@ -39,5 +39,16 @@ def test_one_document_of_each_group_stays(documents, texts):
     assert set(stay) == {group for _, n, group in groups if n}
 
 
+def test_unrelated_texts_stay_without_ids_and_with_equal_ids(spark):
+    text = lambda i: " ".join(f"w{i}x{k}" for k in range(30))
+    rows = [(None, text(i)) for i in range(6)] + [(7, text(i)) for i in range(10, 14)]
+    copies = [(None, text(0)), (None, text(1) + " more"), (7, text(10)), (8, text(11) + " more")]
+    empty = [(None, None), (None, None), (None, ""), (7, " ")]
+    found = without_near_duplicates(spark.createDataFrame([*rows, *copies, *empty], "doc_id bigint, text string")).collect()
+    kept = Counter((x.doc_id, (x.text or "").removesuffix(" more")) for x in found if (x.text or "").strip())
+    assert kept == Counter(rows)
+    assert len(found) == len(rows) + len(empty)
+
+
 def test_no_documents(no_documents):
     assert link_near_duplicates(no_documents).collect() == []
