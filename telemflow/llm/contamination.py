@@ -32,13 +32,13 @@ HITS = "array<struct<start:int,end:int>>"
 
 class Index:
     """Windows by their rarest word: ``words`` (a row for each window, zero beyond its
-    length), ``lengths``, ``items`` (position in ``names``), ``prefix`` (sorted) and ``place``
-    (where the prefix word stands in the window)."""
+    length), ``lengths``, ``items`` (position in ``names``, -1 without an id), ``prefix`` (sorted)
+    and ``place`` (where the prefix word stands in the window)."""
 
     def __init__(self, items: list[tuple], width: int):
         self.names = sorted({str(x[0]) for x in items if x[0] is not None and x[1]})
         number = {name: i for i, name in enumerate(self.names)}
-        items = [(number[str(i)], t) for i, t in items if i is not None and t]
+        items = [(-1 if i is None else number[str(i)], t) for i, t in items if t]
         windows, lengths, owners = [], [], []
         for block in text_blocks(pa.array([t for _, t in items], pa.string())):
             words = Words(block, SEPARATORS, lower=True)
@@ -86,7 +86,7 @@ class Index:
 
 def indexes(docs: DataFrame, benchmark: DataFrame, width: int, most: int) -> Iterator[Index]:
     """The benchmark in indexes of about ``most`` bytes of text each, ordered by rarity."""
-    items = benchmark.select("item_id", "text").filter("item_id is not null and text is not null")
+    items = benchmark.select("item_id", "text").filter("text is not null")
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = -(-total // most) or 1
     for part in range(parts):
@@ -123,9 +123,10 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = 10,
     A window is ``width`` consecutive words of an item; an item with fewer words is one
     window. Words are ASCII letters and digits, with A-Z in lower case, and all characters
     beyond ASCII. Reads ``doc_id`` and ``text`` of documents, ``item_id`` and ``text`` of the
-    benchmark; items without id or words match nothing, and a null text has no words.
+    benchmark; items without words match nothing, and a null text has no words.
     Returns one row for each document: ``doc_id``, ``n_words``, ``hits`` (stretches of word
-    positions, merged), ``n_hit`` and ``item_ids`` (as sorted strings).
+    positions, merged), ``n_hit`` and ``item_ids`` (as sorted strings). Items without an id count
+    in ``hits`` and ``n_hit`` only.
     """
     keyed = with_row_key(docs)
     found = [_found(keyed, index) for index in indexes(docs, benchmark, width, index_bytes)]
@@ -166,7 +167,8 @@ def _found(keyed: DataFrame, index: Index) -> DataFrame:
                 rows = words.rows[starts]
                 for row, start, length, item in zip(rows.tolist(), (starts - words.first[rows]).tolist(), own.lengths[windows].tolist(), own.items[windows].tolist(), strict=True):
                     hits[block.first + row].append({"start": start, "end": start + length})
-                    items[block.first + row].add(own.names[item])
+                    if item >= 0:
+                        items[block.first + row].add(own.names[item])
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch.column(x) for x in ("row_key", "doc_id")),

@@ -27,7 +27,7 @@ def plain_hits(texts, items, width):
     windows = {}
     for item, text in items:
         found = words(text)
-        for i in range(max(1, len(found) - width + 1)) if found and item is not None else ():
+        for i in range(max(1, len(found) - width + 1)) if found else ():
             windows.setdefault(tuple(found[i : i + width]), set()).add(item)
     out = Counter()
     for doc_id, text in texts:
@@ -35,7 +35,7 @@ def plain_hits(texts, items, width):
         for size in {len(w) for w in windows}:
             for i in range(len(own) - size + 1):
                 if found := windows.get(tuple(own[i : i + size])):
-                    ids |= found
+                    ids |= found - {None}
                     hit.update(range(i, i + size))
         out[doc_id, len(own), tuple(sorted(hit)), tuple(sorted(ids))] += 1
     return out
@@ -59,6 +59,14 @@ def test_clean_documents_stay(documents, texts, benchmark, items, index_bytes):
     assert Counter(x.doc_id for x in found.collect()) == +clean
 
 
+def test_items_without_id_count_as_hits(spark):
+    docs = spark.createDataFrame([(1, "x one two three y"), (2, "clean")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(None, "One two three")], "item_id string, text string")
+    rows = {x.doc_id: x for x in find_benchmark_text(docs, items).collect()}
+    assert [(rows[i].n_hit, rows[i].item_ids) for i in (1, 2)] == [(3, []), (0, [])]
+    assert [x.doc_id for x in without_benchmark_text(docs, items).collect()] == [2]
+
+
 def test_empty_tables(documents, no_documents, benchmark):
     assert find_benchmark_text(no_documents, benchmark).collect() == []
     nothing = benchmark.filter("false")
