@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from telemflow.llm import personal_data, secrets
 from telemflow.llm.chat import rotate_perspectives
 from telemflow.llm.contamination import find_benchmark_text
+from telemflow.llm.divergence import compare_sources
 from telemflow.llm.exact_duplicates import mark_copies
 from telemflow.llm.language import held_out, identify_languages, learn_languages
 from telemflow.llm.near_duplicates import link_near_duplicates
+from telemflow.llm.quality import judge_quality
 from telemflow.llm.recompression import remove_repeated_words
 from telemflow.llm.suffix_ranks import remove_repeated_strings
 from telemflow.llm.tokens import encode_texts
+from telemflow.llm.whitening import whiten
 from telemflow.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -100,3 +103,19 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which row of its group of equal texts stays."""
     found = mark_copies(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of each document, and whether the certified rules keep it."""
+    found = judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the 16 leading components, with a variance of 1."""
+    return whiten(read_table(spark, data_dir, "embeddings"), components=16)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and which terms mark them."""
+    return compare_sources(read_table(spark, data_dir, "documents"), min_docs=10, top_terms=10)
