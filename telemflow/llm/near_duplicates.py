@@ -1,28 +1,26 @@
 """Groups of documents that share most of their word shingles, by a metric-space join.
 
-Jaccard distance is a metric, but unrelated documents all lie at a distance of almost 1
-from each other, so whole documents make poor first pivots. The join therefore goes in two
-steps:
-
-1. *First regions.* Sets of similar size are cut by hash into more parts than two linked
-   sets can differ in. Linked sets then agree in at least one part, and each part met is a
-   pivot. Sets that meet at a pivot, directly or through others, form a region; a set near
-   the edge of its size class is replicated into the next one.
-2. *Within regions* sets are close enough for distances to tell them apart. A region that is
-   too large for a task is cut into the Voronoi cells of some of its own documents. By the
-   triangle inequality, a set within twice the link distance of a cell's border is
-   replicated into that cell, so no link is lost. This recurs until the cells fit. Cells
-   that distances can't cut are joined block by block.
-
-Each fitting region is searched from one document to its neighbours and on, and only
-documents that no group has yet are compared again.
+Jaccard distance is a metric, but unrelated documents all lie at a distance of almost 1 from
+each other, so that no pivot tells them apart. The join therefore has two steps:
+
+1. *First regions.* Each document sends the first shingles of its set, in an order that all
+   documents share. Linked sets have many of them in common. A document drops as many of its
+   most common shingles as a link can spare, and documents that still meet at a shingle form a
+   region. A passage that many unrelated documents quote is among what is dropped.
+2. *Voronoi cells.* The sets of a region are dealt out to the nearest of some pivots. By the
+   triangle inequality, the partner of a set near a border can lie at most twice the link
+   distance beyond it; sets within that window are in both cells. Sets linked to a cell's pivot
+   are one group already, and leave the cell unless something outside the pivot's reach may
+   link to them. Each cell is joined in the same way until it is empty.
+
+A region of up to ``region_rows`` documents is joined within a task. Cells of larger ones are
+first dealt out over tasks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +34,13 @@ from telemflow.llm.repeats import whole_groups, with_row_key
 from telemflow.llm.tables import packed, written
 
 REGION_ROWS = 20_000
+ROW_BYTES = 10_000  # texts of this size count as another row
 PIVOTS = 8
+#: How many shingles linked sets must have in common among those they send, as percent of a set.
+SHARED = 20
+#: Shingles in at least one of this many sets are spread over tasks.
+COMMON = 200
+SPREAD = 1024
 
 
 def shingle_sets(block: Block, size: int) -> list[np.ndarray]:
@@ -56,95 +60,93 @@ def sets_of(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [s for block in text_blocks(texts) for s in shingle_sets(block, size)]
 
 
-@lru_cache
-def size_class(n: int, percent: int) -> tuple[int, int, int]:
-    """Number of the class of sets of ``n`` elements, its smallest and its largest size.
-    Linked sets are in one class or in neighbouring ones."""
-    number, low = 0, 1
-    while (high := low * 100 // percent) < n:
-        number, low = number + 1, high + 1
-    return number, low, high
-
-
-@lru_cache
-def parts(low: int, high: int, percent: int) -> tuple[int, int]:
-    """Into how many parts to cut sets of ``low`` to ``high`` elements, and how many of
-    these may be empty: linked sets differ in fewer parts than the rest."""
-    differ = (100 - percent) * 2 * high // (100 + percent)
-    mean = (differ + 1) * math.exp(-low / (differ + 1))
-    spare = math.ceil(mean + 4 * math.sqrt(mean))
-    return differ + 1 + spare, spare
-
-
-def pivots_met(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The pivots of a set, in its own size class and in the next."""
-    out = []
-    number, low, high = size_class(len(shingles), percent)
-    smaller = size_class(low - 1, percent)[1] if low > 1 else low
-    for level, least, most in ((number, smaller, high), (number + 1, low, size_class(high + 1, percent)[2])):
-        count, spare = parts(least, most, percent)
-        part = (mix(shingles) >> np.uint64(11)) % np.uint64(count)
-        order = np.argsort(part, kind="stable")
-        at = np.flatnonzero(np.append(True, part[order][1:] != part[order][:-1]))
-        name = np.add.reduceat(mix(shingles[order] + np.uint64(7)), at)
-        part = part[order][at]
-        if count - len(at) > spare:  # so empty that a linked set may agree in empty parts alone
-            empty = np.setdiff1d(np.arange(count, dtype=np.uint64), part)
-            part, name = np.concatenate([part, empty]), np.concatenate([name, np.zeros(len(empty), np.uint64)])
-        out.append(pair(name, part + np.uint64(level << 32)))
-    return np.concatenate(out)
-
-
-def near(a: np.ndarray, b: np.ndarray) -> float:
-    """Jaccard distance of two sets with elements."""
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return 1 - both / (len(a) + len(b) - both)
+def node_of(shingles: np.ndarray) -> np.uint64:
+    """A name for a set; 0 for the empty one."""
+    return pair(mix(shingles).sum(keepdims=True), np.array([len(shingles)], np.uint64))[0] if len(shingles) else np.uint64(0)
+
+
+def sent_and_spared(n: int, percent: int) -> tuple[int, int]:
+    """How many of its ``n`` shingles a set sends, and how many of these it may drop.
+
+    Linked sets share at least ``least`` shingles. So the first n - least + k of each, for any
+    k, have k in common. Here k is 1 + SHARED percent of the smaller set, and each set drops
+    fewer shingles than that.
+    """
+    least = -(-n * percent // 100)
+    return min(n, n - least + 1 + n * SHARED // 100), least * SHARED // 100
+
+
+def common_in(sets: list[np.ndarray]) -> list[int]:
+    """Shingles in many of the sets of a block."""
+    if len(sets) < 16:
+        return []
+    shingles, times = np.unique(np.concatenate(sets), return_counts=True)
+    return signed(shingles[times >= max(16, len(sets) // COMMON)]).tolist()
+
+
+def distances(sets: list[np.ndarray], pivot: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Jaccard distance of each set to a pivot, and whether the two are linked."""
+    sizes = np.array([len(s) for s in sets])
+    flat = np.concatenate(sets)
+    at = np.minimum(np.searchsorted(pivot, flat), len(pivot) - 1)
+    both = np.add.reduceat((pivot[at] == flat).astype(np.int64), np.cumsum(sizes) - sizes)
+    either = sizes + len(pivot) - both
+    return 1 - both / either, 100 * both >= percent * either
+
+
+def unsettled(far: np.ndarray, linked: np.ndarray, reach: float) -> np.ndarray:
+    """Which members of a cell may have a link that the pivot doesn't explain, given their
+    distance to it: all that aren't linked to it, and those within a link of these."""
+    return ~linked | (far + reach >= far[~linked].min(initial=9))
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first member of its group of sets reachable by links."""
-    sizes = np.array([len(s) for s in sets])
-    starts = np.append(0, np.cumsum(sizes))
-    _, flat, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    # Linked sets share one of their rarest elements, when each leaves out no more than a link allows.
-    prefix = sizes - (sizes * percent + 99) // 100 + 1
-    rare = [ids[np.lexsort((ids, times[ids]))[:k]] for ids, k in zip(np.split(flat, starts[1:-1]), prefix.tolist(), strict=True)]
-    owner, element = np.repeat(np.arange(len(sets)), prefix), np.concatenate(rare)
-    order = np.argsort(element, kind="stable")
-    owner, bounds = owner[order], np.searchsorted(element[order], np.arange(len(times) + 1))
-    group, marked = np.full(len(sets), -1), np.zeros(len(times), dtype=bool)
-    for seed in range(len(sets)):
-        if group[seed] >= 0:
+    reach = (100 - percent) / 100 + 1e-9
+    first, cells = list(range(len(sets))), [np.arange(len(sets))]
+
+    def root(i: int) -> int:
+        while first[i] != i:
+            first[i] = i = first[first[i]]
+        return i
+
+    while cells:
+        cell = cells.pop()
+        if len(cell) < 2:
             continue
-        group[seed], todo = seed, [seed]
-        while todo:
-            at = todo.pop()
-            met = np.concatenate([owner[bounds[e] : bounds[e + 1]] for e in rare[at].tolist()])
-            met = np.unique(met[group[met] < 0])
-            met = met[(sizes[met] * 100 >= sizes[at] * percent) & (sizes[at] * 100 >= sizes[met] * percent)]
-            if not len(met):
-                continue
-            own = flat[starts[at] : starts[at + 1]]
-            marked[own] = True
-            held = np.concatenate([flat[starts[m] : starts[m + 1]] for m in met.tolist()])
-            both = np.add.reduceat(marked[held].astype(np.int64), np.append(0, np.cumsum(sizes[met])[:-1]))
-            marked[own] = False
-            linked = met[100 * both >= percent * (sizes[at] + sizes[met] - both)]
-            group[linked] = seed
-            todo += linked.tolist()
-    return group
-
-
-def split_regions(rows: DataFrame, percent: int, size: int, limit: int) -> tuple[DataFrame, bool]:
+        members = [sets[i] for i in cell.tolist()]
+        pivots = np.unique(np.linspace(0, len(cell) - 1, PIVOTS).astype(int)) if len(cell) > 8 * PIVOTS else [0]
+        found = [distances(members, members[p], percent) for p in pivots]
+        for p, (_, linked) in zip(pivots, found, strict=True):
+            for i in cell[linked].tolist():
+                a, b = sorted((root(i), root(int(cell[p]))))
+                first[b] = a
+        far = np.array([f for f, _ in found])
+        inside = far <= far.min(axis=0) + 2 * reach
+        if inside.sum() > 1.5 * len(cell):  # too close for borders: go on around one pivot
+            best = int(np.argmax([linked.sum() for _, linked in found]))
+            found, inside = [found[best]], np.ones((1, len(cell)), dtype=bool)
+        for (far_off, linked), here in zip(found, inside, strict=True):
+            cells.append(cell[here][unsettled(far_off[here], linked[here], reach)])
+    return np.array([root(i) for i in range(len(sets))])
+
+
+def split_regions(rows: DataFrame, percent: int, size: int, limit: int) -> tuple[DataFrame, list[DataFrame]]:
     """Cut regions of more than ``limit`` rows (``region``, ``node``, ``text``) into cells that
-    fit; whether any was cut. Rows near a border are in several cells."""
-    reach = 2 * (100 - percent) / 100 + 1e-9
-    done, before = [], None
+    fit, by the steps of ``linked_groups``. Also returns the links to pivots found on the way
+    (``a``, ``b``), a table for each round of cuts.
+
+    Sets that are close to each other but not linked can't be cut this way. They are dealt out
+    to blocks, and each two blocks are joined.
+    """
+    reach = (100 - percent) / 100 + 1e-9
+    weight = (F.count(F.lit(1)) + F.sum(F.octet_length("text")) / ROW_BYTES).alias("weight")
+    done, links, before = [], [], None
     while True:
-        large = rows.groupBy("region").count().filter(F.col("count") > limit)
-        most = large.agg(F.max("count")).first()[0]
+        large = rows.groupBy("region").agg(weight).filter(F.col("weight") > limit)
+        most = large.agg(F.max("weight")).first()[0]
         if most is None:
-            return reduce(DataFrame.unionByName, [*done, rows]), bool(done)
+            return reduce(DataFrame.unionByName, [*done, rows]), links
         done.append(rows.join(large, "region", "left_anti"))
         rows = rows.join(large.select("region"), "region", "left_semi")
         if before is not None and most > 0.7 * before:
@@ -152,28 +154,79 @@ def split_regions(rows: DataFrame, percent: int, size: int, limit: int) -> tuple
         before = most
         nth = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("node", F.lit(most)), "node"))
         chosen = rows.select("region", "node").distinct().withColumn("nth", nth).filter(F.col("nth") <= PIVOTS)
-        chosen = rows.join(chosen, ["region", "node"]).groupBy("region").agg(F.collect_set("text").alias("pivots"))
+        chosen = rows.join(chosen, ["region", "node"]).groupBy("region").agg(F.collect_set(F.struct("node", "text")).alias("pivots"))
 
-        def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                known: dict[int, list] = {}
-                at, regions = [], []
-                for i, (region, shingles) in enumerate(zip(batch.column("region").to_pylist(), sets_of(batch.column("text"), size), strict=True)):
-                    if region not in known:
-                        known[region] = sets_of(batch.column("pivots")[i].values, size)
-                    far = np.array([near(shingles, p) for p in known[region]])
-                    cell = signed(mix(np.flatnonzero(far <= far.min() + reach).astype(np.uint64) + np.int64(region).view(np.uint64))).tolist()
-                    at += [i] * len(cell)
-                    regions += cell
-                kept = batch.select(["node", "text"]).take(pa.array(at, pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array(regions, pa.int64()), *kept.columns], names=["region", "node", "text"])
-
-        rows = written(rows.join(chosen, "region").mapInArrow(cells, "region bigint, node bigint, text string"), "region-cells")
-    blocks = large.select("region", F.ceil(F.col("count") * 2 / limit).cast("int").alias("blocks"))
+                regions, pivots = batch.column("region").to_numpy(), batch.column("pivots")
+                sets = sets_of(batch.column("text"), size)
+                far, linked = [None] * len(sets), [None] * len(sets)
+                for region in np.unique(regions):
+                    at = np.flatnonzero(regions == region)
+                    known = pivots[int(at[0])].values
+                    found = [distances([sets[i] for i in at], p, percent) for p in sets_of(known.field("text"), size)]
+                    for i, *values in zip(at.tolist(), *(d for d, _ in found), strict=True):
+                        far[i] = values
+                    for i, *values in zip(at.tolist(), *(near for _, near in found), strict=True):
+                        linked[i] = [node if near else None for node, near in zip(known.field("node").to_pylist(), values, strict=True)]
+                columns = [pa.array(far, pa.list_(pa.float64())), pa.array(linked, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays([*batch.select(["region", "node", "text"]).columns, *columns], names=["region", "node", "text", "far", "linked"])
+
+        schema = "region bigint, node bigint, text string, far array<double>, linked array<bigint>"
+        rows = written(rows.join(chosen, "region").mapInArrow(compared, schema), "region-distances")
+        links.append(rows.select(F.col("node").alias("a"), F.explode("linked").alias("b")).filter("b is not null"))
+        inside = [F.coalesce(F.get("far", F.lit(i)) <= F.array_min("far") + 2 * reach, F.lit(False)) for i in range(PIVOTS)]
+        settled = [F.get("linked", F.lit(i)).isNotNull() for i in range(PIVOTS)]
+        borders = rows.groupBy("region").agg(
+            (F.sum(sum(i.cast("int") for i in inside)) > 1.5 * F.count(F.lit(1))).alias("close"),
+            F.array(*(F.count_if(s) for s in settled)).alias("held"),
+            F.array(*(F.min(F.when(~s, F.get("far", F.lit(i)))) for i, s in enumerate(settled))).alias("edges"),
+        )
+        borders = borders.withColumn("best", F.array_position("held", F.array_max("held")) - 1)
+        open_in = [
+            F.when(F.when(F.col("close"), F.col("best") == i).otherwise(inside[i]) & (~settled[i] | (F.get("far", F.lit(i)) + reach >= F.get("edges", F.lit(i)))), F.xxhash64("region", F.lit(i)))
+            for i in range(PIVOTS)
+        ]
+        cells = rows.join(borders, "region").select(F.explode(F.array_compact(F.array(*open_in))).alias("region"), "node", "text")
+        rows = written(cells, "region-cells")
+    blocks = large.select("region", F.ceil(F.col("weight") * 2 / limit).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.xxhash64("region", F.least(b, own), F.greatest(b, own)))
     cut = rows.join(blocks, "region").select(F.explode(others).alias("region"), "node", "text")
-    return reduce(DataFrame.unionByName, [*done, cut]), True
+    return reduce(DataFrame.unionByName, [*done, cut]), links
+
+
+def first_regions(texts: DataFrame, common: list[int], percent: int, size: int) -> DataFrame:
+    """``node`` and ``component`` of sets that may be linked, directly or through others.
+
+    ``common`` names shingles in a large part of all sets. It only decides how rows are dealt
+    out, and in what order shingles are dropped.
+    """
+    frequent = np.sort(np.array(common, np.int64))
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                sets = {int(node_of(s)): s for s in shingle_sets(block, size) if len(s)}
+                if not sets:
+                    continue
+                counts = [sent_and_spared(len(s), percent) for s in sets.values()]
+                lengths = [c for c, _ in counts]
+                shingles = signed(np.concatenate([s[:c] for s, c in zip(sets.values(), lengths, strict=True)]))
+                nodes, spared = np.repeat(signed(np.array(list(sets), np.uint64)), lengths), np.repeat(np.array([s for _, s in counts], np.int32), lengths)
+                yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(nodes), pa.array(spared), pa.array(np.isin(shingles, frequent))], names=["shingle", "node", "spared", "common"])
+
+    rows = texts.mapInArrow(sent, "shingle bigint, node bigint, spared int, common boolean")
+    of_shingle = Window.partitionBy("shingle", F.when(F.col("common"), F.pmod("node", F.lit(SPREAD))))
+    rows = rows.withColumn("shared", F.col("common") | (F.min("node").over(of_shingle) < F.max("node").over(of_shingle)))
+    rows = rows.withColumn("times", F.count(F.lit(1)).over(of_shingle)).filter("shared")
+    # All rows of a common shingle must sort alike, so its count within a part doesn't matter.
+    rows = rows.withColumn("times", F.when(F.col("common"), F.lit(1 << 62)).otherwise(F.col("times")))
+    rows = rows.repartition("node").dropDuplicates(["node", "shingle"])
+    nth = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("times"), "shingle"))
+    kept = written(rows.withColumn("nth", nth).filter("nth > spared").select("node", "shingle"), "shared-shingles")
+    least = kept.groupBy("shingle").agg(F.min("node").alias("least"))
+    return connected(kept.join(least, "shingle").select(F.col("node").alias("a"), F.col("least").alias("b")))
 
 
 def link_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, region_rows: int = REGION_ROWS) -> DataFrame:
@@ -191,34 +244,21 @@ def link_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, regi
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = sets_of(batch.column("text"), size)
-            nodes = np.array([pair(mix(s).sum(keepdims=True), np.array([len(s)], np.uint64))[0] if len(s) else 0 for s in sets], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), pa.array(signed(nodes)), pa.array([len(s) for s in sets], pa.int64())], names=["doc_id", "row_key", "node", "n_shingles"])
-
-    def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+            nodes, sizes, common = [], [], []
             for block in text_blocks(batch.column("text")):
-                sets = {int(pair(mix(s).sum(keepdims=True), np.array([len(s)], np.uint64))[0]): s for s in shingle_sets(block, size) if len(s)}
-                if not sets:
-                    continue
-                pivots = [pivots_met(s, percent) for s in sets.values()]
-                nodes = np.repeat(np.array(list(sets), np.uint64), [len(p) for p in pivots])
-                pivots = np.concatenate(pivots)
-                # Of the sets of a block that meet at a pivot, one stands for all.
-                order = np.argsort(pivots, kind="stable")
-                new = np.append(True, pivots[order][1:] != pivots[order][:-1])
-                first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-                linked = nodes[order] != nodes[first]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(np.where(linked, nodes[order], pivots[order]))), pa.array(signed(nodes[order])), pa.array(signed(nodes[first]), mask=~linked)],
-                    names=["pivot", "node", "other"],
-                )
+                sets = shingle_sets(block, size)
+                nodes += [node_of(s) for s in sets]
+                sizes += [len(s) for s in sets]
+                common += [common_in(sets), *[None] * (len(sets) - 1)]
+            columns = [pa.array(signed(np.array(nodes, np.uint64))), pa.array(sizes, pa.int64()), pa.array(common, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), *columns], names=["doc_id", "row_key", "node", "n_shingles", "common"])
 
     keyed = with_row_key(docs)
-    rows = written(keyed.mapInArrow(measured, "doc_id bigint, row_key bigint, node bigint, n_shingles bigint"), "shingle-counts")
-    met = keyed.select("text").mapInArrow(meetings, "pivot bigint, node bigint, other bigint")
-    least = F.min("node").over(Window.partitionBy("pivot", "other"))
-    regions = connected(met.select(F.col("node").alias("a"), F.coalesce("other", least).alias("b")))
+    rows = written(keyed.mapInArrow(measured, "doc_id bigint, row_key bigint, node bigint, n_shingles bigint, common array<bigint>"), "shingle-counts")
+    blocks = rows.filter("common is not null").select("common")
+    in_blocks = blocks.select(F.explode("common").alias("shingle")).groupBy("shingle").count()
+    common = [x for x, _ in in_blocks.filter(F.col("count") > blocks.count() / 4).collect()]
+    regions = first_regions(keyed.select("text"), common, percent, size)
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "region", 2_000):
@@ -230,10 +270,14 @@ def link_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, regi
 
     one_row = rows.groupBy("node").agg(F.min("row_key").alias("row_key"))
     chosen = regions.join(one_row, "node").select("row_key", "node", F.col("component").alias("region"))
-    members = written(keyed.select("row_key", "text").join(chosen, "row_key").select("region", "node", "text"), "regions")
+    members = keyed.select("row_key", "text").join(chosen, "row_key").dropDuplicates(["node"])
+    members = written(members.select("region", "node", "text"), "regions")
     cells, cut = split_regions(members, percent, size, region_rows)
     links = cells.repartition("region").sortWithinPartitions("region").mapInArrow(groups, "a bigint, b bigint")
-    found = connected(links) if cut else written(links.selectExpr("a node", "b component").distinct(), "groups")
+    if cut:
+        found = connected(reduce(DataFrame.unionByName, [links, *cut]))
+    else:
+        found = written(links.selectExpr("a node", "b component").distinct(), "groups")
 
     ids = rows.groupBy("node").agg(F.min("doc_id").alias("low")).join(found, "node", "left")
     ids = ids.select("node", "low", F.coalesce("component", "node").alias("component"))

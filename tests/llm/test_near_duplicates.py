@@ -1,9 +1,12 @@
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from telemflow.llm.near_duplicates import link_near_duplicates, without_near_duplicates
+from telemflow.llm import near_duplicates
+from telemflow.llm.near_duplicates import link_near_duplicates, linked_groups, without_near_duplicates
 
 
 def shingles(text, size):
@@ -31,6 +34,42 @@ def test_groups_equal_those_of_all_pairs(documents, texts, percent, size, limit)
     assert Counter((x.doc_id, x.n_shingles, x.component_id) for x in found) == plain_groups(texts, percent, size)
 
 
+@pytest.mark.parametrize(("percent", "changes"), [(80, 12), (85, 25), (60, 60), (95, 3)])
+def test_groups_of_many_close_sets(percent, changes):
+    """Sets around a few bases, many of them just about linked."""
+    rng = np.random.default_rng(percent)
+    bases = [rng.integers(0, 5000, 110) for _ in range(3)]
+    sets = []
+    for i in range(240):
+        changed = bases[i % 3].copy()
+        changed[rng.integers(0, len(changed), rng.integers(0, changes))] = rng.integers(0, 5000)
+        sets.append(np.unique(np.append(changed, rng.integers(0, 5000, rng.integers(0, changes)))).astype(np.uint64))
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            both = len(np.intersect1d(a, b))
+            if 100 * both >= percent * (len(a) + len(b) - both) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert linked_groups(sets, percent).tolist() == group
+
+
+def test_a_common_passage_makes_no_region(spark, monkeypatch):
+    """Invented texts that quote one passage but share nothing else, and two real pairs."""
+    rng, regions = random.Random(6), []
+    text = lambda n: " ".join(str(rng.randrange(10**6)) for _ in range(n))
+    passage = text(40)
+    rows = [(i, f"{text(60)} {passage} {text(30)}") for i in range(400)]
+    rows += [(1000 + i, rows[i][1] + " more") for i in range(2)]
+    found = near_duplicates.first_regions
+    monkeypatch.setattr(near_duplicates, "first_regions", lambda *args: regions.append((args[1], found(*args))) or regions[-1][1])
+    links = link_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    assert {x.doc_id: x.component_id for x in links} == {i: i % 1000 for i, _ in rows}
+    [(common, region)] = regions
+    assert len(common) == 36
+    assert region.groupBy("component").count().agg({"count": "max"}).first()[0] == 2
+
+
 def test_one_document_of_each_group_stays(documents, texts):
     found = without_near_duplicates(documents)
     assert found.columns == documents.columns
