@@ -7,11 +7,12 @@ each other, so that no pivot tells them apart. The join therefore has two steps:
    documents share. Linked sets have many of them in common. A document drops as many of its
    most common shingles as a link can spare, and documents that still meet at a shingle form a
    region. A passage that many unrelated documents quote is among what is dropped.
-2. *Voronoi cells.* The sets of a region are dealt out to the nearest of some pivots. By the
-   triangle inequality, the partner of a set near a border can lie at most twice the link
-   distance beyond it; sets within that window are in both cells. Sets linked to a cell's pivot
-   are one group already, and leave the cell unless something outside the pivot's reach may
-   link to them. Each cell is joined in the same way until it is empty.
+2. *Voronoi cells.* Within a region, counts tell exactly which shingles are rare, and sets that
+   share none of their rarest ones part. The rest is dealt out to the nearest of some pivots.
+   By the triangle inequality, the partner of a set near a border can lie at most twice the
+   link distance beyond it; sets within that window are in both cells. Sets linked to a cell's
+   pivot are one group already, and leave the cell unless something outside the pivot's reach
+   may link to them. Each cell is joined in the same way until it is empty.
 
 A region of up to ``region_rows`` documents is joined within a task. Cells of larger ones are
 first dealt out over tasks.
@@ -84,14 +85,24 @@ def common_in(sets: list[np.ndarray]) -> list[int]:
     return signed(shingles[times >= max(16, len(sets) // COMMON)]).tolist()
 
 
-def distances(sets: list[np.ndarray], pivot: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Jaccard distance of each set to a pivot, and whether the two are linked."""
-    sizes = np.array([len(s) for s in sets])
-    flat = np.concatenate(sets)
-    at = np.minimum(np.searchsorted(pivot, flat), len(pivot) - 1)
-    both = np.add.reduceat((pivot[at] == flat).astype(np.int64), np.cumsum(sizes) - sizes)
-    either = sizes + len(pivot) - both
-    return 1 - both / either, 100 * both >= percent * either
+def numbered(sets: list[np.ndarray]) -> tuple[list[np.ndarray], int]:
+    """The sets with their elements numbered from 0, and how many elements there are."""
+    names, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    return np.split(flat, np.cumsum([len(s) for s in sets])[:-1]), len(names)
+
+
+def distances(sets: list[np.ndarray], pivots: list[np.ndarray], percent: int, elements: int) -> tuple[np.ndarray, np.ndarray]:
+    """Jaccard distance of each pivot to each set of numbered elements, and whether they are linked."""
+    sizes, flat = np.array([len(s) for s in sets]), np.concatenate(sets)
+    starts, held, far, linked = np.cumsum(sizes) - sizes, np.zeros(elements, np.int8), [], []
+    for pivot in pivots:
+        held[pivot] = 1
+        both = np.add.reduceat(held[flat], starts, dtype=np.int64)
+        held[pivot] = 0
+        either = sizes + len(pivot) - both
+        far.append(1 - both / either)
+        linked.append(100 * both >= percent * either)
+    return np.array(far), np.array(linked)
 
 
 def unsettled(far: np.ndarray, linked: np.ndarray, reach: float) -> np.ndarray:
@@ -100,10 +111,39 @@ def unsettled(far: np.ndarray, linked: np.ndarray, reach: float) -> np.ndarray:
     return ~linked | (far + reach >= far[~linked].min(initial=9))
 
 
+def joined(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` places, the smallest place that the links a-b connect it with."""
+    low = np.arange(size)
+    while True:
+        least, new = np.minimum(low[a], low[b]), low.copy()
+        np.minimum.at(new, a, least)
+        np.minimum.at(new, b, least)
+        new = new[new]
+        if (new == low).all():
+            return low
+        low = new
+
+
+def meeting(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Regions of sets that share one of their rarest shingles, directly or through others.
+    Linked sets do, as each looks at more of its shingles than a link can leave out."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, flat, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.lexsort((flat, times[flat], owner))
+    flat, nth = flat[order], np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rare = (nth <= (sizes - -(-sizes * percent // 100))[owner]) & (times[flat] > 1)
+    flat, owner = flat[rare], owner[rare]
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], owner[order]
+    return joined(owner, owner[np.searchsorted(flat, flat)], len(sets))
+
+
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first member of its group of sets reachable by links."""
     reach = (100 - percent) / 100 + 1e-9
-    first, cells = list(range(len(sets))), [np.arange(len(sets))]
+    first, cells = list(range(len(sets))), [(np.arange(len(sets)), False)]
+    sets, elements = numbered(sets)
 
     def root(i: int) -> int:
         while first[i] != i:
@@ -111,26 +151,56 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         return i
 
     while cells:
-        cell = cells.pop()
+        cell, is_region = cells.pop()
         if len(cell) < 2:
             continue
         members = [sets[i] for i in cell.tolist()]
-        pivots = np.unique(np.linspace(0, len(cell) - 1, PIVOTS).astype(int)) if len(cell) > 8 * PIVOTS else [0]
-        found = [distances(members, members[p], percent) for p in pivots]
-        for p, (_, linked) in zip(pivots, found, strict=True):
-            for i in cell[linked].tolist():
-                a, b = sorted((root(i), root(int(cell[p]))))
+        if len(cell) > PIVOTS and not is_region:
+            region = meeting(members, percent)
+            order = np.argsort(region, kind="stable")
+            cells += [(part, True) for part in np.split(cell[order], np.flatnonzero(np.diff(region[order])) + 1)]
+            continue
+        pivots = np.unique(np.linspace(0, len(cell) - 1, PIVOTS).astype(int))
+        far, linked = distances(members, [members[p] for p in pivots], percent, elements)
+        for p, near in zip(cell[pivots].tolist(), linked, strict=True):
+            for i in cell[near].tolist():
+                a, b = sorted((root(i), root(p)))
                 first[b] = a
-        far = np.array([f for f, _ in found])
         inside = far <= far.min(axis=0) + 2 * reach
         if inside.sum() > 1.5 * len(cell):  # too close for borders: go on around one pivot
-            best = int(np.argmax([linked.sum() for _, linked in found]))
-            found, inside = [found[best]], np.ones((1, len(cell)), dtype=bool)
-        for (far_off, linked), here in zip(found, inside, strict=True):
-            cells.append(cell[here][unsettled(far_off[here], linked[here], reach)])
+            best = int(np.argmax(linked.sum(axis=1)))
+            far, linked, inside = far[[best]], linked[[best]], np.ones((1, len(cell)), dtype=bool)
+        inside[:, pivots] = False  # these have met all others
+        cells += [(cell[here][unsettled(f[here], near[here], reach)], False) for f, near, here in zip(far, linked, inside, strict=True)]
     return np.array([root(i) for i in range(len(sets))])
 
 
+def narrowed(rows: DataFrame, percent: int, size: int) -> DataFrame:
+    """``meeting`` for regions that are too large for a task. Sets that meet no other are left out."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                sets = shingle_sets(block, size)
+                sizes = np.array([len(s) for s in sets])
+                member = np.repeat(batch.column("member").to_numpy()[block.first : block.first + len(sets)], sizes)
+                region = np.repeat(batch.column("region").to_numpy()[block.first : block.first + len(sets)], sizes)
+                columns = [pa.array(region), pa.array(member), pa.array(signed(np.concatenate(sets))), pa.array(np.repeat(sizes, sizes))]
+                yield pa.RecordBatch.from_arrays(columns, names=["region", "member", "shingle", "n"])
+
+    rows = rows.withColumn("member", F.xxhash64("region", "node"))
+    shingles = written(rows.mapInArrow(spread, "region bigint, member bigint, shingle bigint, n bigint"), "region-shingles")
+    shared = shingles.groupBy("region", "shingle").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
+    shared = shingles.join(shared, ["region", "shingle"])
+    of_member = Window.partitionBy("member")
+    shared = shared.withColumn("nth", F.col("n") - F.count(F.lit(1)).over(of_member) + F.row_number().over(of_member.orderBy("times", "shingle")))
+    rare = shared.filter(F.col("nth") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+    least = rare.groupBy("region", "shingle").agg(F.min("member").alias("b"))
+    found = connected(rare.select("region", "shingle", F.col("member").alias("a")).join(least, ["region", "shingle"]).select("a", "b"))
+    found = found.select(F.col("node").alias("member"), "component")
+    return written(rows.join(found, "member").select(F.col("component").alias("region"), "node", "text"), "narrow-regions")
+
+
 def split_regions(rows: DataFrame, percent: int, size: int, limit: int) -> tuple[DataFrame, list[DataFrame]]:
     """Cut regions of more than ``limit`` rows (``region``, ``node``, ``text``) into cells that
     fit, by the steps of ``linked_groups``. Also returns the links to pivots found on the way
@@ -141,7 +211,7 @@ def split_regions(rows: DataFrame, percent: int, size: int, limit: int) -> tuple
     """
     reach = (100 - percent) / 100 + 1e-9
     weight = (F.count(F.lit(1)) + F.sum(F.octet_length("text")) / ROW_BYTES).alias("weight")
-    done, links, before = [], [], None
+    done, links, before, are_regions = [], [], None, False
     while True:
         large = rows.groupBy("region").agg(weight).filter(F.col("weight") > limit)
         most = large.agg(F.max("weight")).first()[0]
@@ -149,9 +219,12 @@ def split_regions(rows: DataFrame, percent: int, size: int, limit: int) -> tuple
             return reduce(DataFrame.unionByName, [*done, rows]), links
         done.append(rows.join(large, "region", "left_anti"))
         rows = rows.join(large.select("region"), "region", "left_semi")
+        if not are_regions:
+            rows, are_regions = narrowed(rows, percent, size), True
+            continue
         if before is not None and most > 0.7 * before:
             break
-        before = most
+        before, are_regions = most, False
         nth = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("node", F.lit(most)), "node"))
         chosen = rows.select("region", "node").distinct().withColumn("nth", nth).filter(F.col("nth") <= PIVOTS)
         chosen = rows.join(chosen, ["region", "node"]).groupBy("region").agg(F.collect_set(F.struct("node", "text")).alias("pivots"))
@@ -162,13 +235,13 @@ def split_regions(rows: DataFrame, percent: int, size: int, limit: int) -> tuple
                 sets = sets_of(batch.column("text"), size)
                 far, linked = [None] * len(sets), [None] * len(sets)
                 for region in np.unique(regions):
-                    at = np.flatnonzero(regions == region)
-                    known = pivots[int(at[0])].values
-                    found = [distances([sets[i] for i in at], p, percent) for p in sets_of(known.field("text"), size)]
-                    for i, *values in zip(at.tolist(), *(d for d, _ in found), strict=True):
+                    at = np.flatnonzero(regions == region).tolist()
+                    known = pivots[at[0]].values
+                    members, elements = numbered([*(sets[i] for i in at), *sets_of(known.field("text"), size)])
+                    found = distances(members[: len(at)], members[len(at) :], percent, elements)
+                    for i, values, near in zip(at, found[0].T.tolist(), found[1].T.tolist(), strict=True):
                         far[i] = values
-                    for i, *values in zip(at.tolist(), *(near for _, near in found), strict=True):
-                        linked[i] = [node if near else None for node, near in zip(known.field("node").to_pylist(), values, strict=True)]
+                        linked[i] = [node if n else None for node, n in zip(known.field("node").to_pylist(), near, strict=True)]
                 columns = [pa.array(far, pa.list_(pa.float64())), pa.array(linked, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays([*batch.select(["region", "node", "text"]).columns, *columns], names=["region", "node", "text", "far", "linked"])
 
@@ -217,11 +290,16 @@ def first_regions(texts: DataFrame, common: list[int], percent: int, size: int)
                 yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(nodes), pa.array(spared), pa.array(np.isin(shingles, frequent))], names=["shingle", "node", "spared", "common"])
 
     rows = texts.mapInArrow(sent, "shingle bigint, node bigint, spared int, common boolean")
-    of_shingle = Window.partitionBy("shingle", F.when(F.col("common"), F.pmod("node", F.lit(SPREAD))))
-    rows = rows.withColumn("shared", F.col("common") | (F.min("node").over(of_shingle) < F.max("node").over(of_shingle)))
-    rows = rows.withColumn("times", F.count(F.lit(1)).over(of_shingle)).filter("shared")
+    of_shingle = Window.partitionBy("shingle", "part")
+    rows = rows.select("shingle", "node", "spared", F.when(F.col("common"), F.pmod("node", F.lit(SPREAD))).alias("part")).select(
+        *("shingle", "node", "spared", "part"),
+        F.min("node").over(of_shingle).alias("low"),
+        F.max("node").over(of_shingle).alias("high"),
+        F.count(F.lit(1)).over(of_shingle).alias("times"),
+    )
     # All rows of a common shingle must sort alike, so its count within a part doesn't matter.
-    rows = rows.withColumn("times", F.when(F.col("common"), F.lit(1 << 62)).otherwise(F.col("times")))
+    times = F.when(F.col("part").isNotNull(), F.lit(1 << 62)).otherwise(F.col("times")).alias("times")
+    rows = rows.filter("part is not null or low < high").select("node", "shingle", "spared", times)
     rows = rows.repartition("node").dropDuplicates(["node", "shingle"])
     nth = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("times"), "shingle"))
     kept = written(rows.withColumn("nth", nth).filter("nth > spared").select("node", "shingle"), "shared-shingles")

@@ -67,7 +67,7 @@ def test_a_common_passage_makes_no_region(spark, monkeypatch):
     assert {x.doc_id: x.component_id for x in links} == {i: i % 1000 for i, _ in rows}
     [(common, region)] = regions
     assert len(common) == 36
-    assert region.groupBy("component").count().agg({"count": "max"}).first()[0] == 2
+    assert region.count() < 40
 
 
 def test_one_document_of_each_group_stays(documents, texts):
