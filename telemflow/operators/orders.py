@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from telemflow.functions.avro import from_avro, to_avro
-from telemflow.schemas import ORDER_DDL, ORDER_NAMES, ORDER_TEXT_DDL
-from telemflow.operators.validation import is_quoted
+from telemflow.functions.json_records import as_written, json_object, untyped
+from telemflow.schemas import ORDER_DDL, ORDER_FIELDS, ORDER_NAMES, ORDER_TEXT_DDL
 from telemflow.sources.topics import value_text
 
 ORDER_KEYS = ["order_country_name", "order_city_name"]
@@ -42,7 +41,7 @@ def decode_json_orders(msgs: DataFrame) -> DataFrame:
     Numbers keep Spark's JSON text form (``1.50`` reads as ``"1.5"``); a value that is not
     a JSON object keeps its row with all fields null.
     """
-    parsed = F.from_json(value_text(), ORDER_TEXT_DDL)
+    parsed = json_object(value_text(), ORDER_TEXT_DDL)
     return msgs.select(*_envelope_cols(), parsed.alias("o"), "timestamp").select(
         "topic", "partition", "offset", *[F.col(f"o.{n}").alias(n) for n in ORDER_NAMES], "timestamp"
     )
@@ -112,10 +111,9 @@ def encode_orders_csv(orders: DataFrame) -> DataFrame:
 def typed_json_orders(msgs: DataFrame) -> DataFrame:
     """JSON order values read with their schema types; a field of another type is null: a
     number is no text, and text such as "NaN" is no number."""
-    types = {f.name: f.dataType.typeName() for f in T.StructType.fromDDL(ORDER_DDL)}
-    fields = [F.when(is_quoted(F.col("text"), n) == F.lit(types[n] == "string"), F.col(f"o.{n}")).alias(n) for n in ORDER_NAMES]
-    parsed = F.from_json(value_text(), ORDER_DDL)
-    return msgs.select(*_envelope_cols(), value_text().alias("text"), parsed.alias("o"), "timestamp").select(
+    fields = [as_written(F.col(f"o.{name}"), kind).alias(name) for name, kind in ORDER_FIELDS]
+    parsed = json_object(value_text(), untyped(ORDER_NAMES))
+    return msgs.select(*_envelope_cols(), parsed.alias("o"), "timestamp").select(
         "topic", "partition", "offset", *fields, "timestamp"
     )
 
@@ -128,8 +126,8 @@ def encode_orders_avro(orders: DataFrame, order_schema: str) -> DataFrame:
 def decode_transactions(msgs: DataFrame) -> DataFrame:
     """Card-transaction JSON to typed columns; the event time is read in UTC from
     ``yyyy-MM-dd HH-mm-ss`` text and is null in any other layout."""
-    parsed = F.from_json(value_text(), "transaction_id string, transaction_card_type string, "
-                         "transaction_amount double, transaction_datetime string")
+    parsed = json_object(value_text(), "transaction_id string, transaction_card_type string, "
+                         "transaction_amount variant, transaction_datetime string")
     event_time = F.try_to_timestamp(
         F.concat(F.col("t.transaction_datetime"), F.lit(" +0000")), F.lit("yyyy-MM-dd HH-mm-ss Z")
     )
@@ -139,7 +137,7 @@ def decode_transactions(msgs: DataFrame) -> DataFrame:
         "offset",
         F.col("t.transaction_id").alias("transaction_id"),
         F.col("t.transaction_card_type").alias("transaction_card_type"),
-        F.col("t.transaction_amount").alias("transaction_amount"),
+        as_written(F.col("t.transaction_amount"), "double").alias("transaction_amount"),
         event_time.alias("event_time"),
         "timestamp",
     )

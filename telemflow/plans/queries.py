@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telemflow.config import run_folder
+from telemflow.functions.json_records import as_written, json_object, untyped
 from telemflow.operators import images as image_ops
 from telemflow.operators import messages as msg_ops
 from telemflow.operators import orders as order_ops
@@ -414,14 +415,14 @@ def device_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _device_json(spark: SparkSession, data_dir: str, ddl: str) -> DataFrame:
     msgs = messages(spark, _log(data_dir, DEVICES), ["edge/drive-cycle"], ["value"])
-    return msgs.select("offset", F.from_json(F.col("value").cast("string"), ddl).alias("j"))
+    return msgs.select("offset", json_object(F.col("value").cast("string"), ddl).alias("j"))
 
 
 def project_vehicle_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drive-cycle payloads mapped by position onto the vehicle-trace record."""
-    j = _device_json(spark, data_dir, "BaseTime double, Latitude double, Longitude double, Distance double, Elevation double")
     mapping = [("Time", "BaseTime"), ("Latitude", "Latitude"), ("Longitude", "Longitude"), ("Distance", "Distance"), ("Elevation", "Elevation")]
-    return j.select("offset", *[F.col(f"j.{src}").cast("float").alias(dst) for dst, src in mapping])
+    j = _device_json(spark, data_dir, untyped([src for _, src in mapping]))
+    return j.select("offset", *[as_written(F.col(f"j.{src}"), "double").cast("float").alias(dst) for dst, src in mapping])
 
 
 def project_ambient_trace(spark: SparkSession, data_dir: str, mapping: dict[str, int] | None = None) -> DataFrame:
