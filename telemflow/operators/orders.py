@@ -6,6 +6,8 @@ except the Avro codec, which runs as an Arrow UDF.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from telemflow.sources.topics import value_text
 
 ORDER_KEYS = ["order_country_name", "order_city_name"]
 
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # CSV lines carry no quoting: a quote character never opens a quoted field.
@@ -74,6 +77,53 @@ def decode_avro_orders(msgs: DataFrame, order_schema: str, mode: str = "FAILFAST
     )
 
 
+def clean_order(order: Column, text_as_numbers: bool = True) -> Column:
+    """A typed order from a struct of text or untyped JSON fields; what doesn't fit is null.
+
+    Ids are 32-bit integers written as such, amounts decimal numbers. Both may be text.
+    """
+    fields = []
+    for name, kind in ORDER_FIELDS:
+        text = as_written(order[name], "string") if text_as_numbers else order[name]
+        if kind == "string":
+            fields.append(text.alias(name))
+            continue
+        number = F.when(text.rlike(WHOLE_NUMBER if kind == "int" else DECIMAL_NUMBER), text.try_cast(kind))
+        if text_as_numbers:
+            number = F.coalesce(number, as_written(order[name], kind))
+        fields.append(F.when(~F.isnan(number), number).alias(name) if kind == "double" else number.alias(name))
+    return F.struct(*fields)
+
+
+def clean_orders(msgs: DataFrame, order_schema: str, formats: dict[str, str]) -> DataFrame:
+    """Orders of several topics in one typed table: the message id, ``timestamp`` and the
+    eight fields. ``formats`` gives each topic's format: json, csv or avro."""
+    readers = {
+        "json": lambda value: clean_order(json_object(value_text(value), untyped(ORDER_NAMES))),
+        "csv": lambda value: clean_order(F.from_csv(value_text(value), ORDER_TEXT_DDL, CSV_LINE_OPTIONS), text_as_numbers=False),
+        "avro": lambda value: from_avro(value, order_schema),
+    }
+    parts = []
+    for topic, kind in formats.items():
+        orders = msgs.where(F.col("topic") == topic).select(*_envelope_cols(), "timestamp", readers[kind](F.col("value")).alias("o"))
+        parts.append(orders.select("topic", "partition", "offset", "timestamp", *[F.col(f"o.{n}").alias(n) for n in ORDER_NAMES]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def latest_orders(orders: DataFrame) -> DataFrame:
+    """The newest message of each ``order_id`` with all its fields, and ``message_count``.
+
+    Newest is the latest timestamp, then topic, partition and offset. Orders without an id
+    are set aside. One struct is compared for each message, so that fields never mix and
+    each task sends one row for each order.
+    """
+    age = F.struct("timestamp", "topic", "partition", "offset")
+    fields = [n for n in ORDER_NAMES if n != "order_id"]
+    newest = F.max_by(F.struct(*fields, "topic", "timestamp"), age).alias("o")
+    found = orders.where("order_id is not null").groupBy("order_id").agg(newest, F.count(F.lit(1)).alias("message_count"))
+    return found.select("order_id", "o.*", "message_count")
+
+
 def usable_amount(col: str = "order_amount", scale: int = 2) -> Column:
     """The amount as an exact decimal; text that is not a number gives null."""
     return F.col(col).try_cast(f"decimal(38,{scale})")

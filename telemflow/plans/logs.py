@@ -5,18 +5,27 @@ Each takes a session and the folder holding the tables, and returns a DataFrame.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemflow.config import run_folder
 from telemflow.functions.avro import from_framed_avro
 from telemflow.operators import log_scan
+from telemflow.operators import orders as order_ops
 from telemflow.operators.sequencing import DEFAULT_BUCKET_WIDTH
-from telemflow.schemas import DRIVE_CYCLE_VALUE_ID
+from telemflow.plans.files import messages_from_generator
+from telemflow.schemas import DRIVE_CYCLE_VALUE_ID, ORDER_VALUE_ID
+from telemflow.sinks.topics import TopicSink, publish
 from telemflow.sources.registry import load_registry
+from telemflow.sources.tables import read_table
 from telemflow.sources.topics import messages, read_log, table_log
 
+ORDER_FORMATS = {"orders-json": "json", "orders-csv": "csv", "orders-avro": "avro"}
 LOGS = ("telemetry_feed", "device_payloads", "shop_feed")
 
 
@@ -42,3 +51,29 @@ def replay_positions(spark: SparkSession, data_dir: str, bucket_width: int = DEF
         counts = replayed.groupBy("topic", "partition", "day", "start_offset", "end_offset").agg(F.count(F.lit(1)).alias("message_count"))
         found.append(counts.select(F.lit(table).alias("log"), *counts.columns))
     return reduce(DataFrame.unionByName, found)
+
+
+def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each order of all order topics, as its newest message states it."""
+    log = messages(spark, table_log(data_dir, "shop_feed"), list(ORDER_FORMATS), ["value", "timestamp"])
+    orders = order_ops.clean_orders(log, load_registry(spark, data_dir)[ORDER_VALUE_ID], ORDER_FORMATS)
+    return order_ops.latest_orders(orders)
+
+
+def ride_events(
+    vendor: int, picked_up: datetime, dropped_off: datetime, start_zone: int, end_zone: int
+) -> Iterator[tuple[str, str]]:
+    """A pick-up and a drop-off message, keyed by vendor, with times in UTC."""
+    for event, zone, at in (("pickup", start_zone, picked_up), ("dropoff", end_zone, dropped_off)):
+        at = None if at is None else at.astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+        yield json.dumps(vendor), json.dumps({"event": event, "zone": zone, "time": at}, separators=(",", ":"))
+
+
+def produce_from_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the pick-up and the drop-off of every taxi ride; return what was published."""
+    rides = read_table(spark, data_dir, "taxi_trips")
+    rides = rides.select("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID")
+    sink = TopicSink(path=run_folder(spark, "ride-events"))
+    publish(messages_from_generator(rides, ride_events), sink, "taxi-events")
+    sent = spark.read.parquet(f"{sink.path}/taxi-events")
+    return sent.select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
