@@ -10,18 +10,24 @@ a ``MessageLog`` with ``bootstrap_servers``.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemflow.config import run_folder
+from telemflow.functions.avro import from_framed_avro
 from telemflow.operators import messages as msg_ops
 from telemflow.operators.orders import ORDER_KEYS
-from telemflow.schemas import AMBIENT_NAMES, DRIVE_CYCLE_FIELDS, DRIVE_CYCLE_NAMES, ORDER_VALUE_ID
+from telemflow.schemas import AMBIENT_NAMES, DRIVE_CYCLE_FIELDS, DRIVE_CYCLE_NAMES, DRIVE_CYCLE_VALUE_ID, ORDER_VALUE_ID
 from telemflow.sinks import files as file_sinks
 from telemflow.sinks.topics import TopicSink
 from telemflow.sources.registry import load_registry
 from telemflow.sources.topics import MessageLog, either_path, table_log
 from telemflow.streaming import ingest, jobs
+from telemflow.streaming.batches import BatchFunction, held_tails
+from telemflow.streaming.late import HourlyTotals
 from telemflow.streaming.runner import DRAIN, finish, last_complete_table, latest_per_key
+from telemflow.streaming.stateful import stream_messages
 
 SHOP = "shop_feed"
 TELEMETRY = "telemetry_feed"
@@ -217,47 +223,56 @@ def order_totals_from_log(spark: SparkSession, log: MessageLog, root: str, trigg
     return run_order_totals(spark, log, "orders-json", "json", root, trigger=trigger)
 
 
-def telemetry_count_batches(spark: SparkSession, data_dir: str, n: int = 10, m: int = 5) -> DataFrame:
-    """Cut each drive-cycle partition into batches of ``n``, as the ingestion service does.
-
-    Complete batches are staged by the checkpointed stream (one file each, the short tail
-    held in state); the result is the staged batches read back plus the tail, flagged
-    incomplete. The tail is what lies after a partition's last staged offset: fewer than
-    ``n`` messages per partition, found by a join with one row per partition.
-    """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    from telemflow.sources.topics import read_log
-    from telemflow.streaming.stateful import stream_messages
-
+def staged_and_held(spark: SparkSession, data_dir: str, n: int, m: int) -> tuple[DataFrame, DataFrame]:
+    """Stage the drive-cycle topic in files of ``n`` messages. Returns what was staged, read
+    back, and the tails that wait in the checkpoint: message ids, ``seq`` and ``batch_id``."""
     root = run_folder(spark, "telemetry_count_batches")
     cfg = ingest.Rollover(staging=f"{root}/cache", lake=f"{root}/lake", published_log=f"{root}/published", n=n, m=m)
-    log = table_log(data_dir, TELEMETRY)
-    msgs = stream_messages(spark, log, ["drive-cycle"], ["key", "value", "timestamp"])
+    msgs = stream_messages(spark, table_log(data_dir, TELEMETRY), ["drive-cycle"], ["key", "value", "timestamp"])
     finish(ingest.stage_batches_stream(msgs, cfg, f"{root}/checkpoint", trigger=DRAIN))
-    ids = ["topic", "partition", "offset"]
-    staged = (
-        spark.read.schema("topic string, partition int, batch_id bigint, offset bigint, seq bigint")
-        .parquet(file_sinks.made_folder(spark, cfg.staging))
-        .select(
-            "topic",
-            F.col("partition").cast("int").alias("partition"),
-            "offset",
-            "seq",
-            F.col("batch_id").cast("bigint").alias("batch_id"),
-        )
-    )
-    marks = staged.groupBy("topic", "partition").agg(F.max("offset").alias("_last"), F.count(F.lit(1)).alias("_done"))
-    log_ids = read_log(spark, log, ["drive-cycle"]).select(*ids)
-    after = log_ids.join(marks, ["topic", "partition"], "left").where(
-        F.col("_last").isNull() | (F.col("offset") > F.col("_last"))
-    )
-    tail = after.distinct()
-    rank = F.row_number().over(Window.partitionBy("topic", "partition").orderBy("offset")) - 1
-    tail = tail.withColumn("seq", (F.coalesce(F.col("_done"), F.lit(0)) + rank).cast("bigint")).withColumn(
-        "batch_id", F.expr(f"seq div {n}")
-    )
-    done = staged.withColumn("is_complete", F.lit(True))
-    rest = tail.select(*ids, "seq", "batch_id", F.lit(False).alias("is_complete"))
-    return done.select(*ids, "seq", "batch_id", "is_complete").unionByName(rest)
+    columns = ["topic", "partition", "offset", "seq", "batch_id"]
+    staged = spark.read.schema("topic string, partition int, batch_id bigint, offset bigint, seq bigint")
+    staged = staged.parquet(file_sinks.made_folder(spark, cfg.staging))
+    return staged.select(*columns), held_tails(spark, f"{root}/checkpoint", msgs.schema).select(*columns)
+
+
+def telemetry_count_batches(spark: SparkSession, data_dir: str, n: int = 10, m: int = 5) -> DataFrame:
+    """Cut each drive-cycle partition into batches of ``n``, as the ingestion service does, and
+    return every message with its batch. The tail of a partition is flagged incomplete."""
+    staged, held = staged_and_held(spark, data_dir, n, m)
+    return staged.withColumn("is_complete", F.lit(True)).unionByName(held.withColumn("is_complete", F.lit(False)))
+
+
+def count_batches_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """One row for each staged file of ``n`` drive-cycle messages and for each tail that is
+    still held, with the offsets of its messages."""
+    staged, held = staged_and_held(spark, data_dir, n, m=5)
+    rows = staged.withColumn("is_staged", F.lit(True)).unionByName(held.withColumn("is_staged", F.lit(False)))
+    offsets = F.sort_array(F.collect_list("offset")).alias("offsets")
+    return rows.groupBy("topic", "partition", "batch_id", "is_staged").agg(offsets).select("topic", "partition", "batch_id", "offsets", "is_staged")
+
+
+def mean_of_field(field: str, batch: pd.DataFrame) -> pd.DataFrame:
+    """How many records a batch holds, and the mean of one of their fields."""
+    return pd.DataFrame({"record_count": [len(batch)], "mean_value": [batch[field].astype("float64").mean(skipna=False)]})
+
+
+def apply_to_stream_batches(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The mean speed of each ``n`` consecutive drive-cycle records, by a function that gets
+    whole batches from a stream; the last batch of a partition may be shorter."""
+    fields = {DRIVE_CYCLE_VALUE_ID: load_registry(spark, data_dir)[DRIVE_CYCLE_VALUE_ID]}
+    value = from_framed_avro(F.col("value"), fields, [("BaseSpeed", "float")])
+    msgs = stream_messages(spark, table_log(data_dir, TELEMETRY), ["drive-cycle"], ["value"])
+    records = msgs.select("topic", "partition", "offset", value.alias("d")).where("d is not null")
+    records = records.select("topic", "partition", "offset", F.col("d.BaseSpeed").alias("BaseSpeed"))
+    means = BatchFunction(mean_of_field, "record_count bigint, mean_value double", run_folder(spark, "speed_means"), n, ("BaseSpeed",))
+    finish(means.start(records, DRAIN))
+    means.finish(spark, records.schema)
+    return means.results(spark)
+
+
+def order_totals_late_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order totals for each hour, country and city, with what came too late kept apart."""
+    totals = HourlyTotals(run_folder(spark, "hourly_totals"))
+    finish(totals.start(spark, table_log(data_dir, SHOP), "orders-json", DRAIN))
+    return totals.totals(spark)

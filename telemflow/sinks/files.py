@@ -30,6 +30,12 @@ def made_folder(spark: SparkSession, path: str) -> str:
     return re.sub("^file:/(?!/)", "file:///", fs.makeQualified(p).toString())
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether something exists at ``path``."""
+    fs, p = _jvm_fs(spark, path)
+    return fs.exists(p)
+
+
 def arrow_filesystem(uri: str):
     """A pyarrow filesystem and path for a Hadoop-style URI, for writes made by tasks.
 
