@@ -22,6 +22,15 @@ def json_object(text: Column, ddl: str) -> Column:
     return F.get(only, F.lit(0))
 
 
+def json_objects(text: Column, ddl: str) -> Column:
+    """The fields ``ddl`` of each object in a JSON array; null if the text is anything else, or
+    the array holds anything but objects."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<array<struct<{ddl}>>>", STRICT)
+    closed = F.rtrim(F.translate(text, "\t\r\n", "   ")).endswith("]")
+    whole = lambda found: F.when(closed & (F.size(found) == 1) & F.forall(F.get(found, F.lit(0)), lambda x: x.isNotNull()), F.get(found, F.lit(0)))
+    return F.get(F.transform(F.array(listed), whole), F.lit(0))
+
+
 def untyped(names: list[str]) -> str:
     """Field list for :func:`json_object` that keeps each value with the type it is written in."""
     return ", ".join(f"`{n}` variant" for n in names)

@@ -81,28 +81,25 @@ def raw_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_archive(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """Append decoded messages and, beside them, those that don't decode, in one pass over the
+    log; returns the archive."""
+    finish(jobs.archive_stream(rows, f"{root}/archive", f"{root}/checkpoint", trigger=DRAIN, by=["outcome"]))
+    return spark.read.schema(rows.schema).parquet(f"{root}/archive").where(F.col("outcome") == jobs.ARCHIVED)
+
+
 def telemetry_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive decodable drive-cycle telemetry as Parquet and quarantine the rest."""
-    root = run_folder(spark, "telemetry_archive")
-    schemas = load_registry(spark, data_dir)
-    archive, quarantine = jobs.telemetry_archive_rows(spark, table_log(data_dir, TELEMETRY), schemas)
-    q1 = jobs.archive_stream(archive, f"{root}/archive", f"{root}/checkpoints/archive", trigger=DRAIN)
-    q2 = jobs.archive_stream(quarantine, f"{root}/quarantine", f"{root}/checkpoints/quarantine", trigger=DRAIN)
-    finish(q1)
-    finish(q2)
-    return spark.read.parquet(f"{root}/archive")
+    rows = jobs.telemetry_outcomes(spark, table_log(data_dir, TELEMETRY), load_registry(spark, data_dir))
+    archive = run_archive(spark, rows, run_folder(spark, "telemetry_archive"))
+    return archive.select("topic", "partition", "offset", "Time", *DRIVE_CYCLE_NAMES, "timestamp")
 
 
 def ambient_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive bare Avro ambient records as Parquet and quarantine the rest."""
-    root = run_folder(spark, "ambient_archive")
-    schemas = load_registry(spark, data_dir)
-    archive, quarantine = jobs.ambient_archive_rows(spark, table_log(data_dir, TELEMETRY), schemas)
-    q1 = jobs.archive_stream(archive, f"{root}/archive", f"{root}/checkpoints/archive", trigger=DRAIN)
-    q2 = jobs.archive_stream(quarantine, f"{root}/quarantine", f"{root}/checkpoints/quarantine", trigger=DRAIN)
-    finish(q1)
-    finish(q2)
-    return spark.read.parquet(f"{root}/archive").select("topic", "partition", "offset", *AMBIENT_NAMES, "timestamp")
+    rows = jobs.ambient_outcomes(spark, table_log(data_dir, TELEMETRY), load_registry(spark, data_dir))
+    archive = run_archive(spark, rows, run_folder(spark, "ambient_archive"))
+    return archive.select("topic", "partition", "offset", *AMBIENT_NAMES, "timestamp")
 
 
 def _word_counts(spark: SparkSession, data_dir: str, mode: str, trigger: dict) -> DataFrame:
@@ -152,14 +149,11 @@ def device_bridge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def await_marker_stream(spark: SparkSession, data_dir: str, timeout_s: float = 120.0) -> DataFrame:
     """Watch the control topic until the snapshot marker arrives; return it or nothing."""
     root = run_folder(spark, "await_marker")
-    hit = jobs.await_message(
-        spark, table_log(data_dir, SHOP), "ingest-control", msg_ops.is_json_string_equal(MARKER),
-        f"{root}/hits", f"{root}/checkpoint", timeout_s=timeout_s,
+    marker = msg_ops.is_json_string_equal(MARKER)
+    jobs.await_message(
+        spark, table_log(data_dir, SHOP), "ingest-control", marker, f"{root}/hits", f"{root}/checkpoint", timeout_s=timeout_s
     )
-    if not hit:
-        return spark.createDataFrame([], jobs.hit_schema())
-    hits = spark.read.schema(jobs.hit_schema()).parquet(f"{root}/hits")
-    return hits.select(*jobs.hit_schema().fieldNames()).limit(1)
+    return jobs.first_hit(spark, f"{root}/hits", marker)
 
 
 def telemetry_rollover_publish(spark: SparkSession, data_dir: str) -> DataFrame:

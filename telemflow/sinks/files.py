@@ -175,6 +175,24 @@ def write_named_files(named: DataFrame, root: str) -> DataFrame:
     return named.select("relpath", "content").mapInArrow(_write, schema)
 
 
+def write_parquet_files(tables: DataFrame, root: str) -> DataFrame:
+    """Write each row's array of structs ``rows`` as the Parquet file ``<root>/<name>.parquet``."""
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.parquet as pq
+
+        for batch in batches:
+            names = [f"{name}.parquet" for name in batch.column("name").to_pylist()]
+            contents = []
+            for rows in batch.column("rows"):
+                sink = pa.BufferOutputStream()
+                pq.write_table(pa.Table.from_struct_array(rows.values), sink)
+                contents.append(sink.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(contents, pa.binary())], names=["relpath", "content"])
+
+    return write_named_files(tables.select("name", "rows").mapInArrow(encoded, "relpath string, content binary"), root)
+
+
 def compact(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path`` as few files; fails when ``path`` exists.
 

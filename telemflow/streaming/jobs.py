@@ -11,17 +11,25 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from telemflow.operators import messages as msg_ops
 from telemflow.operators import orders as order_ops
 from telemflow.operators import text as text_ops
-from telemflow.operators.telemetry import decode_ambient, decode_drive_cycles, undecodable_ambient
-from telemflow.functions.avro import from_framed_avro
-from telemflow.schemas import DRIVE_CYCLE_VALUE_ID
+from telemflow.functions.avro import from_avro, from_framed_avro
+from telemflow.operators.telemetry import time_key
+from telemflow.schemas import (
+    AMBIENT_NAMES,
+    AMBIENT_VALUE_ID,
+    DRIVE_CYCLE_FIELDS,
+    DRIVE_CYCLE_KEY_ID,
+    DRIVE_CYCLE_NAMES,
+    DRIVE_CYCLE_VALUE_ID,
+    ENVELOPE,
+)
+from telemflow.sinks.files import made_folder
 from telemflow.sinks.topics import TopicSink, publish_stream
 from telemflow.sources.topics import MessageLog, stream_log
 from telemflow.streaming.runner import DEFAULT_TRIGGER, save_each_batch, start
@@ -31,6 +39,9 @@ from telemflow.streaming.stateful import stream_messages
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+ARCHIVED, QUARANTINED = "archived", "quarantined"
+
+
 def decoded_orders(stream: DataFrame, fmt: str, order_schema: str | None = None) -> DataFrame:
     """Order messages decoded from ``fmt`` ('json', 'csv' or 'avro')."""
     if fmt == "json":
@@ -98,17 +109,17 @@ def landing_folder_lines(spark: SparkSession, folder: str, max_files: int = 100)
     files = (
         spark.readStream.schema("value string")
         .option("maxFilesPerTrigger", str(max_files))
-        .option("wholetext", "true")
-        .text(folder)
+        .text(folder, wholetext=True)
     )
     lines = F.explode(F.split(F.col("value"), "\n", -1)).alias("raw")
     return files.select(lines).select(F.regexp_replace("raw", r"\r\z", "").alias("value"))
 
 
 def archive_stream(
-    df: DataFrame, out: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None
+    df: DataFrame, out: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None, by: list[str] | None = None
 ) -> StreamingQuery:
-    """Append a stream to files at ``out`` with its checkpoint elsewhere.
+    """Append a stream to files at ``out`` with its checkpoint elsewhere, in one folder for
+    each value of the columns ``by`` if given.
 
     The file sink commits each micro-batch in ``out/_spark_metadata``; readers of ``out``
     see whole micro-batches only, and a replayed micro-batch is not written twice.
@@ -120,6 +131,8 @@ def archive_stream(
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
+    if by:
+        writer = writer.partitionBy(*by)
     if fmt in ("json", "csv"):
         writer = writer.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
     return start(writer, trigger if trigger is not None else DEFAULT_TRIGGER).start(out)
@@ -131,21 +144,36 @@ def raw_value_archive(spark: SparkSession, log: MessageLog, topic: str) -> DataF
     return msgs.select("topic", "partition", "offset", F.col("value").cast("string").alias("value"), "timestamp")
 
 
-def telemetry_archive_rows(spark: SparkSession, log: MessageLog, schemas: dict[int, str]):
-    """(archive rows, quarantine rows) of the drive-cycle stream."""
+def sorted_out(msgs: DataFrame, record: Column, names: list[str], raw: list[str], more: dict[str, Column] | None = None) -> DataFrame:
+    """Every message once, as a row of the archive or of the quarantine (``outcome``).
+
+    ``record`` is the decoded value, null where it doesn't decode. Archived rows have its fields
+    ``names`` and the columns ``more``; quarantined ones keep the bytes of the ``raw`` columns.
+    """
+    more = more or {}
+    rows = msgs.select("topic", "partition", "offset", record.alias("d"), *(c.alias(n) for n, c in more.items()), *raw, "timestamp")
+    decoded = F.col("d").isNotNull()
+    return rows.select(
+        F.when(decoded, ARCHIVED).otherwise(QUARANTINED).alias("outcome"),
+        *("topic", "partition", "offset"),
+        *(F.when(decoded, F.col(n)).alias(n) for n in more),
+        *(F.col(f"d.{n}").alias(n) for n in names),
+        *(F.when(~decoded, F.col(c)).alias(c) for c in raw),
+        "timestamp",
+    )
+
+
+def telemetry_outcomes(spark: SparkSession, log: MessageLog, schemas: dict[int, str]) -> DataFrame:
+    """Drive-cycle messages for :func:`archive_stream`, decoded or for the quarantine."""
     msgs = stream_messages(spark, log, ["drive-cycle"], ["key", "value", "timestamp"])
-    archive = decode_drive_cycles(msgs, schemas, with_time=True)
-    decoded = from_framed_avro(F.col("value"), {DRIVE_CYCLE_VALUE_ID: schemas[DRIVE_CYCLE_VALUE_ID]}, [])
-    quarantine = msgs.where(decoded.isNull()).select("topic", "partition", "offset", "key", "value", "timestamp")
-    return archive, quarantine
+    record = from_framed_avro(F.col("value"), {DRIVE_CYCLE_VALUE_ID: schemas[DRIVE_CYCLE_VALUE_ID]}, DRIVE_CYCLE_FIELDS)
+    return sorted_out(msgs, record, DRIVE_CYCLE_NAMES, ["key", "value"], {"Time": time_key(schemas, ids=[DRIVE_CYCLE_KEY_ID])})
 
 
-def ambient_archive_rows(spark: SparkSession, log: MessageLog, schemas: dict[int, str]):
-    """(archive rows, quarantine rows) of the ambient-trace stream."""
+def ambient_outcomes(spark: SparkSession, log: MessageLog, schemas: dict[int, str]) -> DataFrame:
+    """Ambient-trace messages for :func:`archive_stream`, decoded or for the quarantine."""
     msgs = stream_messages(spark, log, ["ambient-trace"], ["value", "timestamp"])
-    archive = decode_ambient(msgs, schemas)
-    quarantine = undecodable_ambient(msgs, schemas).select("topic", "partition", "offset", "value", "timestamp")
-    return archive, quarantine
+    return sorted_out(msgs, from_avro(F.col("value"), schemas[AMBIENT_VALUE_ID]), AMBIENT_NAMES, ["value"])
 
 
 def relay_stream(
@@ -181,20 +209,19 @@ def await_message(
     timeout_s: float = 60.0,
     poll_s: float = 0.2,
 ) -> bool:
-    """Watch ``topic`` as a stream until a message meets ``predicate``; save the first hit
-    (in log time order within the earliest micro-batch holding one) to ``out``.
+    """Watch ``topic`` as a stream until a message meets ``predicate``. Returns True on a hit,
+    False when the timeout passes first; the query is stopped either way.
 
-    Micro-batches follow each other without pause. Returns True on a hit, False when the
-    timeout passes first; the query is stopped either way.
+    Micro-batches follow each other without pause, and each leaves its first hit in ``out``.
+    After a hit the stream goes on to the present end of the log, as a later micro-batch may
+    hold an earlier message; :func:`first_hit` picks the first of all.
     """
     found = {"hit": False}
 
     def _check(df: DataFrame, batch_id: int) -> None:
-        if found["hit"]:
-            return
-        first = msg_ops.first_match(df, predicate)
+        first = df.where(F.coalesce(predicate, F.lit(False))).orderBy(*msg_ops.LOG_TIME_ORDER).limit(1)
         first.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        if spark.read.parquet(f"{out}/batch_id={batch_id}").limit(1).count():
+        if spark.read.schema(ENVELOPE).parquet(f"{out}/batch_id={batch_id}").limit(1).count():
             found["hit"] = True
 
     stream = stream_log(spark, log, [topic])
@@ -208,17 +235,13 @@ def await_message(
     try:
         while not found["hit"] and time.monotonic() < deadline and query.isActive:
             query.awaitTermination(poll_s)
+        if found["hit"]:
+            query.processAllAvailable()
     finally:
         query.stop()
     return found["hit"]
 
 
-def hit_schema() -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("partition", T.IntegerType()),
-            T.StructField("offset", T.LongType()),
-            T.StructField("key", T.StringType()),
-            T.StructField("value", T.StringType()),
-        ]
-    )
+def first_hit(spark: SparkSession, out: str, predicate) -> DataFrame:
+    """The first message that :func:`await_message` has found, or no row."""
+    return msg_ops.first_match(spark.read.schema(ENVELOPE).parquet(made_folder(spark, out)), predicate)

@@ -171,22 +171,21 @@ def test_telemetry_archive_across_restart_equals_batch_decode(spark, sf01, tmp_p
     log = landed_log(landing, max_files_per_trigger=1)
 
     def run():
-        archive, quarantine = jobs.telemetry_archive_rows(spark, log, schemas)
-        finish(jobs.archive_stream(archive, f"{root}/archive", f"{root}/ck/archive", trigger=DRAIN))
-        finish(jobs.archive_stream(quarantine, f"{root}/quarantine", f"{root}/ck/quarantine", trigger=DRAIN))
+        return S.run_archive(spark, jobs.telemetry_outcomes(spark, log, schemas), root)
 
     half = len(rows) // 2
     land(landing, "a.parquet", rows[:half], 1_000_001)
     run()
     land(landing, "b.parquet", rows[half:], 1_000_002)
     land(landing, "c.parquet", rows[:100], 1_000_003)  # a re-landed copy of seen messages
-    run()
-    got = spark.read.parquet(f"{root}/archive")
     want = decode_drive_cycles(messages(spark, landed_log(landing)), schemas, with_time=True)
+    got = run().select(*want.columns)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
-    archived = got.count() + spark.read.parquet(f"{root}/quarantine").count()
-    assert archived == feed.select("partition", "offset").distinct().count()
+    rejected = spark.read.parquet(f"{root}/archive").where("outcome = 'quarantined'")
+    assert got.count() + rejected.count() == feed.select("partition", "offset").distinct().count()
+    raw = feed.select("partition", "offset", "key", "value", "timestamp")
+    assert rejected.where("value is not null").select(*raw.columns).exceptAll(raw.distinct()).count() == 0
 
 
 def test_streamed_count_batches_match_the_reference_sql(spark, sf01):
