@@ -85,12 +85,24 @@ def discoveries(chances: list[float], lengths: list[int], rate: float) -> list[b
     return [p <= limit for p in weighted]
 
 
+def outside(strings: list[re.Match], taken: list[tuple[int, int]]) -> list[re.Match]:
+    """Strings that overlap none of the spans ``taken``; both are sorted by start."""
+    free, at, last = [], 0, 0
+    for m in strings:
+        while at < len(taken) and taken[at][0] < m.end():
+            last = max(last, taken[at][1])
+            at += 1
+        if last <= m.start():
+            free.append(m)
+    return free
+
+
 def find_spans(text: str, rate: float = 0.01) -> list[tuple[str, int, int]]:
     """Kind, start and end of what is found, by start and kind."""
     found = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
     found += [("access", m.start(), m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
-    strings = [m for m in LONG.finditer(text) if not any(a < m.end() and m.start() < b for _, a, b in found)]
+    strings = outside(list(LONG.finditer(text)), sorted((a, b) for _, a, b in found))
     passed = discoveries([looks_random(m[0]) for m in strings], [len(m[0]) for m in strings], rate)
     found += [("random", m.start(), m.end()) for m, ok in zip(strings, passed, strict=True) if ok]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+import time
 
 import pytest
 
@@ -65,6 +66,22 @@ def test_base_secrets_equal_plain_patterns(lines):
     assert seen == set(patterns)
 
 
+def test_strings_beside_other_spans(lines):
+    rng = random.Random(3)
+    for line in ["=".join(rng.choice(["a1" * 12, "token", "AKIA" + "A1" * 9, "0f" * 13, " ", "x"]) for _ in range(12)) for _ in range(500)] + lines:
+        taken = sorted((a, b) for kind, a, b in secrets.find_spans(line) if kind != "random")
+        strings = list(secrets.LONG.finditer(line))
+        assert secrets.outside(strings, taken) == [m for m in strings if not any(a < m.end() and m.start() < b for a, b in taken)]
+
+
+def test_long_logs_take_seconds():
+    rng = random.Random(8)
+    log = "\n".join(f"token={rng.getrandbits(64):x} /srv/data/part-{i:05d}-of-90000/file-{i}.txt" for i in range(70_000))
+    start = time.process_time()
+    assert len(secrets.find_spans(log)) >= 65_000
+    assert time.process_time() - start < 60
+
+
 def test_random_strings_are_told_from_words():
     rng = random.Random(9)
     words = ["user", "Account", "page", "index", "Handler", "version", "2024", "12", "request", "Id", "table", "_"]
