@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +18,14 @@ from telemflow.config import run_folder
 from telemflow.functions.avro import from_framed_avro
 from telemflow.operators import log_scan
 from telemflow.operators import orders as order_ops
-from telemflow.operators.sequencing import DEFAULT_BUCKET_WIDTH
+from telemflow.operators.sequencing import DEFAULT_BUCKET_WIDTH, count_batches, sequence_messages
 from telemflow.plans.files import messages_from_generator
 from telemflow.schemas import DRIVE_CYCLE_VALUE_ID, ORDER_VALUE_ID
 from telemflow.sinks.topics import TopicSink, publish
 from telemflow.sources.registry import load_registry
 from telemflow.sources.tables import read_table
 from telemflow.sources.topics import messages, read_log, table_log
+from telemflow.streaming.consume import CADENCES, Consumer
 
 ORDER_FORMATS = {"orders-json": "json", "orders-csv": "csv", "orders-avro": "avro"}
 LOGS = ("telemetry_feed", "device_payloads", "shop_feed")
@@ -60,6 +62,35 @@ def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_ops.latest_orders(orders)
 
 
+def break_off(batch: pd.DataFrame) -> None:
+    """A batch function that fails at messages marked with ``breaks``."""
+    if batch["breaks"].any():
+        raise RuntimeError("breaks off after the batch was handled")
+
+
+def commit_cadence(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """Which drive-cycle messages are handled twice when a run breaks off half-way, for each
+    choice of when positions are committed: what a choice costs after a failure."""
+    log = messages(spark, table_log(data_dir, "telemetry_feed"), ["drive-cycle"], [])
+    half = F.ceil(F.ceil(F.col("group_size") / n) / 2)
+    first_half = count_batches(sequence_messages(log), n).where(F.col("batch_id") < half)
+    first_half = first_half.select("topic", "partition", "offset", (F.col("batch_id") == half - 1).alias("breaks"))
+    found = []
+    for cadence in CADENCES:
+        consumer = Consumer(run_folder(spark, f"commit-{cadence}"), break_off, cadence, n)
+        consumer.run(first_half)
+        committed = consumer.positions(spark).select("partition", F.col("offset").alias("committed_offset"))
+        resumed = consumer.run(log.withColumn("breaks", F.lit(False))).groupBy("partition").agg(F.min("first_offset").alias("resumed"))
+        final = consumer.positions(spark).select("partition", F.col("offset").alias("final_offset"))
+        again = F.when(F.col("offset") >= F.col("resumed"), F.col("offset"))
+        repeated = first_half.join(resumed, "partition", "left").groupBy("partition").agg(
+            F.count(again).alias("repeated_count"), F.min(again).alias("repeated_first"), F.max(again).alias("repeated_last")
+        )
+        rows = repeated.join(committed, "partition", "left").join(final, "partition", "left")
+        found.append(rows.select(F.lit(cadence).alias("cadence"), "partition", "committed_offset", "final_offset", "repeated_count", "repeated_first", "repeated_last"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def ride_events(
     vendor: int, picked_up: datetime, dropped_off: datetime, start_zone: int, end_zone: int
 ) -> Iterator[tuple[str, str]]:

@@ -238,8 +238,9 @@ def publish_dataset(df: DataFrame, root: str, branch: str, name: str, prefix: st
 def publish_groups(rows: DataFrame, root: str, branch: str, name_col: str, prefix: str = "data_ingestion") -> DataFrame:
     """Publish one dataset per value of ``name_col`` at ``<root>/<branch>/<prefix>/<name>``, once.
 
-    Each group is one bounded unit (a cache generation), written as one Parquet file by
-    one task with a write-then-rename, so a reader sees a dataset whole or not at all.
+    Each group is one bounded unit (a cache generation), written as one Parquet file by one
+    task. The file, never a folder, moves to its final name when it is whole, which object
+    stores can do as well.
     A dataset already published is left untouched, so replays publish nothing twice.
     Returns one row per group: the name and its row count.
     """
@@ -253,15 +254,14 @@ def publish_groups(rows: DataFrame, root: str, branch: str, name_col: str, prefi
 
         name = str(whole.column(name_col)[0].as_py())
         filesystem, base_path = arrow_filesystem(base)
-        target = f"{base_path}/{name}"
+        target = f"{base_path}/{name}/part-00000.parquet"
         if filesystem.get_file_info(target).type == pafs.FileType.NotFound:
             table = whole.drop_columns([name_col]).cast(data_schema_arrow)
-            tmp = f"{base_path}/_staging/{name}-{uuid.uuid4().hex}"
-            filesystem.create_dir(tmp, recursive=True)
-            pq.write_table(table, f"{tmp}/part-00000.parquet", filesystem=filesystem)
-            filesystem.create_dir(base_path, recursive=True)
-            if filesystem.get_file_info(target).type == pafs.FileType.NotFound:
-                filesystem.move(tmp, target)
+            tmp = f"{base_path}/_staging/{name}-{uuid.uuid4().hex}.parquet"
+            filesystem.create_dir(f"{base_path}/_staging", recursive=True)
+            pq.write_table(table, tmp, filesystem=filesystem)
+            filesystem.create_dir(f"{base_path}/{name}", recursive=True)
+            filesystem.move(tmp, target)
         return pa.table({name_col: [name], "row_count": [len(whole)]})
 
     from pyspark.sql.pandas.types import to_arrow_schema
