@@ -57,7 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``data_dir``."""
+    """Apply all stages to the table ``documents`` in ``data_dir``.
+
+    Null and empty texts go with the first stage, as they are in no language. Of repeated rows
+    one stays. An empty table gives an empty result.
+    """
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, data_dir), f"corpus-{name.replace(' ', '-')}")
