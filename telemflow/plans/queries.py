@@ -331,7 +331,7 @@ def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     name = "generation-drive-cycle-0-1"
     file_sinks.publish_dataset(gen, f"{root}/lake", "main", name)
     file_sinks.publish_dataset(gen, f"{root}/lake", "main", name)
-    return spark.read.parquet(file_sinks.published_path(spark, f"{root}/lake", "main", name)).select(*STAGED_SCHEMA.fieldNames())
+    return spark.read.parquet(f"{root}/lake/main/data_ingestion/{name}").select(*STAGED_SCHEMA.fieldNames())
 
 
 # ---------------------------------------------------------------------------

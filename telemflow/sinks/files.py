@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: The name of the data file in a published dataset that has one.
+ONLY_FILE = "part-00000.parquet"
+
 
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -202,37 +205,52 @@ def compact(df: DataFrame, path: str) -> None:
     df.hint("rebalance").write.mode("errorifexists").parquet(path)
 
 
-def _published_versions(spark: SparkSession, dataset: str) -> list[str]:
-    fs, marks = _jvm_fs(spark, f"{dataset}/_published")
-    return sorted(m.getPath().getName() for m in fs.listStatus(marks)) if fs.exists(marks) else []
+def _move(spark: SparkSession, source: str, target: str, replace: bool = False) -> None:
+    """Rename a file or folder; only a file can take the place of another, in one atomic step."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    mode = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
+    modes = spark._sc._gateway.new_array(hadoop.Options.Rename, 1)
+    modes[0] = mode
+    _, old = _jvm_fs(spark, source)
+    fs, new = _jvm_fs(spark, target)
+    fs.mkdirs(new.getParent())
+    hadoop.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration()).rename(old, new, modes)
 
 
-def published_path(spark: SparkSession, root: str, branch: str, name: str, prefix: str = "data_ingestion") -> str:
-    """The folder of the version of a dataset that :func:`publish_dataset` published last."""
-    dataset = f"{root.rstrip('/')}/{branch}/{prefix}/{name}"
-    versions = _published_versions(spark, dataset)
-    if not versions:
-        raise FileNotFoundError(f"nothing is published at {dataset}")
-    return f"{dataset}/{versions[-1]}"
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in ``folder`` that a reader sees."""
+    fs, p = _jvm_fs(spark, folder)
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    return [n for n in names if n[0] not in "._"]
 
 
 def publish_dataset(df: DataFrame, root: str, branch: str, name: str, prefix: str = "data_ingestion") -> str:
-    """Publish ``df`` as the new version of ``<root>/<branch>/<prefix>/<name>``.
-
-    The rows are written to a folder of their own. One empty file in ``_published`` then
-    names that folder; creating it is atomic on every store, so :func:`published_path`
-    always leads to a whole version. Earlier versions stay, so running readers finish; the
-    store's own expiry rules can remove them. Returns the new version's folder.
+    """Make ``<root>/<branch>/<prefix>/<name>`` hold exactly the rows of ``df``; returns that folder.
+
+    The rows are written aside first, so a job that fails leaves the published dataset as it
+    was, and publishing again replaces it. A dataset of one file, such as a generation, is
+    replaced by one atomic rename: readers get all old rows or all new ones. One of several
+    files changes place as a folder and the old one is kept under ``_replaced``; a reader that
+    starts between these two renames finds nothing there and has to try again. To publish large
+    snapshots without that gap, give each a name of its own.
     """
     spark = df.sparkSession
-    dataset = f"{root.rstrip('/')}/{branch}/{prefix}/{name}"
-    versions = _published_versions(spark, dataset)
-    number = int(versions[-1].split("-")[0]) + 1 if versions else 1
-    version = f"{number:012d}-{uuid.uuid4().hex}"
-    compact(df, f"{dataset}/{version}")
-    fs, mark = _jvm_fs(spark, f"{dataset}/_published/{version}")
-    fs.create(mark, False).close()
-    return f"{dataset}/{version}"
+    home = f"{root.rstrip('/')}/{branch}/{prefix}"
+    target, run = f"{home}/{name}", uuid.uuid4().hex
+    staged = f"{home}/_staging/{run}"
+    compact(df, staged)
+    files = _data_files(spark, staged)
+    if len(files) == 1:
+        _move(spark, f"{staged}/{files[0]}", f"{staged}/{ONLY_FILE}")
+    if len(files) == 1 and _data_files(spark, target) in ([], [ONLY_FILE]):
+        _move(spark, f"{staged}/{ONLY_FILE}", f"{target}/{ONLY_FILE}", replace=True)
+        fs, emptied = _jvm_fs(spark, staged)
+        fs.delete(emptied, True)
+    else:
+        if has_files(spark, target):
+            _move(spark, target, f"{home}/_replaced/{run}/{name}")
+        _move(spark, staged, target)
+    return target
 
 
 def publish_groups(rows: DataFrame, root: str, branch: str, name_col: str, prefix: str = "data_ingestion") -> DataFrame:
@@ -254,7 +272,7 @@ def publish_groups(rows: DataFrame, root: str, branch: str, name_col: str, prefi
 
         name = str(whole.column(name_col)[0].as_py())
         filesystem, base_path = arrow_filesystem(base)
-        target = f"{base_path}/{name}/part-00000.parquet"
+        target = f"{base_path}/{name}/{ONLY_FILE}"
         if filesystem.get_file_info(target).type == pafs.FileType.NotFound:
             table = whole.drop_columns([name_col]).cast(data_schema_arrow)
             tmp = f"{base_path}/_staging/{name}-{uuid.uuid4().hex}.parquet"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from telemflow.operators.telemetry import decode_drive_cycles
 from telemflow.plans import queries as Q
 from telemflow.plans import streams as S
-from telemflow.sinks.files import publish_dataset, published_path
+from telemflow.sinks.files import publish_dataset
 from telemflow.sources.registry import load_registry
 from telemflow.sources.topics import landed_log, read_log
 
@@ -58,18 +58,30 @@ def test_batch_files_are_planned_with_one_read_of_the_log(spark, odd):
     assert plan.count("Join") == 1  # of the running totals that number the messages
 
 
-def test_a_published_version_stays_readable_while_the_next_is_written(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        published_path(spark, str(tmp_path), "main", "d")
+def published(spark, folder):
+    return sorted(r.id for r in spark.read.option("recursiveFileLookup", True).parquet(f"{folder}/main/data_ingestion/d").collect())
+
+
+def test_a_dataset_holds_what_was_published_last(spark, tmp_path):
+    several = spark.range(6).withColumn("fill", F.expr("repeat(uuid(), 50)"))
+    for rows, files in ((spark.range(3), 1), (spark.range(3), 1), (several, 3), (several, 3), (spark.range(5), 1), (spark.range(0), 1)):
+        spark.conf.set("spark.sql.files.maxRecordsPerFile", 2 if files > 1 else 0)
+        try:
+            target = publish_dataset(rows, str(tmp_path), "main", "d")
+        finally:
+            spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+        assert target == f"{tmp_path}/main/data_ingestion/d"
+        assert len(list((tmp_path / "main/data_ingestion/d").glob("*.parquet"))) >= files
+        assert published(spark, tmp_path) == list(range(rows.count()))
+    assert sorted(r.id for r in spark.read.parquet(f"{tmp_path}/main/data_ingestion/_replaced/*/d").collect()) == sorted([*range(3), *range(6), *range(6)])
+
+
+def test_a_failed_publication_changes_nothing(spark, tmp_path):
     publish_dataset(spark.range(3), str(tmp_path), "main", "d")
-    before = spark.read.parquet(published_path(spark, str(tmp_path), "main", "d"))
     fails = spark.range(5).select(F.raise_error(F.lit("stopped")).alias("id"))
     with pytest.raises(Exception, match="stopped"):
         publish_dataset(fails, str(tmp_path), "main", "d")
-    assert spark.read.parquet(published_path(spark, str(tmp_path), "main", "d")).count() == 3
-    publish_dataset(spark.range(5), str(tmp_path), "main", "d")
-    assert before.count() == 3
-    assert spark.read.parquet(published_path(spark, str(tmp_path), "main", "d")).count() == 5
+    assert published(spark, tmp_path) == [0, 1, 2]
 
 
 def test_a_landed_log_is_read_between_positions(spark, tmp_path):
