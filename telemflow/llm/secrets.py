@@ -2,26 +2,26 @@
 
 Three forms are taken as they are: ``assign`` (a value given to a name such as "password"),
 ``access`` (an access key id) and ``hex`` (a long hexadecimal string). Further long strings
-(``random``) go through a battery of tests in the alphabet that their characters suggest.
-Each test measures how far a string is from what paths, file names and identifiers look like:
+(``random``) go through a battery of three tests in the encoding that their characters suggest:
 
-* chi-squared: are the alphabet's characters used evenly?
+* chi-squared: are the encoding's characters used evenly? Short strings can't fill 64 cells, so
+  characters that are about as frequent in words share one.
 * runs: do small letters, capitals and digits alternate often?
-* serial correlation: is a character independent of the one before?
-* letter pairs: do letters follow each other that rarely do so in words?
+* serial correlation: do vowels and consonants (in hexadecimal, values) ignore what came before?
 
 Their weighted sum gives one probability, so that a test that can't tell much about a short
 string doesn't hide what the others find. Over the strings of a document the rate of false
 discoveries is controlled (Benjamini-Hochberg); longer strings, where the tests can tell more,
-get more of the allowance.
+get more of the allowance. Plain numbers are never taken: nothing tells a random one from an id.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,16 +35,32 @@ ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LONG = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
-ALPHABETS = {"hex": "0123456789abcdef", "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"}
-#: Letters that often follow each other in words: each first letter with those after it.
-FOLLOWERS = "abcdgilmnprstuv baceilou cacehiklmorst dadeiosu eacdeglmnprstvxy fefilo geilnor haeost iabcdefglmnopstvz kace lacdeilostuv mabdeilmop nacdefgilnostuv ocdglmnoprstuvw paeikloprstuy qu raceiklmnorstuy sacehiklmnoprstuy tacehiloprstuy udeilmnprstx vaeim wai xt ycpst"
-PAIRS = {group[0] + after for group in FOLLOWERS.split() for after in group[1:]}
-#: How ordinary strings do in each test: the mean, the standard deviation times the root of the
-#: length, and the weight, negative where random strings have less. Measured on 46,000 paths,
-#: file names and identifiers of installed software.
-ORDINARY = {"equal": (0.052, 0.15, -0.25), "changes": (0.35, 0.52, 0.5), "serial": (0.165, 0.75, -0.05), "rare": (0.07, 0.38, 1.0)}
-#: How much wider than a normal distribution the upper end of their weighted sums is.
-WIDER = 1.4
+
+
+class Encoding(NamedTuple):
+    """How to test strings of one encoding, and how ordinary strings in it do.
+
+    ``weights`` belong to the tests in the order chi-squared, runs, serial correlation. ``usual``
+    is the mean of their weighted sum for ordinary strings and ``spread`` its deviation times the
+    root of the length, wide enough for the upper thousandth.
+    """
+
+    cells: tuple[str, ...]
+    weights: tuple[float, float, float]
+    usual: float
+    spread: float
+
+
+SMALL = ("aeiou", "strnlcdmp", "bfghvwy", "jkqxz")
+#: From narrow to wide; the first three hold letters of one case. Fitted to separate random strings
+#: from 15,000 paths and names of installed software (base64), from words and numbers joined
+#: (base32, base36) and from text written in hexadecimal.
+ENCODINGS = {
+    "hex": Encoding(("01", "23", "45", "67", "89", "ab", "cd", "ef"), (-1.0, 0.3, 0.5), -0.98, 1.11),
+    "base32": Encoding((*SMALL, "234567"), (-0.35, 1.0, 0.5), -0.31, 0.76),
+    "base36": Encoding((*SMALL, "0123456789"), (-0.1, 1.0, 0.36), -0.13, 0.53),
+    "base64": Encoding((*SMALL, "AEIOUSTRNLCDMP", "BFGHVWYJKQXZ", "0123456789", "+/"), (-0.43, 1.0, 0.63), -0.84, 1.47),
+}
 
 
 def below(z: float) -> float:
@@ -52,28 +68,46 @@ def below(z: float) -> float:
     return math.erfc(-z / math.sqrt(2)) / 2
 
 
-def alphabet_of(value: str) -> str:
-    used = set(value)
-    return next((x for x in ALPHABETS.values() if used <= set(x)), ALPHABETS["base64"])
+def encoding_of(value: str) -> str:
+    """The narrowest encoding that has all characters of ``value``."""
+    if value in (value.lower(), value.upper()):
+        used = set(value.lower())
+        return next((name for name, x in ENCODINGS.items() if used <= set("".join(x.cells))), "base64")
+    return "base64"
+
+
+def unevenness(value: str, cells: tuple[str, ...]) -> float:
+    """Chi-squared for even use of all characters in ``cells``, for each character of ``value``."""
+    share = len(value) / sum(map(len, cells))
+    return sum((sum(map(value.count, cell)) - share * len(cell)) ** 2 / (share * len(cell)) for cell in cells) / len(value)
+
+
+def changes(value: str) -> float:
+    """The share of neighbours that belong to different runs of small letters, capitals or digits."""
+    kinds = [(c.isdigit(), c.isupper(), c.islower()) for c in value]
+    return sum(a != b for a, b in pairwise(kinds)) / (len(value) - 1)
+
+
+def correlation(numbers: list[int]) -> float:
+    """The correlation of each number with the next; 1 if all are equal."""
+    mean = sum(numbers) / len(numbers)
+    spread = sum((x - mean) ** 2 for x in numbers)
+    return sum((a - mean) * (b - mean) for a, b in pairwise(numbers)) / spread if spread else 1.0
 
 
 def looks_random(value: str) -> float:
     """How likely an ordinary string would look as random as this one in all tests together."""
     value = value.rstrip("=").replace("-", "+").replace("_", "/")
-    alphabet, n = alphabet_of(value), len(value)
-    # Chi-squared grows with the share of equal characters among all pairs, whatever the alphabet.
-    equal = sum(c * (c - 1) for c in Counter(value).values()) / (n * (n - 1))
-    kinds = [(c.isdigit(), c.isupper(), c.islower()) for c in value]
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / (n - 1)
-    places = [alphabet.index(c) for c in value]
-    mean = sum(places) / n
-    spread = sum((x - mean) ** 2 for x in places)
-    serial = abs(sum((a - mean) * (b - mean) for a, b in zip(places, places[1:], strict=False)) / spread) if spread else 1.0
-    lower = value.lower()
-    rare = sum(a.isalpha() and b.isalpha() and a + b not in PAIRS for a, b in zip(lower, lower[1:], strict=False)) / (n - 1)
-    measured = {"equal": equal, "changes": changes, "serial": serial, "rare": rare}
-    total = sum(weight * (measured[test] - usual) / deviation for test, (usual, deviation, weight) in ORDINARY.items())
-    return below(-total * math.sqrt(n) / (WIDER * math.hypot(*(weight for _, _, weight in ORDINARY.values()))))
+    if value.isdigit():
+        return 1.0
+    name = encoding_of(value)
+    encoding = ENCODINGS[name]
+    if name != "base64":
+        value = value.lower()
+    numbers = [int(c, 16) if name == "hex" else (1 if c in "aeiouAEIOU" else -1) * c.isalpha() for c in value]
+    tests = (unevenness(value, encoding.cells), changes(value), correlation(numbers))
+    total = sum(weight * test for weight, test in zip(encoding.weights, tests, strict=True))
+    return below((encoding.usual - total) * math.sqrt(len(value)) / encoding.spread)
 
 
 def discoveries(chances: list[float], lengths: list[int], rate: float) -> list[bool]:

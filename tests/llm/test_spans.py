@@ -107,6 +107,24 @@ def test_keys_are_found_among_many_ordinary_strings():
         assert caught / 60 >= least
 
 
+def test_random_keys_of_each_encoding():
+    rng = random.Random(6)
+    alphabets = {"hex": "0123456789ABCDEF", "base32": string.ascii_uppercase + "234567", "base36": string.ascii_lowercase + string.digits, "base64": string.ascii_letters + string.digits + "+/"}
+    for name, alphabet in alphabets.items():
+        keys = ["".join(rng.choice(alphabet) for _ in range(40)) for _ in range(400)]
+        assert sum(secrets.encoding_of(key) == name for key in keys) >= 390
+        found = [[text[a:b] for kind, a, b in secrets.find_spans(text) if kind == "random"] == [key] for key in keys for text in [f"see {key} there"]]
+        assert sum(found) >= 0.9 * len(keys)
+
+
+def test_ordinary_strings_of_each_encoding_are_left_alone():
+    rng = random.Random(7)
+    words = ["user", "account", "page", "index", "handler", "version", "request", "table", "daily", "report"]
+    some = lambda: "".join(rng.choice(words) for _ in range(5)) + str(rng.randint(2, 7))
+    for values in ([some().encode().hex().upper() for _ in range(300)], [some().upper() for _ in range(300)], [some() for _ in range(300)], [str(rng.getrandbits(90)) for _ in range(300)]):
+        assert sum(x[0] == "random" for v in values for x in secrets.find_spans(f"see {v} there")) <= 6
+
+
 def test_random_values_of_settings_and_parameters():
     key = "q7RzT0bXw2LkV9sJdY4mGh1NcPf8UeA3oKi5ZxBv"
     for before, value, after in (("AWS_SECRET_ACCESS_KEY=", key, "\n"), ("client_key=", key, ""), ("see https://files.example/a?sig=", key, "&page=2"), ("KEY=", key + "==", "")):
