@@ -12,7 +12,7 @@ Three forms are taken as they are: ``assign`` (a value given to a name such as "
 Their weighted sum gives one probability, so that a test that can't tell much about a short
 string doesn't hide what the others find. Over the strings of a document the rate of false
 discoveries is controlled (Benjamini-Hochberg); longer strings, where the tests can tell more,
-get more of the allowance. Plain numbers are never taken: nothing tells a random one from an id.
+get more of the allowance. Plain numbers and UUIDs are never taken: they are how ids look.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LONG = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+ID = re.compile(r"[0-9]+|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 
 
 class Encoding(NamedTuple):
@@ -97,9 +98,9 @@ def correlation(numbers: list[int]) -> float:
 
 def looks_random(value: str) -> float:
     """How likely an ordinary string would look as random as this one in all tests together."""
-    value = value.rstrip("=").replace("-", "+").replace("_", "/")
-    if value.isdigit():
+    if ID.fullmatch(value):
         return 1.0
+    value = value.rstrip("=").replace("-", "+").replace("_", "/")
     name = encoding_of(value)
     encoding = ENCODINGS[name]
     if name != "base64":

@@ -4,6 +4,7 @@ import random
 import re
 import string
 import time
+import uuid
 
 import pytest
 
@@ -121,7 +122,7 @@ def test_ordinary_strings_of_each_encoding_are_left_alone():
     rng = random.Random(7)
     words = ["user", "account", "page", "index", "handler", "version", "request", "table", "daily", "report"]
     some = lambda: "".join(rng.choice(words) for _ in range(5)) + str(rng.randint(2, 7))
-    for values in ([some().encode().hex().upper() for _ in range(300)], [some().upper() for _ in range(300)], [some() for _ in range(300)], [str(rng.getrandbits(90)) for _ in range(300)]):
+    for values in ([some().encode().hex().upper() for _ in range(300)], [some().upper() for _ in range(300)], [some() for _ in range(300)], [str(rng.getrandbits(90)) for _ in range(300)], [str(uuid.UUID(int=rng.getrandbits(128))) for _ in range(300)]):
         assert sum(x[0] == "random" for v in values for x in secrets.find_spans(f"see {v} there")) <= 6
 
 
