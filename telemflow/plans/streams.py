@@ -142,7 +142,7 @@ def device_bridge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         TopicSink(path=f"{root}/topics"), f"{root}/checkpoint", trigger=DRAIN,
     )
     finish(q)
-    published = spark.read.parquet(f"{root}/topics")
+    published = spark.read.schema("offset bigint, seq bigint, key binary, value binary, topic string").parquet(f"{root}/topics")
     return published.where(published.topic == "drive-cycle").select("offset", "seq", "key", "value")
 
 

@@ -1,6 +1,6 @@
-"""Stateful stream operators: arrival numbers and count batches that survive restarts.
+"""Stateful stream operators: distinct messages and count batches that survive restarts.
 
-Spark rejects ``row_number`` on streams, so the counters live in the state store of
+Spark rejects ``row_number`` on streams, so the counters of batches live in the state store of
 ``applyInPandasWithState``, keyed by log partition. Each micro-batch of a partition is
 sorted by offset. The work of one call is bounded by the micro-batch size
 (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``), not by the log.
@@ -65,28 +65,6 @@ def stream_messages(spark, log, topics: list[str], columns: list[str] | None = N
     return distinct_stream_messages(stream)
 
 
-def number_arrivals(stream: DataFrame, group: list[str], order: str = "offset", seq_col: str = "seq") -> DataFrame:
-    """Add ``seq_col``: 0, 1, 2, ... in ``order`` within each ``group``, across micro-batches."""
-    out_schema = T.StructType(stream.schema.fields + [T.StructField(seq_col, T.LongType())])
-    state_schema = "next_seq long, last_order long"
-    cols = stream.columns
-
-    def _number(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _concat(pdfs)
-        nxt, last = state.get if state.exists else (0, None)
-        if len(pdf):
-            pdf = _in_order(pdf, order, last)
-        if len(pdf):
-            pdf = pdf[cols].copy()
-            pdf[seq_col] = np.arange(nxt, nxt + len(pdf), dtype=np.int64)
-            state.update((int(nxt + len(pdf)), int(pdf[order].max())))
-            yield pdf
-
-    return stream.groupBy(*group).applyInPandasWithState(
-        _number, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def _to_ipc(pdf: pd.DataFrame, schema: pa.Schema) -> bytes:
     sink = io.BytesIO()
     table = pa.Table.from_pandas(pdf, schema=schema, preserve_index=False)

@@ -16,6 +16,7 @@ from telemflow.sources.tables import read_table
 from telemflow.sources.topics import landed_log, messages
 from telemflow.streaming import ingest, jobs
 from telemflow.streaming.runner import DRAIN, finish, latest_per_key
+from telemflow.streaming.numbering import number_micro_batch
 from telemflow.streaming.stateful import _in_order, complete_batches, distinct_stream_messages
 
 ARROW_ENVELOPE = pa.schema(
@@ -291,3 +292,26 @@ def test_numbering_fails_on_a_late_message():
     frame = pd.DataFrame({"offset": [3, 5]})
     with pytest.raises(ValueError, match="arrived after"):
         _in_order(frame, "offset", 3)
+
+
+def numbers(spark, batches, totals):
+    """``seq`` by partition and offset after numbering micro-batches of (partition, offset)."""
+    found = {}
+    for i, rows in enumerate(batches):
+        batch = spark.createDataFrame([("t", p, o) for p, o in rows], "topic string, partition int, offset bigint")
+        for _ in range(2):  # a replay gives the same numbers
+            numbered = {(r.partition, r.offset): r.seq for r in number_micro_batch(batch, i, totals, bucket_width=8).collect()}
+        found |= numbered
+    return found
+
+
+def test_micro_batches_are_numbered_in_buckets(spark, tmp_path):
+    offsets = [o for o in range(150) if o % 7]
+    batches = [[(0, o) for o in offsets[:60]], [], [(0, o) for o in offsets[60:61]] + [(1, 5)], [(0, o) for o in offsets[61:]] + [(1, 9)]]
+    want = {(0, o): i for i, o in enumerate(offsets)} | {(1, 5): 0, (1, 9): 1}
+    assert numbers(spark, batches, str(tmp_path)) == want
+
+
+def test_a_late_message_is_never_numbered(spark, tmp_path):
+    with pytest.raises(Exception, match="offset 3 arrived after 5"):
+        numbers(spark, [[(0, 4), (0, 5)], [(0, 3), (0, 6)]], str(tmp_path))
