@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from telemflow.plans.files import messages_from_generator, squares
+from telemflow.plans.files import messages_from_generator, squares, text_word_count
 from telemflow.sources.topics import MessageLog, _kafka_reader
 
 
@@ -22,6 +22,16 @@ class Recorder:
         return self
 
 
+def test_words_of_text_files(spark, tmp_path):
+    (tmp_path / "texts").mkdir()
+    (tmp_path / "texts/a.txt").write_text("to be  or\nnot: 7 to be\n\nBe: 3: 4", newline="")
+    (tmp_path / "texts/b.txt").write_text("é\tx be\r\nto", newline="")
+    counts = text_word_count(spark, f"{tmp_path}/texts", f"{tmp_path}/counts")
+    want = {"to": 3, "be": 3, "": 2, "or": 1, "not:": 1, "7": 1, "Be:": 1, "3:": 1, "4": 1, "é\tx": 1}
+    assert {r.word: r["count"] for r in counts.collect()} == want
+    assert "Be:: 1" in [r.value for r in spark.read.text(f"{tmp_path}/counts").collect()]
+
+
 def test_kafka_reader_options():
     log = MessageLog(bootstrap_servers="broker:9092", starting_offsets="latest", max_offsets_per_trigger=5000,
                      kafka_options=(("kafka.security.protocol", "SSL"),))
