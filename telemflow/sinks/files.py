@@ -253,7 +253,7 @@ def publish_dataset(df: DataFrame, root: str, branch: str, name: str, prefix: st
     return target
 
 
-def land_once(rows: DataFrame, target: str, partition_by: str) -> None:
+def land_once(rows: DataFrame, target: str, *partition_by: str) -> None:
     """Write ``rows`` as the folder ``target``, unless it is there already.
 
     The folder gets its name when it is whole, so readers never see a part of it and a
@@ -262,7 +262,7 @@ def land_once(rows: DataFrame, target: str, partition_by: str) -> None:
     spark = rows.sparkSession
     if not has_files(spark, target):
         staged = f"{target.rsplit('/', 1)[0]}/_staging/{uuid.uuid4().hex}"
-        rows.write.partitionBy(partition_by).parquet(staged)
+        rows.write.partitionBy(*partition_by).parquet(staged)
         _move(spark, staged, target)
 
 
