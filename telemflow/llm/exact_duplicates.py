@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 
 from telemflow.config import run_folder
 from telemflow.llm.tables import landed, packed, written
+from telemflow.sinks.files import land_once, made_folder
 from telemflow.streaming.runner import DRAIN, finish, latest_per_key, save_each_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,6 +72,12 @@ def keepers(spark: SparkSession, folder: str, schema: T.StructType, state: str,
     return latest_per_key(spark, f"{state}/found", ["digest"], ["group_size", "keeper"])
 
 
+def marked(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each fingerprint with what is known of its group."""
+    kept = (F.col("row") == F.col("keeper.row")).alias("kept")
+    return rows.join(groups, "digest").select("doc_id", "row_key", F.col("keeper.doc_id").alias("keep_id"), "group_size", kept, "digest")
+
+
 def mark_copies(docs: DataFrame, files_per_batch: int = 10_000) -> DataFrame:
     """Say for each document which row of its group of equal texts stays.
 
@@ -91,7 +98,36 @@ def mark_copies(docs: DataFrame, files_per_batch: int = 10_000) -> DataFrame:
     if not clashes.isEmpty():
         raise ValueError("different texts share a digest")
     groups = keepers(spark, folder, prints.schema, run_folder(spark, "duplicate-state"), files_per_batch)
-    return rows.join(groups, "digest").select("doc_id", "row_key", F.col("keeper.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keeper.row")).alias("kept"), "digest")
+    return marked(rows, groups)
+
+
+def mark_new_copies(docs: DataFrame, state: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
+    """``mark_copies`` for documents that arrive in batches: groups span this and all earlier ones.
+
+    ``state`` is the folder that all batches share and ``name`` names this one. A call that is
+    repeated, after a failure or not, counts its documents once. Returns the rows of this batch;
+    ``keep_id`` can be an earlier document. A longer text takes the place of a shorter one of an
+    earlier batch, whose result is then out of date.
+
+    The folder holds one full text for each digest, and each text that meets a known digest is
+    compared with it. Raises an error if different texts share a digest.
+    """
+    spark = docs.sparkSession
+    text = without_white_space(F.col("text"))
+    texts = docs.select(F.sha2(text, 256).alias("digest"), text.alias("text")).distinct()
+    stored = spark.read.schema(texts.schema).option("recursiveFileLookup", "true").parquet(made_folder(spark, f"{state}/texts"))
+    known = stored.withColumnRenamed("text", "known")
+    if not (texts.groupBy("digest").count().filter("count > 1").isEmpty() and texts.join(known, "digest").filter("text <> known").isEmpty()):
+        raise ValueError("different texts share a digest")
+    land_once(texts.join(stored.select("digest"), "digest", "left_anti"), f"{state}/texts/{name}")
+
+    row = F.struct(F.lit(name).alias("batch"), F.monotonically_increasing_id().alias("n"))
+    prints = fingerprints(docs).withColumn("row", row)
+    folder = f"{state}/fingerprints"
+    land_once(prints, f"{folder}/batch={name}")
+    rows = spark.read.schema(prints.schema).parquet(f"{folder}/batch={name}")
+    groups = keepers(spark, folder, T.StructType([*prints.schema, T.StructField("batch", T.StringType())]), state, files_per_batch)
+    return marked(rows, groups)
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
