@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from telemflow.plans import queries as Q
+from telemflow.plans import streams as S
 from telemflow.sources import files
 
 KEYS = T.StructType([T.StructField("topic", T.StringType()), T.StructField("batch_id", T.LongType())])
@@ -44,7 +45,7 @@ def test_files_are_found_by_name(spark, folder):
         files.find_files(spark, f"{folder}/missing")
 
 
-@pytest.mark.parametrize("job", [Q.parquet_batch_files, Q.scan_parquet_dataset, Q.json_batch_files])
+@pytest.mark.parametrize("job", [Q.parquet_batch_files, Q.scan_parquet_dataset, Q.json_batch_files, S.telemetry_count_batches])
 def test_staged_files_are_not_listed_on_the_driver(spark, odd, job):
     """Spark's readers would hold the status of every staged file there."""
     assert [f for f in job(spark, odd).inputFiles() if "/batch_id=" in f or "/result-" in f] == []
