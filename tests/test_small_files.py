@@ -45,7 +45,7 @@ def test_files_are_found_by_name(spark, folder):
         files.find_files(spark, f"{folder}/missing")
 
 
-@pytest.mark.parametrize("job", [Q.parquet_batch_files, Q.scan_parquet_dataset, Q.json_batch_files, S.telemetry_count_batches])
+@pytest.mark.parametrize("job", [Q.parquet_batch_files, Q.scan_parquet_dataset, Q.json_batch_files, S.telemetry_count_batches, S.count_batches_stream])
 def test_staged_files_are_not_listed_on_the_driver(spark, odd, job):
     """Spark's readers would hold the status of every staged file there."""
     assert [f for f in job(spark, odd).inputFiles() if "/batch_id=" in f or "/result-" in f] == []
