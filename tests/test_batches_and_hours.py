@@ -15,6 +15,7 @@ from telemflow.plans import streams
 from telemflow.sources.topics import landed_log
 from telemflow.streaming.batches import BatchFunction
 from telemflow.streaming.late import HourlyTotals
+from telemflow.streaming.numbering import full_batches
 from telemflow.streaming.runner import DRAIN, finish
 from telemflow.streaming.stateful import stream_messages
 from test_log_scan import drive_cycle
@@ -151,3 +152,16 @@ def test_empty_logs(spark, odd, tmp_path):
         rows.where(F.lit(table == "schema_registry")).write.parquet(f"{tmp_path}/{table}.parquet")
     for job in (streams.count_batches_stream, streams.apply_to_stream_batches, streams.order_totals_late_window):
         assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_a_busy_partition_is_cut_by_many_tasks(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would join these few rows in one task
+    try:
+        log = spark.range(100_003).selectExpr("'t' topic", "0 partition", "id offset")
+        found = full_batches(log, 0, str(tmp_path), 10).groupBy(F.spark_partition_id()).count().collect()
+        assert len(found) > 1 and sum(r["count"] for r in found) == 100_000
+        after = spark.range(100_003, 100_010).selectExpr("'t' topic", "0 partition", "id offset")
+        rows = full_batches(after, 1, str(tmp_path), 10).orderBy("seq").collect()
+        assert [(r.offset, r.seq, r.batch_id) for r in rows] == [(i, i, 10_000) for i in range(100_000, 100_010)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
