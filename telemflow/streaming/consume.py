@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from telemflow.operators.sequencing import count_batches, sequence_messages
 from telemflow.sinks.files import arrow_filesystem, made_folder
+from telemflow.sources.files import find_files
 
 NEVER, END_OF_BATCH, END_OF_OPERATOR = "never", "end_of_batch", "end_of_operator"
 CADENCES = (NEVER, END_OF_BATCH, END_OF_OPERATOR)
@@ -38,7 +39,7 @@ class Consumer:
 
     def _commits(self, spark: SparkSession) -> DataFrame:
         folder = made_folder(spark, f"{self.root}/positions")
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+        files = find_files(spark, folder)
         part = F.split("path", "/")
         name = lambda back: F.element_at(part, -back)
         numbers = F.split(name(1), "-")
