@@ -15,7 +15,7 @@ from telemflow.plans import streams
 from telemflow.sources.topics import landed_log
 from telemflow.streaming.batches import BatchFunction
 from telemflow.streaming.late import HourlyTotals
-from telemflow.streaming.numbering import full_batches
+from telemflow.streaming.numbering import full_batches, number_micro_batch
 from telemflow.streaming.runner import DRAIN, finish
 from telemflow.streaming.stateful import stream_messages
 from test_log_scan import drive_cycle
@@ -165,3 +165,20 @@ def test_a_busy_partition_is_cut_by_many_tasks(spark, tmp_path):
         assert [(r.offset, r.seq, r.batch_id) for r in rows] == [(i, i, 10_000) for i in range(100_000, 100_010)]
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_a_busy_partition_is_numbered_by_many_tasks(spark, tmp_path):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():  # so that no estimate of sizes decides how rows are joined
+            spark.conf.set(name, value)
+        for i in range(2):
+            log = spark.range(i * 200_000, (i + 1) * 200_000).selectExpr("if(id < 0, 'u', 't') topic", "int(id div 1000000) partition", "id offset")
+            numbered = number_micro_batch(log, i, str(tmp_path))
+            assert numbered.where("seq != offset").count() == 0
+            tasks = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(tasks) == 200_000 and max(tasks) < 150_000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
