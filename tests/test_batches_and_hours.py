@@ -167,7 +167,8 @@ def test_a_busy_partition_is_cut_by_many_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-def test_a_busy_partition_is_numbered_by_many_tasks(spark, tmp_path):
+@pytest.mark.parametrize("group", [["topic", "partition"], ["topic"]])
+def test_a_busy_partition_is_numbered_by_many_tasks(spark, tmp_path, group):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     before = {name: spark.conf.get(name) for name in settings}
     try:
@@ -175,7 +176,7 @@ def test_a_busy_partition_is_numbered_by_many_tasks(spark, tmp_path):
             spark.conf.set(name, value)
         for i in range(2):
             log = spark.range(i * 200_000, (i + 1) * 200_000).selectExpr("if(id < 0, 'u', 't') topic", "int(id div 1000000) partition", "id offset")
-            numbered = number_micro_batch(log, i, str(tmp_path))
+            numbered = number_micro_batch(log, i, str(tmp_path), group=group)
             assert numbered.where("seq != offset").count() == 0
             tasks = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
             assert sum(tasks) == 200_000 and max(tasks) < 150_000
