@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from telemflow.operators.messages import is_json_string_equal
-from telemflow.plans import queries, streams
+from telemflow.plans import files, queries, streams
 from telemflow.plans.files import json_arrays_to_parquet, landing_folder_stream
 from telemflow.sources.topics import landed_log
 from telemflow.streaming import jobs
+from telemflow.streaming.runner import CHECKPOINT_FILES, LISTING_THRESHOLD
 from test_batches_and_hours import in_log_order
 from test_log_scan import drive_cycle
 
@@ -96,6 +97,22 @@ def test_landed_files_are_split_at_line_feeds_only(spark, tmp_path):
     assert sorted(r.value for r in found.collect()) == ["", "", "1\r2", "3", "4"]
 
 
+def test_a_micro_batch_of_many_small_files_is_one_spark_job(spark, tmp_path, monkeypatch):
+    """Texts made up for the test."""
+    os.makedirs(f"{tmp_path}/in")
+    for i in range(120):
+        with open(f"{tmp_path}/in/{i}.txt", "w") as out:
+            out.write(f"line {i}")
+    queries_run, finish = [], files.finish
+    monkeypatch.setattr(files, "finish", lambda query: (queries_run.append(query), finish(query)))
+    names = [LISTING_THRESHOLD, CHECKPOINT_FILES]
+    before = [spark.conf.get(name, None) for name in names]
+    found = landing_folder_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint", max_files=40)
+    assert sorted(r.value for r in found.collect()) == sorted(f"line {i}" for i in range(120))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(queries_run[0].runId))) == 3
+    assert [spark.conf.get(name, None) for name in names] == before
+
+
 def test_json_arrays_become_parquet_files(spark, tmp_path):
     """Files made up for the test."""
     files = {
